@@ -1,0 +1,54 @@
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+Adaptive execution splits skewed partitions of inner joins, but for an
+outer join it may only split the preserved side. When the hot key sits on
+the other side (a monitoring transaction with millions of log rows), the
+task that owns it would receive all of them. ``skew_safe_left_join``
+finds such keys with a cheap aggregate, joins them separately with a
+salted equi-join that spreads their rows over many tasks, and joins the
+remaining keys normally.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SALT = "__salt"
+
+
+def hot_keys(df: DataFrame, key: str, min_rows: int, max_keys: int = 1000) -> list:
+    """Non-NULL values of ``key`` holding at least ``min_rows`` rows.
+
+    The list is bounded: at most ``max_keys`` values are returned, and
+    with ``min_rows`` a fixed share of the table there can be only that
+    many such keys. It is computed with a partial aggregate, so no key's
+    rows are gathered in one place.
+    """
+    counts = (df.where(F.col(key).isNotNull()).groupBy(key).count()
+              .where(F.col("count") >= min_rows)
+              .orderBy(F.col("count").desc()).limit(max_keys))
+    return [row[0] for row in counts.collect()]
+
+
+def skew_safe_left_join(left: DataFrame, right: DataFrame, key: str,
+                        hot: list | None = None, buckets: int = 64) -> DataFrame:
+    """``left LEFT JOIN right USING (key)`` with hot keys of ``right`` salted.
+
+    ``hot`` lists keys with many rows in ``right``. Their right rows get a
+    salt derived from the row's content (stable when a task is retried);
+    their left rows are copied once per salt value, so each pair is still
+    produced exactly once. Every hot key has right rows, so the salted
+    part needs no outer join.
+    """
+    if not hot:
+        return left.join(right, key, "left")
+    is_hot = F.col(key).isin(hot)
+    cold = left.where(~is_hot | F.col(key).isNull()).join(
+        right.where(~is_hot), key, "left")
+    right_hot = right.where(is_hot).withColumn(
+        SALT, F.pmod(F.xxhash64(*right.columns), F.lit(buckets)))
+    left_hot = left.where(is_hot).withColumn(
+        SALT, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))))
+    salted = left_hot.join(right_hot, [key, SALT], "inner").drop(SALT)
+    return cold.unionByName(salted)
