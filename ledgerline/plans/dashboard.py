@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import HALF_EVEN, exact_sum, money_double
+from ledgerline.functions.reference_sql import total
 from ledgerline.plans.orders import top_users
 
 
@@ -58,3 +59,30 @@ def dashboard_filtered(orders: DataFrame, statuses: Sequence[str] | None = None)
                                          F.col("user_id").alias("label"),
                                          F.col("total_spent").alias("value"))
     return daily.unionByName(share).unionByName(users)
+
+
+# DuckDB reference SQL, over the table named shop_orders.
+
+CHART_DAILY_REVENUE_SQL = f"""
+SELECT order_date, {total('total_amount')} AS revenue
+FROM shop_orders GROUP BY order_date ORDER BY order_date"""
+
+CHART_STATUS_SHARE_SQL = f"""
+SELECT payment_status, count(*) AS order_count, {total('total_amount')} AS revenue,
+       count(*) / sum(count(*)) OVER () AS order_share
+FROM shop_orders GROUP BY payment_status"""
+
+CHART_TOP_USERS_SQL = f"""
+SELECT user_id, {total('total_amount')} AS total_spent
+FROM shop_orders GROUP BY user_id ORDER BY total_spent DESC, user_id LIMIT 10"""
+
+DASHBOARD_FILTERED_SQL = f"""
+WITH kept AS (SELECT * FROM shop_orders WHERE payment_status IN ('paid', 'pending'))
+SELECT 'daily_revenue' AS chart, strftime(order_date, '%Y-%m-%d') AS label,
+       {total('total_amount')} AS value
+FROM kept GROUP BY order_date
+UNION ALL
+SELECT 'status_share', payment_status, {total('total_amount')} FROM kept GROUP BY payment_status
+UNION ALL
+SELECT * FROM (SELECT 'top_users', user_id, {total('total_amount')} AS v FROM kept
+               GROUP BY user_id ORDER BY v DESC, user_id LIMIT 10)"""

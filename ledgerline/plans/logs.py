@@ -52,3 +52,34 @@ def orphan_logs(tx: DataFrame, logs: DataFrame) -> DataFrame:
         F.sum(F.when(~null_key, F.col("__rows")).otherwise(0)).alias("unmatched_count"),
         F.count("transaction_id").alias("distinct_unmatched_ids"))
         .orderBy(F.col("category").asc_nulls_first()))
+
+
+# DuckDB reference SQL, over tables named payment_tx and tx_logs.
+
+DEDUPLICATED_LOGS_SQL = """
+SELECT DISTINCT log_id, transaction_id, timezone('UTC', event_time) AS event_time, category, message
+FROM tx_logs"""
+
+TRANSACTION_LOG_TIMELINE_SQL = """
+SELECT transaction_id, count(*) AS log_count,
+       timezone('UTC', min(event_time)) AS first_event, timezone('UTC', max(event_time)) AS last_event,
+       (epoch_us(max(event_time)) - epoch_us(min(event_time))) // 1000000 AS span_seconds,
+       count(DISTINCT category) AS distinct_categories,
+       count(*) FILTER (WHERE lower(trim(category)) = 'error') AS error_count
+FROM tx_logs WHERE transaction_id IS NOT NULL GROUP BY transaction_id"""
+
+HOURLY_LOG_ACTIVITY_SQL = """
+SELECT date_trunc('hour', timezone('UTC', event_time)) AS hour_start,
+       lower(trim(category)) AS category, count(*) AS event_count,
+       count(DISTINCT transaction_id) AS distinct_transactions
+FROM tx_logs WHERE event_time IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2 NULLS FIRST"""
+
+ORPHAN_LOGS_SQL = """
+SELECT category,
+       count(*) FILTER (WHERE transaction_id IS NULL) AS null_key_count,
+       count(*) FILTER (WHERE transaction_id IS NOT NULL) AS unmatched_count,
+       count(DISTINCT transaction_id) AS distinct_unmatched_ids
+FROM tx_logs l
+WHERE transaction_id IS NULL
+   OR NOT EXISTS (SELECT 1 FROM payment_tx t WHERE t.transaction_id = l.transaction_id)
+GROUP BY category ORDER BY category NULLS FIRST"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import HALF_EVEN, exact_mean, exact_sum, line_value, money_double
+from ledgerline.functions.reference_sql import cents, half_even_mean, half_even_ratio, line_total, total
 from ledgerline.operators.ranking import top_k
 
 PAID = "paid"
@@ -210,3 +211,97 @@ def conflicting_order_statuses(orders: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list("payment_status")).alias("statuses"),
         F.sum("__rows").alias("row_count"))
         .where(F.size("statuses") >= 2))
+
+
+# DuckDB reference SQL, over tables named shop_orders and order_items.
+
+PAYMENT_STATUS_SUMMARY_SQL = f"""
+SELECT payment_status, count(*) AS order_count, {total('total_amount')} AS total_sum,
+       {half_even_mean('total_amount')} AS avg_order_amount
+FROM shop_orders GROUP BY payment_status ORDER BY total_sum DESC, payment_status"""
+
+STATUS_ITEM_SUMMARY_SQL = f"""
+SELECT o.payment_status, count(DISTINCT o.order_id) AS order_count,
+       sum(i.quantity)::BIGINT AS total_qty,
+       {line_total('i.quantity', 'i.unit_price')} AS items_total,
+       {half_even_mean('i.unit_price')} AS avg_unit_price
+FROM shop_orders o JOIN order_items i ON o.order_id = i.order_id
+GROUP BY o.payment_status ORDER BY items_total DESC, o.payment_status"""
+
+DAILY_ORDERS_SQL = f"""
+SELECT order_date, count(*) AS order_count, {total('total_amount')} AS daily_total
+FROM shop_orders GROUP BY order_date ORDER BY order_date"""
+
+TOP_USERS_SQL = f"""
+SELECT user_id, count(*) AS order_count, {total('total_amount')} AS total_spent,
+       {half_even_mean('total_amount')} AS avg_order
+FROM shop_orders GROUP BY user_id ORDER BY total_spent DESC, user_id LIMIT 10"""
+
+TOP_PRODUCTS_SQL = f"""
+SELECT i.product_id, sum(i.quantity)::BIGINT AS total_qty,
+       {line_total('i.quantity', 'i.unit_price')} AS product_revenue
+FROM order_items i JOIN shop_orders o ON i.order_id = o.order_id
+WHERE o.payment_status = 'paid'
+GROUP BY i.product_id ORDER BY product_revenue DESC, i.product_id LIMIT 10"""
+
+DAILY_STATUS_REVENUE_SQL = f"""
+SELECT order_date, payment_status, count(*) AS order_count, {total('total_amount')} AS revenue
+FROM shop_orders GROUP BY 1, 2 ORDER BY 1, 2"""
+
+PRODUCT_DAILY_SALES_SQL = f"""
+SELECT o.order_date, i.product_id, sum(i.quantity)::BIGINT AS total_qty,
+       {line_total('i.quantity', 'i.unit_price')} AS revenue,
+       count(DISTINCT o.order_id) AS order_count
+FROM shop_orders o JOIN order_items i ON o.order_id = i.order_id
+WHERE o.payment_status = 'paid' GROUP BY 1, 2 ORDER BY 1, 2"""
+
+BUYER_ORDER_SUMMARY_SQL = f"""
+SELECT user_id, count(*) AS order_rows, count(DISTINCT order_id) AS distinct_orders,
+       count(*) FILTER (WHERE payment_status = 'paid') AS paid_orders,
+       count(*) FILTER (WHERE payment_status = 'pending') AS pending_orders,
+       count(*) FILTER (WHERE payment_status = 'cancelled') AS cancelled_orders,
+       {total('total_amount')} AS total_spent, min(order_date) AS first_order,
+       max(order_date) AS last_order
+FROM shop_orders GROUP BY user_id"""
+
+ORDER_REPORT_CONSISTENCY_SQL = f"""
+WITH st AS (SELECT sum(k)::BIGINT AS n, sum(c) AS c FROM
+             (SELECT payment_status, count(*) AS k, sum({cents('total_amount')}) AS c
+              FROM shop_orders GROUP BY 1)),
+     dt AS (SELECT sum(k)::BIGINT AS n, sum(c) AS c FROM
+             (SELECT order_date, count(*) AS k, sum({cents('total_amount')}) AS c
+              FROM shop_orders GROUP BY 1))
+SELECT coalesce(st.n, 0) AS status_orders, coalesce(dt.n, 0) AS daily_orders_sum,
+       CAST(st.c AS DOUBLE) / 100 AS status_total, CAST(dt.c AS DOUBLE) / 100 AS daily_total,
+       coalesce(st.n, 0) = coalesce(dt.n, 0) AND st.c IS NOT DISTINCT FROM dt.c AS consistent
+FROM st, dt"""
+
+ORDER_LINES_WITH_ORDERS_SQL = f"""
+SELECT i.item_id, i.order_id, i.product_id, i.quantity, i.unit_price, o.user_id, o.order_date,
+       o.payment_status,
+       {half_even_ratio('CAST(i.quantity AS HUGEINT) * ' + cents('i.unit_price'), '1')} AS line_revenue
+FROM order_items i JOIN shop_orders o ON i.order_id = o.order_id"""
+
+ORDERS_WITHOUT_ITEMS_SQL = f"""
+SELECT order_id, count(*) AS order_rows, list_sort(list(DISTINCT payment_status)) AS statuses,
+       {total('total_amount')} AS total_amount_sum
+FROM shop_orders o
+WHERE NOT EXISTS (SELECT 1 FROM order_items i WHERE i.order_id = o.order_id)
+GROUP BY order_id"""
+
+ORPHAN_ORDER_ITEMS_SQL = """
+SELECT * FROM order_items i
+WHERE NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.order_id = i.order_id)"""
+
+ORDER_ITEM_RECONCILIATION_SQL = f"""
+WITH o AS (SELECT DISTINCT order_id, total_amount FROM shop_orders),
+     l AS (SELECT order_id, sum(CAST(quantity AS HUGEINT) * {cents('unit_price')}) AS line_cents
+           FROM (SELECT DISTINCT * FROM order_items) GROUP BY order_id)
+SELECT o.order_id, o.total_amount, CAST(l.line_cents AS DOUBLE) / 100 AS lines_total,
+       CAST({cents('o.total_amount')} - l.line_cents AS DOUBLE) / 100 AS difference
+FROM o JOIN l ON o.order_id = l.order_id
+WHERE abs({cents('o.total_amount')} - l.line_cents) > 1"""
+
+CONFLICTING_ORDER_STATUSES_SQL = """
+SELECT order_id, list_sort(list(DISTINCT payment_status)) AS statuses, count(*) AS row_count
+FROM shop_orders GROUP BY order_id HAVING count(DISTINCT payment_status) >= 2"""

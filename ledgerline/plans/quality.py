@@ -66,3 +66,36 @@ def table_profile(df: DataFrame) -> DataFrame:
     return (df.agg(F.count(F.lit(1)).alias("row_count"))
             .select(F.explode(F.array(*columns)).alias("c"), "row_count")
             .select("c.column_name", "c.data_type", "c.ordinal", "row_count"))
+
+
+# DuckDB reference SQL, over the table named payment_tx.
+
+DEDUPLICATED_TRANSACTIONS_SQL = "SELECT DISTINCT * FROM payment_tx"
+
+DUPLICATE_TRANSACTIONS_SQL = """
+WITH v AS (
+  SELECT transaction_id, count(*) AS copies FROM payment_tx
+  WHERE transaction_id IS NOT NULL
+  GROUP BY transaction_id, user_id, amount, currency, transaction_date, is_fraud)
+SELECT transaction_id, sum(copies)::BIGINT AS row_count, count(*) AS distinct_versions,
+       count(*) > 1 AS conflicting
+FROM v GROUP BY transaction_id HAVING sum(copies) >= 2"""
+
+TRANSACTION_QUALITY_REPORT_SQL = """
+WITH c AS (
+  SELECT count(*) AS total,
+    count(*) FILTER (WHERE transaction_id IS NULL) AS null_transaction_id,
+    count(*) FILTER (WHERE user_id IS NULL) AS null_user_id,
+    count(*) FILTER (WHERE amount IS NULL) AS null_amount,
+    count(*) FILTER (WHERE amount < 0) AS negative_amount,
+    count(*) FILTER (WHERE currency IS NULL) AS null_currency,
+    count(*) FILTER (WHERE currency IS NOT NULL AND currency NOT IN ('USD', 'EUR', 'RUB'))
+      AS unlisted_currency,
+    count(*) FILTER (WHERE transaction_date IS NULL) AS null_date,
+    count(*) FILTER (WHERE is_fraud IS NULL) AS null_fraud_flag,
+    count(*) FILTER (WHERE is_fraud IS NOT NULL AND is_fraud NOT IN (0, 1)) AS unknown_fraud_flag
+  FROM payment_tx)
+SELECT check_name, failed, total FROM c
+UNPIVOT (failed FOR check_name IN (null_transaction_id, null_user_id, null_amount,
+  negative_amount, null_currency, unlisted_currency, null_date, null_fraud_flag,
+  unknown_fraud_flag))"""

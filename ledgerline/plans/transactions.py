@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import exact_mean, exact_sum, money_double, month_of, month_start, weekday_of
+from ledgerline.functions.reference_sql import cents, half_up_mean, total
 from ledgerline.operators.joins import hot_keys, skew_safe_left_join
 from ledgerline.operators.ranking import top_k
 
@@ -210,3 +211,104 @@ def transactions_with_logs(tx: DataFrame, logs: DataFrame, hot_log_rows: int | N
     joined = skew_safe_left_join(tx, right, "transaction_id", hot)
     return joined.select("transaction_id", "user_id", "amount", "currency", "transaction_date",
                          "is_fraud", "log_id", "event_time", "category", "message")
+
+
+# DuckDB reference SQL for the reports above, over tables named
+# payment_tx and tx_logs.
+
+CURRENCY_TOTALS_SQL = f"""
+SELECT currency, count(*) AS tx_count, {total('amount')} AS total_amount,
+       {half_up_mean('amount')} AS avg_amount
+FROM payment_tx WHERE currency IN ('USD', 'EUR', 'RUB') GROUP BY currency
+ORDER BY total_amount DESC NULLS LAST, currency"""
+
+FRAUD_SUMMARY_SQL = f"""
+SELECT is_fraud, count(*) AS tx_count, {total('amount')} AS total_amount,
+       {half_up_mean('amount')} AS avg_check
+FROM payment_tx GROUP BY is_fraud ORDER BY is_fraud NULLS FIRST"""
+
+DAILY_FRAUD_ROLLUP_SQL = f"""
+SELECT transaction_date, count(*) AS tx_count, {total('amount')} AS daily_total,
+       {half_up_mean('amount')} AS daily_avg,
+       count(*) FILTER (WHERE is_fraud = 1) AS fraud_count
+FROM payment_tx GROUP BY transaction_date ORDER BY transaction_date NULLS FIRST"""
+
+DAILY_TRANSACTIONS_SQL = f"""
+SELECT transaction_date, count(*) AS tx_count, {total('amount')} AS daily_total,
+       {half_up_mean('amount')} AS daily_avg
+FROM payment_tx GROUP BY transaction_date ORDER BY transaction_date NULLS FIRST"""
+
+MONTH_WEEKDAY_TOTALS_SQL = f"""
+SELECT CAST(month(transaction_date) AS INTEGER) AS tx_month,
+       CAST(dayofweek(transaction_date) + 1 AS INTEGER) AS day_of_week,
+       count(*) AS tx_count, {total('amount')} AS total_amount
+FROM payment_tx GROUP BY 1, 2 ORDER BY 1 NULLS FIRST, 2 NULLS FIRST"""
+
+TRANSACTION_CALENDAR_FIELDS_SQL = """
+SELECT *, CAST(month(transaction_date) AS INTEGER) AS tx_month,
+       CAST(dayofweek(transaction_date) + 1 AS INTEGER) AS day_of_week
+FROM payment_tx"""
+
+ACCEPTED_CURRENCY_TRANSACTIONS_SQL = """
+SELECT * FROM payment_tx WHERE currency IN ('USD', 'EUR', 'RUB')"""
+
+MONTHLY_CURRENCY_TOTALS_SQL = f"""
+SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS month_start, currency,
+       count(*) AS tx_count, {total('amount')} AS total_amount,
+       {half_up_mean('amount')} AS avg_amount
+FROM payment_tx
+WHERE transaction_date IS NOT NULL AND currency IN ('USD', 'EUR', 'RUB')
+GROUP BY 1, 2 ORDER BY 1, 2"""
+
+CURRENCY_DAILY_TOTALS_SQL = f"""
+SELECT transaction_date, currency, count(*) AS tx_count, {total('amount')} AS total_amount,
+       count(*) FILTER (WHERE is_fraud = 1) AS fraud_count
+FROM payment_tx GROUP BY 1, 2 ORDER BY 1 NULLS FIRST, 2 NULLS FIRST"""
+
+FRAUD_RATE_BY_CURRENCY_SQL = f"""
+WITH g AS (
+  SELECT currency, count(*) AS tx_count, count(*) FILTER (WHERE is_fraud = 1) AS fraud_count,
+         sum(CASE WHEN is_fraud = 1 THEN {cents('amount')} END) AS fraud_cents,
+         sum({cents('amount')}) AS total_cents
+  FROM payment_tx GROUP BY currency)
+SELECT currency, tx_count, fraud_count, CAST(fraud_count AS DOUBLE) / tx_count AS fraud_rate,
+       CAST(fraud_cents AS DOUBLE) / 100 AS fraud_amount,
+       CAST(total_cents AS DOUBLE) / 100 AS total_amount,
+       CASE WHEN total_cents IS NULL OR total_cents = 0 THEN NULL
+            ELSE (CAST(fraud_cents AS DOUBLE) / 100) / (CAST(total_cents AS DOUBLE) / 100) END
+         AS amount_share
+FROM g ORDER BY currency NULLS FIRST"""
+
+TOP_FRAUD_USERS_SQL = f"""
+SELECT user_id, count(*) AS tx_count, count(*) FILTER (WHERE is_fraud = 1) AS fraud_count,
+       {total('CASE WHEN is_fraud = 1 THEN amount END')} AS fraud_amount
+FROM payment_tx WHERE user_id IS NOT NULL GROUP BY user_id
+HAVING count(*) FILTER (WHERE is_fraud = 1) > 0
+ORDER BY fraud_count DESC, fraud_amount DESC NULLS LAST, user_id LIMIT 20"""
+
+TOP_LOG_CATEGORIES_SQL = """
+SELECT category, count(*) AS event_count FROM tx_logs GROUP BY category
+ORDER BY event_count DESC, category NULLS LAST LIMIT 10"""
+
+CATEGORY_COUNTS_ALL_SQL = """
+SELECT category, count(*) AS event_count FROM tx_logs GROUP BY category
+ORDER BY event_count DESC, category NULLS LAST"""
+
+LOGS_PER_TRANSACTION_ALL_SQL = """
+SELECT t.transaction_id, t.amount, t.currency, count(l.log_id) AS log_count
+FROM payment_tx t LEFT JOIN tx_logs l ON t.transaction_id = l.transaction_id
+GROUP BY t.transaction_id, t.amount, t.currency
+ORDER BY log_count DESC, t.transaction_id NULLS LAST, t.amount NULLS LAST, t.currency NULLS LAST"""
+
+LOGS_PER_TRANSACTION_SQL = LOGS_PER_TRANSACTION_ALL_SQL + " LIMIT 20"
+
+LOG_CATEGORIES_BY_FRAUD_SQL = """
+SELECT l.category, t.is_fraud, count(*) AS event_count
+FROM tx_logs l JOIN payment_tx t ON l.transaction_id = t.transaction_id
+GROUP BY l.category, t.is_fraud
+ORDER BY t.is_fraud DESC NULLS LAST, event_count DESC, l.category NULLS LAST"""
+
+TRANSACTIONS_WITH_LOGS_SQL = """
+SELECT t.transaction_id, t.user_id, t.amount, t.currency, t.transaction_date, t.is_fraud,
+       l.log_id, timezone('UTC', l.event_time) AS event_time, l.category, l.message
+FROM payment_tx t LEFT JOIN tx_logs l ON t.transaction_id = l.transaction_id"""
