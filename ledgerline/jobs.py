@@ -7,9 +7,13 @@ fresh folder in the session's shared work area.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerline.plans import dashboard, logs, orders, quality, transactions
+from ledgerline.plans import dashboard, logs, marts, orders, quality, replication, transactions
+from ledgerline.session import new_work_dir
 from ledgerline.sources.tables import load_table
 
 
@@ -210,3 +214,54 @@ def chart_top_users(spark: SparkSession, root: str) -> DataFrame:
 def dashboard_filtered(spark: SparkSession, root: str,
                        statuses: tuple[str, ...] | None = ("paid", "pending")) -> DataFrame:
     return dashboard.dashboard_filtered(_orders(spark, root), statuses)
+
+
+# Pipelines that write: each run works in a fresh folder of the shared work area.
+
+def publish_transaction_marts(spark: SparkSession, root: str) -> DataFrame:
+    return marts.publish_transaction_marts(spark, _tx(spark, root), _logs(spark, root),
+                                           new_work_dir(spark, "marts"))
+
+
+def export_rollup_csv(spark: SparkSession, root: str) -> DataFrame:
+    return replication.export_rollup_csv(spark, _tx(spark, root),
+                                         new_work_dir(spark, "rollup_export"))
+
+
+def replicate_daily_rollup(spark: SparkSession, root: str) -> DataFrame:
+    work = new_work_dir(spark, "replication")
+    return replication.replicate_daily_rollup(
+        spark, _tx(spark, root), f"{work}/tx_daily_agg", f"{work}/export", f"{work}/rejected")
+
+
+def _batches(spark, root):
+    return load_table(spark, root, "rollup_batches")
+
+
+def apply_rollup_batches(spark: SparkSession, root: str) -> DataFrame:
+    return replication.apply_rollup_batches(spark, _batches(spark, root),
+                                            new_work_dir(spark, "rollup_table"))
+
+
+def resume_rollup_loads(spark: SparkSession, root: str, stop_after: int | None = None) -> DataFrame:
+    batches = _batches(spark, root)
+    if stop_after is None:
+        stop_after = batches.agg(
+            F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY load_seq)")).first()[0]
+    target = new_work_dir(spark, "rollup_table")
+    replication.apply_rollup_batches(spark, batches, target, up_to=stop_after)
+    return replication.resume_rollup_loads(spark, batches, target)
+
+
+def rollup_table_compaction(spark: SparkSession, root: str) -> DataFrame:
+    target = new_work_dir(spark, "rollup_table")
+    replication.apply_rollup_batches(spark, _batches(spark, root), target)
+    return replication.compact_rollup_table(spark, target)
+
+
+def write_rollup_to_database(spark: SparkSession, root: str, url: str | None = None) -> DataFrame:
+    """Without ``url``, an in-memory Derby database inside this Spark process is used."""
+    if url is None:
+        url = f"jdbc:derby:memory:ledgerline_{uuid.uuid4().hex[:12]};create=true"
+    replication.write_rollup_to_database(_tx(spark, root), url)
+    return replication.read_database_table(spark, url, "tx_daily_agg")
