@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.plans import dashboard, logs, marts, orders, quality, replication, transactions
+from ledgerline.plans import dashboard, ingest, logs, marts, orders, quality, replication, transactions
 from ledgerline.session import new_work_dir
 from ledgerline.sources.tables import load_table
 
@@ -265,3 +265,43 @@ def write_rollup_to_database(spark: SparkSession, root: str, url: str | None = N
         url = f"jdbc:derby:memory:ledgerline_{uuid.uuid4().hex[:12]};create=true"
     replication.write_rollup_to_database(_tx(spark, root), url)
     return replication.read_database_table(spark, url, "tx_daily_agg")
+
+
+# Feed ingest and sorted fact tables.
+
+def _feed(spark, root):
+    return load_table(spark, root, "feed_lines")
+
+
+def ingest_transactions_feed(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.ingest_transactions_feed(spark, _feed(spark, root),
+                                           new_work_dir(spark, "transactions_v2"))
+
+
+def ingest_logs_feed(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.ingest_logs_feed(spark, _feed(spark, root), new_work_dir(spark, "logs_v2"))
+
+
+def load_orders_feed(spark: SparkSession, root: str) -> DataFrame:
+    work = new_work_dir(spark, "orders_load")
+    return ingest.load_orders_feed(spark, _feed(spark, root), f"{work}/orders", f"{work}/rejected")
+
+
+def load_order_items_feed(spark: SparkSession, root: str) -> DataFrame:
+    work = new_work_dir(spark, "order_items_load")
+    return ingest.load_order_items_feed(spark, _feed(spark, root), f"{work}/order_items",
+                                        f"{work}/rejected")
+
+
+def feed_file_audit(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.feed_file_audit(_feed(spark, root))
+
+
+def store_orders_sorted(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.store_sorted_table(spark, _orders(spark, root), ["order_date", "order_id"],
+                                     new_work_dir(spark, "orders_sorted"))
+
+
+def store_items_sorted(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.store_sorted_table(spark, _items(spark, root), ["order_id", "item_id"],
+                                     new_work_dir(spark, "items_sorted"), check_quantity=True)
