@@ -12,7 +12,18 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.plans import dashboard, ingest, logs, marts, orders, quality, replication, transactions
+from ledgerline.plans import (
+    approx,
+    dashboard,
+    ingest,
+    logs,
+    marts,
+    orders,
+    quality,
+    replication,
+    sql_views,
+    transactions,
+)
 from ledgerline.session import new_work_dir
 from ledgerline.sources.tables import load_table
 
@@ -305,3 +316,31 @@ def store_orders_sorted(spark: SparkSession, root: str) -> DataFrame:
 def store_items_sorted(spark: SparkSession, root: str) -> DataFrame:
     return ingest.store_sorted_table(spark, _items(spark, root), ["order_id", "item_id"],
                                      new_work_dir(spark, "items_sorted"), check_quantity=True)
+
+
+# SQL forms of the reports.
+
+def sql_report_views(spark: SparkSession, root: str) -> DataFrame:
+    return sql_views.sql_report_views(spark, _tx(spark, root), _logs(spark, root))
+
+
+# Approximate and sampled reports.
+
+def approx_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_daily_active_users(_tx(spark, root))
+
+
+def approx_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_amount_quantiles(_tx(spark, root))
+
+
+def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_top_products(_items(spark, root))
+
+
+def approx_distinct_orders_by_status(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_distinct_orders_by_status(_orders(spark, root))
+
+
+def sampled_daily_rollup(spark: SparkSession, root: str) -> DataFrame:
+    return approx.sampled_monthly_rollup(_tx(spark, root))
