@@ -25,6 +25,10 @@ from ledgerline.plans import (
     transactions,
 )
 from ledgerline.session import new_work_dir
+from ledgerline.streaming import jobs as streams
+from ledgerline.streaming.jobs import run_to_end
+from ledgerline.streaming.sources import table_stream
+from ledgerline.streaming.store import UpsertStore
 from ledgerline.sources.tables import load_table
 
 
@@ -344,3 +348,69 @@ def approx_distinct_orders_by_status(spark: SparkSession, root: str) -> DataFram
 
 def sampled_daily_rollup(spark: SparkSession, root: str) -> DataFrame:
     return approx.sampled_monthly_rollup(_tx(spark, root))
+
+
+# Streaming jobs, each run over everything available and then stopped.
+
+def _stream_setup(spark, job):
+    work = new_work_dir(spark, job)
+    return work, f"{work}/checkpoint"
+
+
+def stream_category_counts(spark: SparkSession, root: str) -> DataFrame:
+    work, checkpoint = _stream_setup(spark, "stream_category_counts")
+    store = UpsertStore(spark, f"{work}/counts", ["category"])
+    run_to_end(streams.category_counts_stream(table_stream(spark, root, "tx_logs"), store, checkpoint))
+    return store.current()
+
+
+def stream_daily_fraud_rollup(spark: SparkSession, root: str) -> DataFrame:
+    work, checkpoint = _stream_setup(spark, "stream_daily_rollup")
+    store = UpsertStore(spark, f"{work}/rollup", ["transaction_date"])
+    run_to_end(streams.daily_rollup_stream(table_stream(spark, root, "payment_tx"), store, checkpoint))
+    return store.current().select(*streams.ROLLUP_COLUMNS)
+
+
+def stream_logs_per_transaction(spark: SparkSession, root: str) -> DataFrame:
+    work, checkpoint = _stream_setup(spark, "stream_logs_per_transaction")
+    store = UpsertStore(spark, f"{work}/counts", ["transaction_id"])
+    run_to_end(streams.logs_per_transaction_stream(table_stream(spark, root, "tx_logs"), store,
+                                                   checkpoint))
+    return store.current()
+
+
+def stream_order_status_totals(spark: SparkSession, root: str) -> DataFrame:
+    work, checkpoint = _stream_setup(spark, "stream_order_status_totals")
+    store = UpsertStore(spark, f"{work}/totals", ["payment_status"])
+    run_to_end(streams.order_status_totals_stream(table_stream(spark, root, "shop_orders"), store,
+                                                  checkpoint))
+    return streams.order_status_totals(store)
+
+
+def stream_orphan_log_alerts(spark: SparkSession, root: str) -> DataFrame:
+    work, checkpoint = _stream_setup(spark, "stream_orphan_log_alerts")
+    run_to_end(streams.orphan_log_alerts_stream(table_stream(spark, root, "tx_logs"), _tx(spark, root),
+                                                f"{work}/alerts", checkpoint))
+    return spark.read.schema("log_id string, transaction_id string, event_time timestamp, "
+                             "category string, reason string").parquet(f"{work}/alerts")
+
+
+def stream_log_dedup(spark: SparkSession, root: str) -> DataFrame:
+    work, checkpoint = _stream_setup(spark, "stream_log_dedup")
+    run_to_end(streams.log_dedup_stream(table_stream(spark, root, "tx_logs"), f"{work}/passed",
+                                        f"{work}/seen", checkpoint))
+    return spark.read.parquet(f"{work}/passed").drop("batch_id")
+
+
+def stream_hourly_category_windows(spark: SparkSession, root: str) -> DataFrame:
+    work, checkpoint = _stream_setup(spark, "stream_hourly_windows")
+    run_to_end(streams.hourly_windows_stream(table_stream(spark, root, "tx_logs"), work, checkpoint))
+    return streams.hourly_windows_result(spark, work)
+
+
+def stream_rollup_batches(spark: SparkSession, root: str) -> DataFrame:
+    work, checkpoint = _stream_setup(spark, "stream_rollup_batches")
+    table = replication.rollup_table(spark, f"{work}/table")
+    run_to_end(streams.rollup_batches_stream(table_stream(spark, root, "rollup_batches"), table,
+                                             f"{work}/staging", checkpoint))
+    return table.visible()

@@ -115,6 +115,17 @@ class ReplaceByKeyTable:
                .agg(F.max("load_seq")).first())
         return None if row is None else row[0]
 
+    def applied_loads(self) -> DataFrame:
+        """Loads whose latest recorded verdict is 'applied'.
+
+        A load written but never recorded (a run stopped mid-write) stays
+        invisible until it is applied again, and a load re-checked and
+        rejected later stops being visible.
+        """
+        verdicts = (self.log().where(F.col("event").isin("applied", "rejected"))
+                    .groupBy("load_seq").agg(F.max_by("event", "recorded_at").alias("event")))
+        return verdicts.where(F.col("event") == "applied").select("load_seq")
+
     def _current_base(self) -> tuple[str | None, int | None]:
         row = (self.log().where(F.col("event") == "compacted")
                .orderBy(F.col("recorded_at").desc(), F.col("load_seq").desc()).first())
@@ -162,6 +173,7 @@ class ReplaceByKeyTable:
             parts.append(self.spark.read.schema(schema).parquet(base))
         if self._exists(self.loads_path):
             loads = self.spark.read.schema(schema).parquet(self.loads_path)
+            loads = loads.join(self.applied_loads(), "load_seq", "left_semi")
             if through is not None:
                 loads = loads.where(F.col("load_seq") > F.lit(through))
             parts.append(loads)

@@ -1,0 +1,37 @@
+"""A keyed table that micro-batches upsert into.
+
+Each micro-batch writes its rows into its own partition
+(``batch_id=<n>``) with dynamic partition overwrite, so a replayed batch
+replaces exactly what it wrote before. Readers see, per key, the row of
+the latest batch that wrote it. NULL is a key value like any other.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class UpsertStore:
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.keys = list(keys)
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(self.path))
+
+    def rows(self) -> DataFrame:
+        return self.spark.read.parquet(self.path)
+
+    def current(self) -> DataFrame:
+        """One row per key: the values its latest batch wrote."""
+        stored = self.rows()
+        values = [c for c in stored.columns if c not in self.keys and c != "batch_id"]
+        latest = stored.groupBy(*self.keys).agg(
+            F.max_by(F.struct(*values), "batch_id").alias("__row"))
+        return latest.select(*self.keys, *[F.col(f"__row.{c}").alias(c) for c in values])
