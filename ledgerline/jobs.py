@@ -18,6 +18,7 @@ from ledgerline.plans import (
     ingest,
     logs,
     marts,
+    modeling,
     orders,
     quality,
     replication,
@@ -414,3 +415,21 @@ def stream_rollup_batches(spark: SparkSession, root: str) -> DataFrame:
     run_to_end(streams.rollup_batches_stream(table_stream(spark, root, "rollup_batches"), table,
                                              f"{work}/staging", checkpoint))
     return table.visible()
+
+
+# Models.
+
+def fraud_classifier_scores(spark: SparkSession, root: str) -> DataFrame:
+    return modeling.fraud_classifier_scores(_tx(spark, root), _logs(spark, root))
+
+
+def daily_volume_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return modeling.daily_volume_forecast(_tx(spark, root))
+
+
+def buyer_spend_segments(spark: SparkSession, root: str) -> DataFrame:
+    return modeling.buyer_spend_segments(_orders(spark, root))
+
+
+def log_message_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    return modeling.log_message_anomalies(_logs(spark, root))
