@@ -2,9 +2,14 @@
 
 Four reports are written as single-file Parquet marts, each replacing
 its earlier content: the currency totals, the fraud summary, the daily
-series and the full category counts (every category, no limit). The
-inputs are cached for the length of the job so the four reports share
-one scan of each table.
+series and the full category counts (every category, no limit).
+
+The three transaction marts come from one pass over the transactions:
+rows are first reduced to one row per (currency, fraud flag, date) with
+a row count, an exact decimal sum and a count of amounts. Exact sums are
+mergeable, so each report re-aggregates that small table and gets the
+same values as from the raw rows; the big table is scanned once and
+nothing large is cached.
 """
 
 from __future__ import annotations
@@ -12,34 +17,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.plans.transactions import (
-    category_counts_all,
-    currency_totals,
-    daily_transactions,
-    fraud_summary,
-)
+from ledgerline.functions import exact_mean, exact_sum, money_double
+from ledgerline.plans.transactions import ACCEPTED_CURRENCIES, category_counts_all
 from ledgerline.sources.files import write_parquet
 
 MARTS = ("agg_currency", "agg_fraud", "agg_daily", "agg_top_categories")
 
 
+def _rollup(parts: DataFrame, key: str, total: str, mean: str) -> DataFrame:
+    merged = parts.groupBy(key).agg(F.sum("n").alias("tx_count"), F.sum("s").alias("__s"),
+                                    F.sum("k").alias("__k"))
+    return merged.select(key, "tx_count", money_double(F.col("__s")).alias(total),
+                         exact_mean(F.col("__s"), F.col("__k")).alias(mean))
+
+
+def transaction_marts(tx: DataFrame) -> dict[str, DataFrame]:
+    """The currency, fraud and daily reports computed from one partial aggregate."""
+    parts = tx.groupBy("currency", "is_fraud", "transaction_date").agg(
+        F.count(F.lit(1)).alias("n"), exact_sum("amount").alias("s"), F.count("amount").alias("k"))
+    return {
+        "agg_currency": _rollup(parts.where(F.col("currency").isin(list(ACCEPTED_CURRENCIES))),
+                                "currency", "total_amount", "avg_amount")
+        .orderBy(F.col("total_amount").desc_nulls_last(), F.col("currency")),
+        "agg_fraud": _rollup(parts, "is_fraud", "total_amount", "avg_check")
+        .orderBy(F.col("is_fraud").asc_nulls_first()),
+        "agg_daily": _rollup(parts, "transaction_date", "daily_total", "daily_avg")
+        .orderBy(F.col("transaction_date").asc_nulls_first()),
+    }
+
+
 def publish_transaction_marts(spark: SparkSession, tx: DataFrame, logs: DataFrame,
                               root: str) -> DataFrame:
     """Write the four marts under ``root``; return each mart's name and stored row count."""
-    tx = tx.select("amount", "currency", "transaction_date", "is_fraud").persist()
-    logs = logs.select("category").persist()
-    try:
-        reports = {
-            "agg_currency": currency_totals(tx),
-            "agg_fraud": fraud_summary(tx),
-            "agg_daily": daily_transactions(tx),
-            "agg_top_categories": category_counts_all(logs),
-        }
-        for name, report in reports.items():
-            write_parquet(report, f"{root.rstrip('/')}/{name}", single_file=True)
-    finally:
-        tx.unpersist()
-        logs.unpersist()
+    parts_source = tx.select("amount", "currency", "transaction_date", "is_fraud")
+    reports = transaction_marts(parts_source)
+    reports["agg_top_categories"] = category_counts_all(logs)
+    for name in MARTS:
+        write_parquet(reports[name], f"{root.rstrip('/')}/{name}", single_file=True)
     counts = None
     for name in MARTS:
         one = (spark.read.parquet(f"{root.rstrip('/')}/{name}")

@@ -67,16 +67,20 @@ def _direct_forms(tx: DataFrame, logs: DataFrame) -> dict[str, DataFrame]:
 
 
 def compare_rows(name: str, candidate: DataFrame, expected: DataFrame) -> DataFrame:
-    """One row: the candidate's row count and whether both hold the same multiset of rows."""
-    candidate = candidate.toDF(*expected.columns)
-    marks = (candidate.select(F.lit(1).alias("seen"), F.lit(0).alias("diff"))
-             .unionByName(candidate.exceptAll(expected).select(F.lit(0).alias("seen"),
-                                                               F.lit(1).alias("diff")))
-             .unionByName(expected.exceptAll(candidate).select(F.lit(0).alias("seen"),
-                                                               F.lit(1).alias("diff"))))
-    return marks.agg(F.lit(name).alias("report"),
-                     F.coalesce(F.sum("seen"), F.lit(0)).cast("long").alias("row_count"),
-                     (F.coalesce(F.sum("diff"), F.lit(0)) == 0).alias("same_rows"))
+    """One row: the candidate's row count and whether both hold the same multiset of rows.
+
+    Rows of both sides are tagged +1 and -1 and summed per distinct row
+    (NULLs equal), so each side's plan runs once and the comparison is a
+    single aggregate.
+    """
+    cols = expected.columns
+    tagged = (candidate.toDF(*cols).withColumn("__side", F.lit(1))
+              .unionByName(expected.withColumn("__side", F.lit(-1))))
+    per_row = tagged.groupBy(*cols).agg(F.sum("__side").alias("__d"),
+                                       F.count_if(F.col("__side") == 1).alias("__c"))
+    return per_row.agg(F.lit(name).alias("report"),
+                       F.coalesce(F.sum("__c"), F.lit(0)).cast("long").alias("row_count"),
+                       (F.count_if(F.col("__d") != 0) == 0).alias("same_rows"))
 
 
 def sql_report_views(spark: SparkSession, tx: DataFrame, logs: DataFrame) -> DataFrame:
