@@ -18,6 +18,22 @@ DEFAULT_CONF = {
 }
 
 
+# Settings for a large cluster (thousands of cores, tens of terabytes per
+# job). The shuffle partition count is an upper bound that adaptive
+# execution coalesces down to the advisory size; 256 MB input splits and
+# shuffle partitions keep task counts manageable without spilling; the
+# RocksDB state store keeps streaming state (per-transaction counts grow
+# with the data) off the JVM heap.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "ledgerline",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create or reuse a session with the library's defaults applied."""
