@@ -31,10 +31,18 @@ def _rollup(parts: DataFrame, key: str, total: str, mean: str) -> DataFrame:
                          exact_mean(F.col("__s"), F.col("__k")).alias(mean))
 
 
-def transaction_marts(tx: DataFrame) -> dict[str, DataFrame]:
-    """The currency, fraud and daily reports computed from one partial aggregate."""
-    parts = tx.groupBy("currency", "is_fraud", "transaction_date").agg(
+def transaction_parts(tx: DataFrame) -> DataFrame:
+    """Row count, exact amount sum and amount count per (currency, fraud flag, date).
+
+    Its size is bounded by currencies x flag values x dates, not by the
+    number of transactions.
+    """
+    return tx.groupBy("currency", "is_fraud", "transaction_date").agg(
         F.count(F.lit(1)).alias("n"), exact_sum("amount").alias("s"), F.count("amount").alias("k"))
+
+
+def transaction_marts(parts: DataFrame) -> dict[str, DataFrame]:
+    """The currency, fraud and daily reports re-aggregated from ``transaction_parts``."""
     return {
         "agg_currency": _rollup(parts.where(F.col("currency").isin(list(ACCEPTED_CURRENCIES))),
                                 "currency", "total_amount", "avg_amount")
@@ -49,11 +57,14 @@ def transaction_marts(tx: DataFrame) -> dict[str, DataFrame]:
 def publish_transaction_marts(spark: SparkSession, tx: DataFrame, logs: DataFrame,
                               root: str) -> DataFrame:
     """Write the four marts under ``root``; return each mart's name and stored row count."""
-    parts_source = tx.select("amount", "currency", "transaction_date", "is_fraud")
-    reports = transaction_marts(parts_source)
-    reports["agg_top_categories"] = category_counts_all(logs)
-    for name in MARTS:
-        write_parquet(reports[name], f"{root.rstrip('/')}/{name}", single_file=True)
+    parts = transaction_parts(tx).persist()
+    try:
+        reports = transaction_marts(parts)
+        reports["agg_top_categories"] = category_counts_all(logs)
+        for name in MARTS:
+            write_parquet(reports[name], f"{root.rstrip('/')}/{name}", single_file=True)
+    finally:
+        parts.unpersist()
     counts = None
     for name in MARTS:
         one = (spark.read.parquet(f"{root.rstrip('/')}/{name}")

@@ -131,3 +131,14 @@ def test_database_sink_creates_and_appends(spark):
     got = jobs.write_rollup_to_database(spark, data_folder("odd")).collect()
     want = duck("odd").execute(replication.REPLICATE_DAILY_ROLLUP_SQL).fetchall()
     assert_same_rows(got, want)
+
+
+def test_marts_equal_their_reports(spark):
+    from ledgerline.plans import marts, transactions
+    from ledgerline.sources.tables import load_table
+    from tests.conftest import assert_same_ordered
+    tx = load_table(spark, data_folder("odd"), "payment_tx")
+    built = marts.transaction_marts(marts.transaction_parts(tx))
+    assert_same_ordered(built["agg_currency"].collect(), transactions.currency_totals(tx).collect())
+    assert_same_ordered(built["agg_fraud"].collect(), transactions.fraud_summary(tx).collect())
+    assert_same_ordered(built["agg_daily"].collect(), transactions.daily_transactions(tx).collect())
