@@ -155,7 +155,8 @@ def hourly_windows_stream(logs: DataFrame, root: str, checkpoint: str,
     A row counts unless its event time is NULL or its hour window ends at
     or before ``M - allowed_lateness``, where ``M`` is the largest event
     time of all rows that arrived before it. ``M`` is a running maximum in
-    arrival order: per micro-batch, each input partition's maximum is
+    arrival order: per micro-batch, rows are range-partitioned by arrival
+    position, each partition's maximum is
     combined into a prefix over partitions (one value per partition), a
     running maximum inside each partition covers the rest, and the maximum
     of earlier batches is carried in the job's state folder. Windows whose
@@ -168,7 +169,10 @@ def hourly_windows_stream(logs: DataFrame, root: str, checkpoint: str,
         spark = df.sparkSession
         prev = _previous_meta(spark, meta_path, batch_id)
         carried = prev["max_us"] if prev else None
+        # Range partitioning on the arrival key makes every partition a
+        # contiguous slice of arrival order, numbered in that order.
         rows = (df.select(F.unix_micros("event_time").alias("t"), "category", *ARRIVAL)
+                .repartitionByRange(*ARRIVAL)
                 .withColumn("__part", F.spark_partition_id()).persist())
         part_max = {r["__part"]: r["m"] for r in
                     rows.groupBy("__part").agg(F.max("t").alias("m")).collect()}

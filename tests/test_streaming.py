@@ -101,6 +101,22 @@ def test_orphan_alerts_match_orphan_logs(spark, scratch_dir):
     assert_same_rows(spark.read.parquet(sink).collect(), want)
 
 
+def test_log_dedup_keeps_first_arrival_within_one_batch(spark, scratch_dir):
+    src = os.path.join(scratch_dir, "incoming")
+    deliver("odd", "tx_logs", src, PARTS)(0, PARTS)
+    out, seen = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "seen")
+    streams.run_to_end(streams.log_dedup_stream(table_stream(spark, src, "tx_logs"), out, seen,
+                                                os.path.join(scratch_dir, "cp")))
+    rows = pq.read_table(os.path.join(data_folder("odd"), "tx_logs.parquet")).to_pylist()
+    passed, ids = [], set()
+    for r in rows:
+        if r["log_id"] is None or r["log_id"] not in ids:
+            passed.append(tuple(r.values()))
+            if r["log_id"] is not None:
+                ids.add(r["log_id"])
+    assert_same_rows(spark.read.parquet(out).drop("batch_id").collect(), passed)
+
+
 def test_log_dedup_keeps_first_arrival(spark, scratch_dir):
     out, seen = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "seen")
     run_in_two_goes(spark, scratch_dir, "tx_logs",
@@ -136,13 +152,13 @@ def _brute_force_windows(rows, lateness):
     return counts, dropped
 
 
-@pytest.mark.parametrize("parts", [1, PARTS])
-def test_hourly_windows_follow_the_per_row_lateness_rule(spark, scratch_dir, parts):
+@pytest.mark.parametrize("parts, per_batch", [(1, 1), (PARTS, 1), (PARTS, None)])
+def test_hourly_windows_follow_the_per_row_lateness_rule(spark, scratch_dir, parts, per_batch):
     src = os.path.join(scratch_dir, "incoming")
     deliver("odd", "tx_logs", src, parts)(0, parts)
     root = os.path.join(scratch_dir, "windows")
     streams.run_to_end(streams.hourly_windows_stream(
-        table_stream(spark, src, "tx_logs", 1), root, os.path.join(scratch_dir, "cp")))
+        table_stream(spark, src, "tx_logs", per_batch), root, os.path.join(scratch_dir, "cp")))
     rows = pq.read_table(os.path.join(data_folder("odd"), "tx_logs.parquet")).to_pylist()
     counts, dropped = _brute_force_windows(rows, dt.timedelta(days=2))
     got = streams.hourly_windows_result(spark, root).collect()
