@@ -2,11 +2,16 @@
 
 Amounts are stored as doubles holding whole cents. Summing doubles makes
 the last cent depend on the order of addition, which differs between
-runs and partitionings, so every total here is a decimal sum: each value
-is cast to ``DECIMAL(28,2)`` (its shortest decimal form, i.e. the cents
-it was written with) and summed exactly as ``DECIMAL(38,2)``. Means are
-divided with integer arithmetic so that rounding happens exactly once,
-then results return to ``DOUBLE`` at the edge.
+runs and partitionings, so every total here is exact: each value becomes
+its whole number of cents, and cents are summed as integers. Spark sums
+wide decimals with arbitrary-precision arithmetic, several times slower
+than 64-bit sums, so the cents are split into a high part (``cents >>
+20``) and the low 20 bits, each summed as a ``long`` inside whole-stage
+code generation, and the two sums are recombined exactly as a
+``DECIMAL(38,2)`` once per group. Neither part can overflow before
+about 10^12 rows of 10^13 cents each. Means are divided with integer
+arithmetic so that rounding happens exactly once, then results return
+to ``DOUBLE`` at the edge.
 
 Two tie rules are in use: halves away from zero (``HALF_UP``) for the
 transaction reports and halves to even (``HALF_EVEN``) for the order
@@ -21,6 +26,7 @@ from pyspark.sql import types as T
 
 # Per-row money: whole cents up to 10^26; sums widen to DECIMAL(38,2).
 MONEY = T.DecimalType(28, 2)
+WIDE = T.DecimalType(38, 0)
 # Whole cents of a sum (up to 10^20) and a row count, sized so that their
 # quotient keeps 18 decimal places.
 CENTS = T.DecimalType(20, 0)
@@ -39,9 +45,29 @@ def as_money(c) -> Column:
     return _col(c).cast(MONEY)
 
 
+SPLIT_BITS = 20
+LOW_MASK = (1 << SPLIT_BITS) - 1
+
+
+def _cent() -> Column:
+    return F.lit(0.01).cast(T.DecimalType(2, 2))
+
+
+def cents_of(c) -> Column:
+    """The whole number of cents of a whole-cent amount, as a long."""
+    return F.round(_col(c) * F.lit(100)).cast("long")
+
+
+def exact_cent_sum(cents: Column) -> Column:
+    """Exact sum of a long column of cents, as a two-place decimal; NULL when empty."""
+    high = F.sum(F.shiftright(cents, SPLIT_BITS)).cast(WIDE)
+    low = F.sum(cents.bitwiseAND(F.lit(LOW_MASK))).cast(WIDE)
+    return (high * F.lit(1 << SPLIT_BITS) + low) * _cent()
+
+
 def exact_sum(c) -> Column:
-    """Exact decimal sum of the non-NULL values; NULL when there are none."""
-    return F.sum(as_money(c))
+    """Exact sum of the non-NULL amounts, as a two-place decimal; NULL when there are none."""
+    return exact_cent_sum(cents_of(c))
 
 
 def round_money(dec: Column, mode: str = HALF_UP) -> Column:
@@ -87,3 +113,12 @@ QUANTITY = T.DecimalType(20, 0)
 def line_value(quantity="quantity", price="unit_price") -> Column:
     """Exact ``quantity * price`` of an order line, as a two-place decimal."""
     return _col(quantity).cast(QUANTITY) * as_money(price)
+
+
+def exact_line_sum(quantity="quantity", price="unit_price") -> Column:
+    """Exact sum of ``quantity * price`` over order lines, as a two-place decimal.
+
+    A line's value in cents (quantity up to 2^32, price in cents) fits a
+    long, so lines are summed with the split 64-bit sums.
+    """
+    return exact_cent_sum(_col(quantity) * cents_of(price))

@@ -12,7 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions import HALF_EVEN, exact_mean, exact_sum, line_value, money_double
+from ledgerline.functions import (
+    HALF_EVEN,
+    exact_line_sum,
+    exact_mean,
+    exact_sum,
+    line_value,
+    money_double,
+)
 from ledgerline.functions.reference_sql import cents, half_even_mean, half_even_ratio, line_total, total
 from ledgerline.operators.ranking import top_k
 
@@ -39,8 +46,8 @@ def payment_status_summary(orders: DataFrame) -> DataFrame:
 def _lines_per_order(items: DataFrame, *keys: str) -> DataFrame:
     return items.groupBy("order_id", *keys).agg(
         F.sum("quantity").alias("__qty"),
-        F.sum(line_value()).alias("__value"),
-        F.sum(F.col("unit_price").cast("decimal(28,2)")).alias("__price_sum"),
+        exact_line_sum().alias("__value"),
+        exact_sum("unit_price").alias("__price_sum"),
         _rows().alias("__lines"))
 
 
@@ -196,7 +203,7 @@ def order_item_reconciliation(orders: DataFrame, items: DataFrame) -> DataFrame:
     stated = orders.select("order_id", F.col("total_amount").cast("decimal(28,2)").alias("__total"),
                            "total_amount").distinct()
     lines = (items.distinct().groupBy("order_id")
-             .agg(F.sum(line_value()).alias("__lines")))
+             .agg(exact_line_sum().alias("__lines")))
     diff = F.col("__total") - F.col("__lines")
     return (stated.join(lines, "order_id")
             .where(F.abs(diff) > F.lit(0.01).cast("decimal(3,2)"))
