@@ -105,34 +105,47 @@ def orphan_log_alerts_stream(logs: DataFrame, tx: DataFrame, sink: str, checkpoi
 
 # Deduplication by id with the first arrival winning.
 
-def log_dedup_stream(logs: DataFrame, out_path: str, seen_path: str, checkpoint: str) -> StreamingQuery:
+# Largest number of ids a micro-batch may broadcast when probing the seen ids.
+BROADCAST_IDS = 2_000_000
+
+
+def log_dedup_stream(logs: DataFrame, out_path: str, seen_path: str, checkpoint: str,
+                     broadcast_ids: int = BROADCAST_IDS) -> StreamingQuery:
     """Pass each log row whose id is NULL or not seen before; drop re-deliveries.
 
     Within a micro-batch the first arrival of an id wins (by arrival
-    position); across batches an anti join against the ids passed by
-    earlier batches drops re-deliveries. Outputs and seen ids are written
-    per batch id, and a replayed batch only consults earlier batches.
+    position). Ids passed by earlier batches are kept in a seen-id table.
+    When the batch has at most ``broadcast_ids`` distinct ids (counted
+    first), they are broadcast and the seen table is only scanned, never
+    shuffled; larger batches use a shuffled anti join. Outputs and seen ids
+    are written per batch id, and a replayed batch only consults earlier
+    batches.
     """
     columns = TABLES["tx_logs"].fieldNames()
     key_order = F.struct(*[F.col(c) for c in ARRIVAL])
 
     def handle(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
-        keyed = df.where(F.col("log_id").isNotNull())
-        first = (keyed.groupBy("log_id")
+        first = (df.where(F.col("log_id").isNotNull()).groupBy("log_id")
                  .agg(F.min_by(F.struct(*columns), key_order).alias("r"))
-                 .select("r.*"))
+                 .select("r.*").persist())
         if batch_id > 0 and _has_parquet(spark, seen_path):
             seen = spark.read.parquet(seen_path).where(F.col("batch_id") < batch_id).select("log_id")
-            first = first.join(seen, "log_id", "left_anti")
-        passed = df.where(F.col("log_id").isNull()).select(*columns).unionByName(first)
-        passed = passed.persist()
+            if first.count() <= broadcast_ids:
+                repeated = seen.join(F.broadcast(first.select("log_id")), "log_id", "left_semi")
+                fresh = first.join(repeated, "log_id", "left_anti")
+            else:
+                fresh = first.join(seen, "log_id", "left_anti")
+        else:
+            fresh = first
+        passed = df.where(F.col("log_id").isNull()).select(*columns).unionByName(fresh).persist()
         (passed.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(out_path))
         (passed.where(F.col("log_id").isNotNull()).select("log_id")
          .withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(seen_path))
         passed.unpersist()
+        first.unpersist()
 
     return _start(logs, checkpoint, handle, "log_dedup", mode="append")
 

@@ -117,10 +117,11 @@ def test_log_dedup_keeps_first_arrival_within_one_batch(spark, scratch_dir):
     assert_same_rows(spark.read.parquet(out).drop("batch_id").collect(), passed)
 
 
-def test_log_dedup_keeps_first_arrival(spark, scratch_dir):
+@pytest.mark.parametrize("broadcast_ids", [streams.BROADCAST_IDS, 0])
+def test_log_dedup_keeps_first_arrival(spark, scratch_dir, broadcast_ids):
     out, seen = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "seen")
     run_in_two_goes(spark, scratch_dir, "tx_logs",
-                    lambda s, cp: streams.log_dedup_stream(s, out, seen, cp))
+                    lambda s, cp: streams.log_dedup_stream(s, out, seen, cp, broadcast_ids))
     rows = pq.read_table(os.path.join(data_folder("odd"), "tx_logs.parquet")).to_pylist()
     passed, ids = [], set()
     for r in rows:
