@@ -1,7 +1,7 @@
-"""Fragments for the DuckDB reference SQL kept beside the reports.
+"""Money fragments for the DuckDB SQL kept beside the reports.
 
-The reference SQL states each report's result independently of Spark and
-is used by the tests. DuckDB divides decimals as doubles, so money is
+That SQL states each report's result independently of Spark and is used
+by the tests. DuckDB divides decimals as doubles, so money is
 handled in integer cents: ``S`` is the exact sum in cents and ``N`` the
 number of summed values; halves-away-from-zero of ``S / N`` is
 ``sign(S) * ((2|S| + N) // 2N)``, and halves-to-even adds one to

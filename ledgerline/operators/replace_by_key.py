@@ -56,9 +56,9 @@ def validate_loads(batches: DataFrame, key: str, values: Sequence[str]) -> tuple
         F.count_distinct(key).alias("keys"))
     reason = (F.when(F.col("null_rows") > 0, F.lit("null value"))
               .when(F.col("rows") != F.col("keys"), F.lit("conflicting rows for one key")))
-    verdict = per_load.select("load_seq", reason.alias("reason"))
-    accepted = rows.join(verdict.where(F.col("reason").isNull()).select("load_seq"), "load_seq")
-    rejected = verdict.where(F.col("reason").isNotNull())
+    outcome = per_load.select("load_seq", reason.alias("reason"))
+    accepted = rows.join(outcome.where(F.col("reason").isNull()).select("load_seq"), "load_seq")
+    rejected = outcome.where(F.col("reason").isNotNull())
     return accepted, rejected
 
 
@@ -116,15 +116,15 @@ class ReplaceByKeyTable:
         return None if row is None else row[0]
 
     def applied_loads(self) -> DataFrame:
-        """Loads whose latest recorded verdict is 'applied'.
+        """Loads whose latest recorded outcome is 'applied'.
 
         A load written but never recorded (a run stopped mid-write) stays
         invisible until it is applied again, and a load re-checked and
         rejected later stops being visible.
         """
-        verdicts = (self.log().where(F.col("event").isin("applied", "rejected"))
+        outcomes = (self.log().where(F.col("event").isin("applied", "rejected"))
                     .groupBy("load_seq").agg(F.max_by("event", "recorded_at").alias("event")))
-        return verdicts.where(F.col("event") == "applied").select("load_seq")
+        return outcomes.where(F.col("event") == "applied").select("load_seq")
 
     def _current_base(self) -> tuple[str | None, int | None]:
         row = (self.log().where(F.col("event") == "compacted")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import HALF_EVEN, exact_sum, money_double
-from ledgerline.functions.reference_sql import total
+from ledgerline.functions.duckdb_money import total
 from ledgerline.plans.orders import top_users
 
 
@@ -61,7 +61,7 @@ def dashboard_filtered(orders: DataFrame, statuses: Sequence[str] | None = None)
     return daily.unionByName(share).unionByName(users)
 
 
-# DuckDB reference SQL, over the table named shop_orders.
+# DuckDB SQL giving the same results, over the table named shop_orders.
 
 CHART_DAILY_REVENUE_SQL = f"""
 SELECT order_date, {total('total_amount')} AS revenue

@@ -54,7 +54,7 @@ def orphan_logs(tx: DataFrame, logs: DataFrame) -> DataFrame:
         .orderBy(F.col("category").asc_nulls_first()))
 
 
-# DuckDB reference SQL, over tables named payment_tx and tx_logs.
+# DuckDB SQL giving the same results, over tables named payment_tx and tx_logs.
 
 DEDUPLICATED_LOGS_SQL = """
 SELECT DISTINCT log_id, transaction_id, timezone('UTC', event_time) AS event_time, category, message

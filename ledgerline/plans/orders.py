@@ -20,7 +20,7 @@ from ledgerline.functions import (
     line_value,
     money_double,
 )
-from ledgerline.functions.reference_sql import cents, half_even_mean, half_even_ratio, line_total, total
+from ledgerline.functions.duckdb_money import cents, half_even_mean, half_even_ratio, line_total, total
 from ledgerline.operators.ranking import top_k
 
 PAID = "paid"
@@ -220,7 +220,7 @@ def conflicting_order_statuses(orders: DataFrame) -> DataFrame:
         .where(F.size("statuses") >= 2))
 
 
-# DuckDB reference SQL, over tables named shop_orders and order_items.
+# DuckDB SQL giving the same results, over tables named shop_orders and order_items.
 
 PAYMENT_STATUS_SUMMARY_SQL = f"""
 SELECT payment_status, count(*) AS order_count, {total('total_amount')} AS total_sum,

@@ -68,7 +68,7 @@ def table_profile(df: DataFrame) -> DataFrame:
             .select("c.column_name", "c.data_type", "c.ordinal", "row_count"))
 
 
-# DuckDB reference SQL, over the table named payment_tx.
+# DuckDB SQL giving the same results, over the table named payment_tx.
 
 DEDUPLICATED_TRANSACTIONS_SQL = "SELECT DISTINCT * FROM payment_tx"
 

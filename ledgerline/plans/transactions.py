@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import exact_mean, exact_sum, money_double, month_of, month_start, weekday_of
-from ledgerline.functions.reference_sql import cents, half_up_mean, total
+from ledgerline.functions.duckdb_money import cents, half_up_mean, total
 from ledgerline.operators.joins import hot_keys, skew_safe_left_join
 from ledgerline.operators.ranking import top_k
 
@@ -213,7 +213,7 @@ def transactions_with_logs(tx: DataFrame, logs: DataFrame, hot_log_rows: int | N
                          "is_fraud", "log_id", "event_time", "category", "message")
 
 
-# DuckDB reference SQL for the reports above, over tables named
+# DuckDB SQL giving the same results as the reports above, over tables named
 # payment_tx and tx_logs.
 
 CURRENCY_TOTALS_SQL = f"""

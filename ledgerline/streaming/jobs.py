@@ -199,14 +199,14 @@ def hourly_windows_stream(logs: DataFrame, root: str, checkpoint: str,
             Window.unboundedPreceding, -1)
         seen_before = F.greatest(F.col("before"), F.max("t").over(within))
         window_end = F.col("t") - F.pmod(F.col("t"), F.lit(HOUR_US)) + F.lit(HOUR_US)
-        judged = (rows.join(F.broadcast(prefix_df), "__part", "left")
+        classified = (rows.join(F.broadcast(prefix_df), "__part", "left")
                   .withColumn("late", F.col("t").isNull() | F.coalesce(
                       window_end <= seen_before - F.lit(allowed_lateness_us), F.lit(False))))
-        counted = (judged.where(~F.col("late"))
+        counted = (classified.where(~F.col("late"))
                    .groupBy(hour_start(F.timestamp_micros("t")).alias("hour_start"),
                             normalized_category("category").alias("category"))
                    .agg(F.count(F.lit(1)).alias("event_count")))
-        dropped = judged.where(F.col("late")).count()
+        dropped = classified.where(F.col("late")).count()
         open_windows = counted
         if prev:
             earlier = spark.read.parquet(f"{state_path}/batch_id={prev['batch_id']}")
@@ -282,7 +282,7 @@ def rollup_batches_stream(batches: DataFrame, table: ReplaceByKeyTable, staging:
 ROLLUP_COLUMNS = DAILY_ROLLUP.fieldNames()
 
 
-# DuckDB reference SQL for final results, over tables named tx_logs and payment_tx.
+# DuckDB SQL giving the same final results, over tables named tx_logs and payment_tx.
 
 LOGS_PER_TRANSACTION_STREAM_SQL = """
 SELECT transaction_id, count(log_id) AS log_count FROM tx_logs

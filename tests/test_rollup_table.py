@@ -83,7 +83,7 @@ def test_compaction_keeps_visible_rows_and_is_idempotent(spark, scratch_dir):
     assert_same_rows(table.visible().collect(), before)
 
 
-def test_apply_rollup_batches_matches_reference_sql(spark):
+def test_apply_rollup_batches_matches_its_sql(spark):
     for folder in ("sf0.1", "odd"):
         got = jobs.apply_rollup_batches(spark, data_folder(folder)).collect()
         want = duck(folder).execute(replication.APPLY_ROLLUP_BATCHES_SQL).fetchall()
