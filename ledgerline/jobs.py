@@ -279,7 +279,7 @@ def write_rollup_to_database(spark: SparkSession, root: str, url: str | None = N
     """Without ``url``, an in-memory Derby database inside this Spark process is used."""
     if url is None:
         url = f"jdbc:derby:memory:ledgerline_{uuid.uuid4().hex[:12]};create=true"
-    replication.write_rollup_to_database(_tx(spark, root), url)
+    replication.write_rollup_to_database(spark, _tx(spark, root), url)
     return replication.read_database_table(spark, url, "tx_daily_agg")
 
 

@@ -133,6 +133,22 @@ def test_database_sink_creates_and_appends(spark):
     assert_same_rows(got, want)
 
 
+def test_database_sink_replaces_dates_on_rerun(spark):
+    import uuid
+    url = f"jdbc:derby:memory:case_{uuid.uuid4().hex[:8]};create=true"
+    tx = spark.read.parquet(data_folder("odd") + "/payment_tx.parquet")
+    early = tx.where("transaction_date < DATE'2024-01-01'")
+    replication.write_rollup_to_database(spark, early, url)
+    replication.write_rollup_to_database(spark, tx, url)
+    replication.write_rollup_to_database(spark, tx, url)
+    got = replication.read_database_table(spark, url, "tx_daily_agg").collect()
+    want = duck("odd").execute(replication.REPLICATE_DAILY_ROLLUP_SQL).fetchall()
+    assert_same_rows(got, want)
+    tables = replication.read_database_table(
+        spark, url, "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') t").collect()
+    assert [r[0] for r in tables] == ["TX_DAILY_AGG"]
+
+
 def test_marts_equal_their_reports(spark):
     from ledgerline.plans import marts, transactions
     from ledgerline.sources.tables import load_table
