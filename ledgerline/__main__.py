@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    spark-submit --py-files ledgerline.zip -m ledgerline JOB DATA_FOLDER [--output PATH]
+    spark-submit --py-files ledgerline.zip ledgerline/__main__.py JOB DATA_FOLDER [--output PATH]
     python -m ledgerline daily_fraud_rollup /data/lake --output /data/out/daily
 
 Without ``--output`` the first rows are printed; with it the result is
