@@ -133,6 +133,10 @@ def hourly_log_activity(spark: SparkSession, root: str) -> DataFrame:
     return logs.hourly_log_activity(_logs(spark, root))
 
 
+def chargeback_lag(spark: SparkSession, root: str) -> DataFrame:
+    return logs.chargeback_lag(_logs(spark, root))
+
+
 def orphan_logs(spark: SparkSession, root: str) -> DataFrame:
     return logs.orphan_logs(_tx(spark, root), _logs(spark, root))
 
@@ -151,6 +155,10 @@ def transaction_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.transaction_quality_report(_tx(spark, root))
 
 
+def currency_variants(spark: SparkSession, root: str) -> DataFrame:
+    return quality.currency_variants(_tx(spark, root))
+
+
 def table_profile(spark: SparkSession, root: str, table: str = "payment_tx") -> DataFrame:
     return quality.table_profile(load_table(spark, root, table))
 

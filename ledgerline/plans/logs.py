@@ -37,6 +37,25 @@ def hourly_log_activity(logs: DataFrame) -> DataFrame:
             .orderBy("hour_start", F.col("category").asc_nulls_first()))
 
 
+def chargeback_lag(logs: DataFrame) -> DataFrame:
+    """Per transaction with a chargeback log: its first event, first chargeback and the hours between.
+
+    Chargebacks close the fraud loop; the lag from a transaction's first
+    logged event to its first chargeback shows how long fraud stays
+    undetected.
+    """
+    is_chargeback = normalized_category("category") == "chargeback"
+    per_tx = (logs.where(F.col("transaction_id").isNotNull() & F.col("event_time").isNotNull())
+              .groupBy("transaction_id").agg(
+                  F.count(F.lit(1)).alias("log_count"),
+                  F.min("event_time").alias("first_event"),
+                  F.min(F.when(is_chargeback, F.col("event_time"))).alias("first_chargeback")))
+    lag = (F.unix_micros("first_chargeback") - F.unix_micros("first_event")) / F.lit(3.6e9)
+    return (per_tx.where(F.col("first_chargeback").isNotNull())
+            .select("transaction_id", "log_count", "first_event", "first_chargeback",
+                    lag.alias("hours_to_chargeback")))
+
+
 def orphan_logs(tx: DataFrame, logs: DataFrame) -> DataFrame:
     """Per category: logs with a NULL transaction id or one no transaction has.
 
@@ -83,3 +102,13 @@ FROM tx_logs l
 WHERE transaction_id IS NULL
    OR NOT EXISTS (SELECT 1 FROM payment_tx t WHERE t.transaction_id = l.transaction_id)
 GROUP BY category ORDER BY category NULLS FIRST"""
+
+CHARGEBACK_LAG_SQL = """
+SELECT transaction_id, count(*) AS log_count, timezone('UTC', min(event_time)) AS first_event,
+       timezone('UTC', min(event_time) FILTER (WHERE lower(trim(category)) = 'chargeback'))
+         AS first_chargeback,
+       (epoch_us(min(event_time) FILTER (WHERE lower(trim(category)) = 'chargeback'))
+        - epoch_us(min(event_time))) / 3.6e9 AS hours_to_chargeback
+FROM tx_logs WHERE transaction_id IS NOT NULL AND event_time IS NOT NULL
+GROUP BY transaction_id
+HAVING count(*) FILTER (WHERE lower(trim(category)) = 'chargeback') > 0"""

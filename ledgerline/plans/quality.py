@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions import exact_sum, money_double
+from ledgerline.functions.duckdb_money import total
 from ledgerline.operators.dedup import row_versions
 from ledgerline.plans.transactions import ACCEPTED_CURRENCIES
 
@@ -53,6 +55,28 @@ def transaction_quality_report(tx: DataFrame,
     return counts.select(rows.alias("r"), "total").select("r.check_name", "r.failed", "total")
 
 
+def normalized_currency(c="currency"):
+    """Currency code trimmed of white space (Unicode included) and upper-cased."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.upper(F.regexp_replace(col, r"^[\s\p{Z}]+|[\s\p{Z}]+$", ""))
+
+
+def currency_variants(tx: DataFrame, currencies: Sequence[str] = ACCEPTED_CURRENCIES) -> DataFrame:
+    """Per raw currency value: its normalised code, rows, total, and whether reports accept it.
+
+    The currency reports match codes exactly, so variants such as 'usd' or
+    ' EUR' fall out of them; this shows how much volume that is.
+    """
+    return (tx.where(F.col("currency").isNotNull())
+            .groupBy("currency").agg(F.count(F.lit(1)).alias("tx_count"),
+                                     exact_sum("amount").alias("__sum"))
+            .select(normalized_currency("currency").alias("normalized_currency"),
+                    F.col("currency").alias("raw_currency"), "tx_count",
+                    money_double(F.col("__sum")).alias("total_amount"),
+                    F.col("currency").isin(list(currencies)).alias("accepted_as_is"))
+            .orderBy("normalized_currency", "raw_currency"))
+
+
 def table_profile(df: DataFrame) -> DataFrame:
     """One row per column: name, Spark type name, 1-based position and row count.
 
@@ -99,3 +123,10 @@ SELECT check_name, failed, total FROM c
 UNPIVOT (failed FOR check_name IN (null_transaction_id, null_user_id, null_amount,
   negative_amount, null_currency, unlisted_currency, null_date, null_fraud_flag,
   unknown_fraud_flag))"""
+
+CURRENCY_VARIANTS_SQL = f"""
+SELECT upper(regexp_replace(currency, '^[\\s' || chr(160) || ']+|[\\s' || chr(160) || ']+$', '', 'g'))
+         AS normalized_currency,
+       currency AS raw_currency, count(*) AS tx_count, {total('amount')} AS total_amount,
+       currency IN ('USD', 'EUR', 'RUB') AS accepted_as_is
+FROM payment_tx WHERE currency IS NOT NULL GROUP BY currency ORDER BY 1, 2"""
