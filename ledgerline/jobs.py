@@ -52,207 +52,255 @@ def _items(spark, root):
 # Transaction reports.
 
 def currency_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Count, total and mean amount per accepted currency, largest total first."""
     return transactions.currency_totals(_tx(spark, root))
 
 
 def fraud_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Volume per raw fraud flag value, NULL and unexpected flags included."""
     return transactions.fraud_summary(_tx(spark, root))
 
 
 def daily_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Daily count, total and mean amount; days without rows are not filled."""
     return transactions.daily_transactions(_tx(spark, root))
 
 
 def month_weekday_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Count and total by month of year and weekday (Sunday = 1), years merged."""
     return transactions.month_weekday_totals(_tx(spark, root))
 
 
 def logs_per_transaction(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions with the most logs; ones without logs count 0 and can qualify."""
     return transactions.logs_per_transaction(_tx(spark, root), _logs(spark, root))
 
 
 def logs_per_transaction_all(spark: SparkSession, root: str) -> DataFrame:
+    """Log count for every transaction group, no limit."""
     return transactions.logs_per_transaction_all(_tx(spark, root), _logs(spark, root))
 
 
 def top_log_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Most frequent raw log categories; every category when ``k`` is None."""
     return transactions.top_log_categories(_logs(spark, root))
 
 
 def category_counts_all(spark: SparkSession, root: str) -> DataFrame:
+    """Row count of every raw log category, with no limit."""
     return transactions.category_counts_all(_logs(spark, root))
 
 
 def log_categories_by_fraud(spark: SparkSession, root: str) -> DataFrame:
+    """Matched (log, transaction) pairs per log category and fraud flag."""
     return transactions.log_categories_by_fraud(_tx(spark, root), _logs(spark, root))
 
 
 def daily_fraud_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Per date: count, total, mean and rows flagged exactly 1 as fraud."""
     return transactions.daily_fraud_rollup(_tx(spark, root))
 
 
 def monthly_currency_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly count, total and mean per accepted currency, years kept apart."""
     return transactions.monthly_currency_totals(_tx(spark, root))
 
 
 def currency_daily_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Daily count, total and fraud count per exact currency."""
     return transactions.currency_daily_totals(_tx(spark, root))
 
 
 def fraud_rate_by_currency(spark: SparkSession, root: str) -> DataFrame:
+    """Share of fraudulent rows and of fraudulent amount per raw currency."""
     return transactions.fraud_rate_by_currency(_tx(spark, root))
 
 
 def top_fraud_users(spark: SparkSession, root: str) -> DataFrame:
+    """The ``k`` users with the most fraudulent rows, with their fraud volume."""
     return transactions.top_fraud_users(_tx(spark, root))
 
 
 def transaction_calendar_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Each transaction with the month and weekday its calendar report uses."""
     return transactions.transaction_calendar_fields(_tx(spark, root))
 
 
 def accepted_currency_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Transaction rows whose currency is exactly one of ``currencies``."""
     return transactions.accepted_currency_transactions(_tx(spark, root))
 
 
 def transactions_with_logs(spark: SparkSession, root: str) -> DataFrame:
+    """Every transaction row with each of its logs; transactions without logs kept once."""
     return transactions.transactions_with_logs(_tx(spark, root), _logs(spark, root))
 
 
 # Log activity and integrity.
 
 def deduplicated_logs(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct log rows over all five columns, NULLs equal."""
     return logs.deduplicated_logs(_logs(spark, root))
 
 
 def transaction_log_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Per transaction id in the logs: first and last event, span, count and categories."""
     return logs.transaction_log_timeline(_logs(spark, root))
 
 
 def hourly_log_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Log rows and distinct transactions per UTC hour and normalised category."""
     return logs.hourly_log_activity(_logs(spark, root))
 
 
 def chargeback_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Per transaction with a chargeback log: its first event, first chargeback and the hours between."""
     return logs.chargeback_lag(_logs(spark, root))
 
 
 def orphan_logs(spark: SparkSession, root: str) -> DataFrame:
+    """Per category: logs with a NULL transaction id or one no transaction has."""
     return logs.orphan_logs(_tx(spark, root), _logs(spark, root))
 
 
 # Transaction data checks.
 
 def deduplicated_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct transaction rows over all six columns, NULLs equal."""
     return quality.deduplicated_transactions(_tx(spark, root))
 
 
 def duplicate_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Transaction ids on two or more rows, telling exact repeats from re-sends."""
     return quality.duplicate_transactions(_tx(spark, root))
 
 
 def transaction_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rows failing each basic check, with the table's row count, in one pass."""
     return quality.transaction_quality_report(_tx(spark, root))
 
 
 def currency_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Per raw currency value: its normalised code, rows, total, and whether reports accept it."""
     return quality.currency_variants(_tx(spark, root))
 
 
 def table_profile(spark: SparkSession, root: str, table: str = "payment_tx") -> DataFrame:
+    """Each column of a table with its type and the row count (payment_tx unless ``table`` is given)."""
     return quality.table_profile(load_table(spark, root, table))
 
 
 # Order reports.
 
 def payment_status_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Order count, total and mean order value per raw status, largest total first."""
     return orders.payment_status_summary(_orders(spark, root))
 
 
 def status_item_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per status among matched (order, line) pairs: orders, units, value, mean line price."""
     return orders.status_item_summary(_orders(spark, root), _items(spark, root))
 
 
 def daily_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Order count and value per order date, all statuses."""
     return orders.daily_orders(_orders(spark, root))
 
 
 def top_users(spark: SparkSession, root: str) -> DataFrame:
+    """The ``k`` buyers with the largest order value, any status."""
     return orders.top_users(_orders(spark, root))
 
 
 def top_products(spark: SparkSession, root: str) -> DataFrame:
+    """The ``k`` products with the most revenue from lines of orders with ``status``."""
     return orders.top_products(_orders(spark, root), _items(spark, root))
 
 
 def daily_status_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Order count and value per date and raw status."""
     return orders.daily_status_revenue(_orders(spark, root))
 
 
 def product_daily_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Units, revenue and order count per order date and product, from paid orders."""
     return orders.product_daily_sales(_orders(spark, root), _items(spark, root))
 
 
 def buyer_order_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per buyer: rows, distinct orders, rows per status, lifetime value, first and last date."""
     return orders.buyer_order_summary(_orders(spark, root))
 
 
 def order_report_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """One row comparing the status report's and the daily report's totals."""
     return orders.order_report_consistency(_orders(spark, root))
 
 
 def order_lines_with_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Every (line, order) pair on equal order id, with the line's revenue."""
     return orders.order_lines_with_orders(_orders(spark, root), _items(spark, root))
 
 
 def orders_without_items(spark: SparkSession, root: str) -> DataFrame:
+    """Orders no line names, with their row count, statuses and total."""
     return orders.orders_without_items(_orders(spark, root), _items(spark, root))
 
 
 def orphan_order_items(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines whose order id is not in the order table, repeats kept."""
     return orders.orphan_order_items(_orders(spark, root), _items(spark, root))
 
 
 def order_item_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct (order, total) pairs whose total differs from their lines by over a cent."""
     return orders.order_item_reconciliation(_orders(spark, root), _items(spark, root))
 
 
 def conflicting_order_statuses(spark: SparkSession, root: str) -> DataFrame:
+    """Order ids stored with two or more different raw statuses."""
     return orders.conflicting_order_statuses(_orders(spark, root))
 
 
 # Dashboard datasets.
 
 def chart_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Order value per order date."""
     return dashboard.chart_daily_revenue(_orders(spark, root))
 
 
 def chart_status_share(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, value and share of order rows per raw status."""
     return dashboard.chart_status_share(_orders(spark, root))
 
 
 def chart_top_users(spark: SparkSession, root: str) -> DataFrame:
+    """The ``k`` buyers with the largest order value."""
     return dashboard.chart_top_users(_orders(spark, root))
 
 
 def dashboard_filtered(spark: SparkSession, root: str,
                        statuses: tuple[str, ...] | None = ("paid", "pending")) -> DataFrame:
+    """The three chart datasets after the status selector, as (chart, label, value)."""
     return dashboard.dashboard_filtered(_orders(spark, root), statuses)
 
 
 # Pipelines that write: each run works in a fresh folder of the shared work area.
 
 def publish_transaction_marts(spark: SparkSession, root: str) -> DataFrame:
+    """Write the four marts under ``root``; return each mart's name and stored row count."""
     return marts.publish_transaction_marts(spark, _tx(spark, root), _logs(spark, root),
                                            new_work_dir(spark, "marts"))
 
 
 def export_rollup_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Write the daily rollup as one ordered header CSV and read it back typed."""
     return replication.export_rollup_csv(spark, _tx(spark, root),
                                          new_work_dir(spark, "rollup_export"))
 
 
 def replicate_daily_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """The daily replication job on an empty target; returns the target's visible rows."""
     work = new_work_dir(spark, "replication")
     return replication.replicate_daily_rollup(
         spark, _tx(spark, root), f"{work}/tx_daily_agg", f"{work}/export", f"{work}/rejected")
@@ -263,11 +311,13 @@ def _batches(spark, root):
 
 
 def apply_rollup_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Replay every delivered load into a fresh replace-by-date table; returns its visible rows."""
     return replication.apply_rollup_batches(spark, _batches(spark, root),
                                             new_work_dir(spark, "rollup_table"))
 
 
 def resume_rollup_loads(spark: SparkSession, root: str, stop_after: int | None = None) -> DataFrame:
+    """Replay loads up to ``stop_after`` (default: the median load), then resume and apply the rest."""
     batches = _batches(spark, root)
     if stop_after is None:
         stop_after = batches.agg(
@@ -278,6 +328,7 @@ def resume_rollup_loads(spark: SparkSession, root: str, stop_after: int | None =
 
 
 def rollup_table_compaction(spark: SparkSession, root: str) -> DataFrame:
+    """Replay all loads, then compact the table to one stored row per date; returns the compacted copy."""
     target = new_work_dir(spark, "rollup_table")
     replication.apply_rollup_batches(spark, _batches(spark, root), target)
     return replication.compact_rollup_table(spark, target)
@@ -298,35 +349,42 @@ def _feed(spark, root):
 
 
 def ingest_transactions_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Typed transaction rows from the delivered comma-separated files."""
     return ingest.ingest_transactions_feed(spark, _feed(spark, root),
                                            new_work_dir(spark, "transactions_v2"))
 
 
 def ingest_logs_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Typed log rows from the delivered tab-separated files."""
     return ingest.ingest_logs_feed(spark, _feed(spark, root), new_work_dir(spark, "logs_v2"))
 
 
 def load_orders_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Append delivered order files to the order table, sorted by (order_date, order_id)."""
     work = new_work_dir(spark, "orders_load")
     return ingest.load_orders_feed(spark, _feed(spark, root), f"{work}/orders", f"{work}/rejected")
 
 
 def load_order_items_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Append delivered order-line files to the line table, sorted by (order_id, item_id)."""
     work = new_work_dir(spark, "order_items_load")
     return ingest.load_order_items_feed(spark, _feed(spark, root), f"{work}/order_items",
                                         f"{work}/rejected")
 
 
 def feed_file_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per delivered file: lines, header lines, empty lines, unparseable lines, good lines."""
     return ingest.feed_file_audit(_feed(spark, root))
 
 
 def store_orders_sorted(spark: SparkSession, root: str) -> DataFrame:
+    """Store a fact table sorted by ``sort_key`` and read it back in key order."""
     return ingest.store_sorted_table(spark, _orders(spark, root), ["order_date", "order_id"],
                                      new_work_dir(spark, "orders_sorted"))
 
 
 def store_items_sorted(spark: SparkSession, root: str) -> DataFrame:
+    """Store a fact table sorted by ``sort_key`` and read it back in key order."""
     return ingest.store_sorted_table(spark, _items(spark, root), ["order_id", "item_id"],
                                      new_work_dir(spark, "items_sorted"), check_quantity=True)
 
@@ -334,28 +392,34 @@ def store_items_sorted(spark: SparkSession, root: str) -> DataFrame:
 # SQL forms of the reports.
 
 def sql_report_views(spark: SparkSession, root: str) -> DataFrame:
+    """Register the views, run each report's SQL text and compare it with its direct form."""
     return sql_views.sql_report_views(spark, _tx(spark, root), _logs(spark, root))
 
 
 # Approximate and sampled reports.
 
 def approx_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct paying users and exact row count per date."""
     return approx.approx_daily_active_users(_tx(spark, root))
 
 
 def approx_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile amount per accepted currency."""
     return approx.approx_amount_quantiles(_tx(spark, root))
 
 
 def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
+    """Products with the most units sold, any order, in one pass over the lines."""
     return approx.approx_top_products(_items(spark, root))
 
 
 def approx_distinct_orders_by_status(spark: SparkSession, root: str) -> DataFrame:
+    """Exact rows and estimated distinct orders and buyers per raw status."""
     return approx.approx_distinct_orders_by_status(_orders(spark, root))
 
 
 def sampled_daily_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly count and total estimated from a Bernoulli sample of rows."""
     return approx.sampled_monthly_rollup(_tx(spark, root))
 
 
@@ -367,6 +431,7 @@ def _stream_setup(spark, job):
 
 
 def stream_category_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the logs and keep the row count per raw category; returns the final counts."""
     work, checkpoint = _stream_setup(spark, "stream_category_counts")
     store = UpsertStore(spark, f"{work}/counts", ["category"])
     run_to_end(streams.category_counts_stream(table_stream(spark, root, "tx_logs"), store, checkpoint))
@@ -374,6 +439,7 @@ def stream_category_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_daily_fraud_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the transactions and upsert the rollup of every touched date; returns the final table."""
     work, checkpoint = _stream_setup(spark, "stream_daily_rollup")
     store = UpsertStore(spark, f"{work}/rollup", ["transaction_date"])
     run_to_end(streams.daily_rollup_stream(table_stream(spark, root, "payment_tx"), store, checkpoint))
@@ -381,6 +447,7 @@ def stream_daily_fraud_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_logs_per_transaction(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the logs and keep the log count per transaction id; returns the final counts."""
     work, checkpoint = _stream_setup(spark, "stream_logs_per_transaction")
     store = UpsertStore(spark, f"{work}/counts", ["transaction_id"])
     run_to_end(streams.logs_per_transaction_stream(table_stream(spark, root, "tx_logs"), store,
@@ -389,6 +456,7 @@ def stream_logs_per_transaction(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_order_status_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the orders and keep count and value per status; returns the final status report."""
     work, checkpoint = _stream_setup(spark, "stream_order_status_totals")
     store = UpsertStore(spark, f"{work}/totals", ["payment_status"])
     run_to_end(streams.order_status_totals_stream(table_stream(spark, root, "shop_orders"), store,
@@ -397,6 +465,7 @@ def stream_order_status_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_orphan_log_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the logs and append an alert for each row whose transaction is unknown."""
     work, checkpoint = _stream_setup(spark, "stream_orphan_log_alerts")
     run_to_end(streams.orphan_log_alerts_stream(table_stream(spark, root, "tx_logs"), _tx(spark, root),
                                                 f"{work}/alerts", checkpoint))
@@ -405,6 +474,7 @@ def stream_orphan_log_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_log_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the logs, passing each log id once (first arrival); returns the passed rows."""
     work, checkpoint = _stream_setup(spark, "stream_log_dedup")
     run_to_end(streams.log_dedup_stream(table_stream(spark, root, "tx_logs"), f"{work}/passed",
                                         f"{work}/seen", checkpoint))
@@ -412,12 +482,14 @@ def stream_log_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_hourly_category_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the logs into hourly windows per category with a two-day lateness allowance."""
     work, checkpoint = _stream_setup(spark, "stream_hourly_windows")
     run_to_end(streams.hourly_windows_stream(table_stream(spark, root, "tx_logs"), work, checkpoint))
     return streams.hourly_windows_result(spark, work)
 
 
 def stream_rollup_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the rollup loads into the replace-by-date table; returns its visible rows."""
     work, checkpoint = _stream_setup(spark, "stream_rollup_batches")
     table = replication.rollup_table(spark, f"{work}/table")
     run_to_end(streams.rollup_batches_stream(table_stream(spark, root, "rollup_batches"), table,
@@ -428,16 +500,20 @@ def stream_rollup_batches(spark: SparkSession, root: str) -> DataFrame:
 # Models.
 
 def fraud_classifier_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Train a gradient-boosted tree classifier of the fraud flag and score held-out transactions."""
     return modeling.fraud_classifier_scores(_tx(spark, root), _logs(spark, root))
 
 
 def daily_volume_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast daily transaction count and total for the days after the last recorded date."""
     return modeling.daily_volume_forecast(_tx(spark, root))
 
 
 def buyer_spend_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster buyers by order count, value and payment behaviour into spend segments."""
     return modeling.buyer_spend_segments(_orders(spark, root))
 
 
 def log_message_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Log entries whose message is unusual: a rare template, or unusually long for its category."""
     return modeling.log_message_anomalies(_logs(spark, root))
