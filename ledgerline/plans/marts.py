@@ -14,6 +14,8 @@ nothing large is cached.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,8 +63,13 @@ def publish_transaction_marts(spark: SparkSession, tx: DataFrame, logs: DataFram
     try:
         reports = transaction_marts(parts)
         reports["agg_top_categories"] = category_counts_all(logs)
-        for name in MARTS:
-            write_parquet(reports[name], f"{root.rstrip('/')}/{name}", single_file=True)
+        # The four writes are independent Spark jobs; submitting them together
+        # lets the scan of the logs overlap the small transaction marts.
+        with ThreadPoolExecutor(max_workers=len(MARTS)) as pool:
+            pending = [pool.submit(write_parquet, reports[name], f"{root.rstrip('/')}/{name}", True)
+                       for name in MARTS]
+            for job in pending:
+                job.result()
     finally:
         parts.unpersist()
     counts = None
