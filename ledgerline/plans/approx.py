@@ -28,8 +28,7 @@ def approx_daily_active_users(tx: DataFrame) -> DataFrame:
     """Estimated distinct paying users and exact row count per date."""
     return (tx.where(F.col("transaction_date").isNotNull()).groupBy("transaction_date")
             .agg(F.approx_count_distinct("user_id", DISTINCT_RSD).alias("active_users"),
-                 F.count(F.lit(1)).alias("tx_count"))
-            .orderBy("transaction_date"))
+                 F.count(F.lit(1)).alias("tx_count")))
 
 
 def approx_amount_quantiles(tx: DataFrame,
@@ -74,5 +73,4 @@ def sampled_monthly_rollup(tx: DataFrame, fraction: float = 0.1, seed: int = 42)
             .groupBy(month_start("transaction_date").alias("month_start"))
             .agg(F.count(F.lit(1)).alias("__n"), exact_sum("amount").alias("__sum"))
             .select("month_start", (F.col("__n") / F.lit(fraction)).alias("est_tx_count"),
-                    (F.col("__sum").cast("double") / F.lit(fraction)).alias("est_total"))
-            .orderBy("month_start"))
+                    (F.col("__sum").cast("double") / F.lit(fraction)).alias("est_total")))

@@ -33,8 +33,7 @@ def hourly_log_activity(logs: DataFrame) -> DataFrame:
             .groupBy(hour_start("event_time").alias("hour_start"),
                      normalized_category("category").alias("category"))
             .agg(F.count(F.lit(1)).alias("event_count"),
-                 F.count_distinct("transaction_id").alias("distinct_transactions"))
-            .orderBy("hour_start", F.col("category").asc_nulls_first()))
+                 F.count_distinct("transaction_id").alias("distinct_transactions")))
 
 
 def chargeback_lag(logs: DataFrame) -> DataFrame:
@@ -69,8 +68,7 @@ def orphan_logs(tx: DataFrame, logs: DataFrame) -> DataFrame:
     return (orphans.groupBy("category").agg(
         F.sum(F.when(null_key, F.col("__rows")).otherwise(0)).alias("null_key_count"),
         F.sum(F.when(~null_key, F.col("__rows")).otherwise(0)).alias("unmatched_count"),
-        F.count("transaction_id").alias("distinct_unmatched_ids"))
-        .orderBy(F.col("category").asc_nulls_first()))
+        F.count("transaction_id").alias("distinct_unmatched_ids")))
 
 
 # DuckDB SQL giving the same results, over tables named payment_tx and tx_logs.

@@ -103,8 +103,7 @@ def daily_status_revenue(orders: DataFrame) -> DataFrame:
     """Order count and value per date and raw status."""
     return (orders.groupBy("order_date", "payment_status")
             .agg(_rows().alias("order_count"), exact_sum("total_amount").alias("__sum"))
-            .select("order_date", "payment_status", "order_count", _money("__sum").alias("revenue"))
-            .orderBy("order_date", "payment_status"))
+            .select("order_date", "payment_status", "order_count", _money("__sum").alias("revenue")))
 
 
 def product_daily_sales(orders: DataFrame, items: DataFrame, status: str = PAID) -> DataFrame:
@@ -117,8 +116,7 @@ def product_daily_sales(orders: DataFrame, items: DataFrame, status: str = PAID)
         F.sum(F.col("__orders") * F.col("__value")).alias("__value"),
         _rows().alias("order_count"))
         .select("order_date", "product_id", "total_qty", _money("__value").alias("revenue"),
-                "order_count")
-        .orderBy("order_date", "product_id"))
+                "order_count"))
 
 
 def buyer_order_summary(orders: DataFrame) -> DataFrame:

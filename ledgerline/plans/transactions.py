@@ -97,8 +97,7 @@ def monthly_currency_totals(tx: DataFrame,
             .where(F.col("transaction_date").isNotNull())
             .groupBy(month_start("transaction_date").alias("month_start"), "currency")
             .agg(_count_rows().alias("tx_count"), *aggs)
-            .select("month_start", "currency", "tx_count", *outs)
-            .orderBy("month_start", "currency"))
+            .select("month_start", "currency", "tx_count", *outs))
 
 
 def currency_daily_totals(tx: DataFrame) -> DataFrame:
@@ -107,8 +106,7 @@ def currency_daily_totals(tx: DataFrame) -> DataFrame:
     return (tx.groupBy("transaction_date", "currency")
             .agg(_count_rows().alias("tx_count"), *aggs,
                  F.count_if(F.col("is_fraud") == 1).alias("fraud_count"))
-            .select("transaction_date", "currency", "tx_count", *outs, "fraud_count")
-            .orderBy(F.col("transaction_date").asc_nulls_first(), F.col("currency").asc_nulls_first()))
+            .select("transaction_date", "currency", "tx_count", *outs, "fraud_count"))
 
 
 def fraud_rate_by_currency(tx: DataFrame) -> DataFrame:
@@ -126,8 +124,7 @@ def fraud_rate_by_currency(tx: DataFrame) -> DataFrame:
         (F.col("fraud_count") / F.col("tx_count")).alias("fraud_rate"),
         money_double(F.col("__fraud")).alias("fraud_amount"),
         money_double(F.col("__total")).alias("total_amount"),
-        share.alias("amount_share"))
-        .orderBy(F.col("currency").asc_nulls_first()))
+        share.alias("amount_share")))
 
 
 def top_fraud_users(tx: DataFrame, k: int = 20) -> DataFrame:
