@@ -39,13 +39,13 @@ LOG_SCHEMA = T.StructType([
 ])
 
 
-def validate_loads(batches: DataFrame, key: str, values: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Split loads into accepted rows and rejected loads.
+def load_outcomes(batches: DataFrame, key: str, values: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Distinct rows of every load and one outcome row per load.
 
-    Returns ``(accepted, rejected)``: ``accepted`` holds the distinct rows
-    ``(load_seq, key, *values)`` of loads that pass, ``rejected`` one row
-    per failing load with ``load_seq`` and ``reason``. Each load is
-    checked with one aggregate, so no load's rows are collected.
+    Returns ``(rows, outcome)``: ``rows`` holds the distinct
+    ``(load_seq, key, *values)``; ``outcome`` has ``load_seq`` and
+    ``reason`` (NULL for a load that passes). Each load is checked with
+    one aggregate, so no load's rows are collected.
     """
     cols = [key, *values]
     rows = batches.select("load_seq", *cols).distinct()
@@ -56,10 +56,19 @@ def validate_loads(batches: DataFrame, key: str, values: Sequence[str]) -> tuple
         F.count_distinct(key).alias("keys"))
     reason = (F.when(F.col("null_rows") > 0, F.lit("null value"))
               .when(F.col("rows") != F.col("keys"), F.lit("conflicting rows for one key")))
-    outcome = per_load.select("load_seq", reason.alias("reason"))
+    return rows, per_load.select("load_seq", reason.alias("reason"))
+
+
+def validate_loads(batches: DataFrame, key: str, values: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split loads into accepted rows and rejected loads.
+
+    Returns ``(accepted, rejected)``: ``accepted`` holds the distinct rows
+    ``(load_seq, key, *values)`` of loads that pass, ``rejected`` one row
+    per failing load with ``load_seq`` and ``reason``.
+    """
+    rows, outcome = load_outcomes(batches, key, values)
     accepted = rows.join(outcome.where(F.col("reason").isNull()).select("load_seq"), "load_seq")
-    rejected = outcome.where(F.col("reason").isNotNull())
-    return accepted, rejected
+    return accepted, outcome.where(F.col("reason").isNotNull())
 
 
 def latest_per_key(rows: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
@@ -137,21 +146,28 @@ class ReplaceByKeyTable:
 
         Loads are written together, each into its own partition, which
         gives the same visible table as applying them one at a time in
-        ``load_seq`` order. Returns the rejected loads.
+        ``load_seq`` order. The per-load outcome (one row per load) is
+        computed once and cached for both the write and the record.
+        Returns the rejected loads.
         """
-        accepted, rejected = validate_loads(batches, self.key, self.values)
-        accepted = accepted.select(*[self.key, *self.values], "load_seq")
-        (accepted.repartition("load_seq").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("load_seq").parquet(self.loads_path))
-        now = F.current_timestamp()
-        outcome = (batches.select("load_seq").distinct()
-                   .join(rejected, "load_seq", "left")
-                   .select(F.when(F.col("reason").isNull(), F.lit("applied"))
-                           .otherwise(F.lit("rejected")).alias("event"),
-                           "load_seq", F.col("reason").alias("detail"), now.alias("recorded_at")))
-        self._record(outcome)
-        return rejected
+        rows, outcome = load_outcomes(batches, self.key, self.values)
+        outcome = outcome.persist()
+        try:
+            accepted = (rows.join(outcome.where(F.col("reason").isNull()).select("load_seq"),
+                                  "load_seq")
+                        .select(*[self.key, *self.values], "load_seq"))
+            (accepted.repartition("load_seq").write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic")
+             .partitionBy("load_seq").parquet(self.loads_path))
+            self._record(outcome.select(
+                F.when(F.col("reason").isNull(), F.lit("applied")).otherwise(F.lit("rejected"))
+                .alias("event"),
+                "load_seq", F.col("reason").alias("detail"),
+                F.current_timestamp().alias("recorded_at")))
+            rejected = outcome.where(F.col("reason").isNotNull()).collect()
+        finally:
+            outcome.unpersist()
+        return self.spark.createDataFrame(rejected, "load_seq long, reason string")
 
     def resume(self, batches: DataFrame) -> DataFrame:
         """Apply only loads after the last one recorded; returns rejected loads.
