@@ -30,32 +30,44 @@ def run_to_end(query: StreamingQuery) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def _start(stream: DataFrame, checkpoint: str, handler, name: str, mode: str = "update") -> StreamingQuery:
+# Default trigger: process everything available, then stop. Pass, for
+# example, ``{"processingTime": "1 minute"}`` to keep a query running.
+AVAILABLE_NOW = {"availableNow": True}
+
+
+def _start(stream: DataFrame, checkpoint: str, handler, name: str, mode: str = "update",
+           trigger: dict | None = None) -> StreamingQuery:
     return (stream.writeStream.outputMode(mode).foreachBatch(handler)
             .option("checkpointLocation", checkpoint).queryName(name)
-            .trigger(availableNow=True).start())
+            .trigger(**(trigger or AVAILABLE_NOW)).start())
 
 
 # Running aggregates kept in Spark's state store and upserted per batch.
 
-def category_counts_stream(logs: DataFrame, store: UpsertStore, checkpoint: str) -> StreamingQuery:
+def category_counts_stream(logs: DataFrame, store: UpsertStore, checkpoint: str,
+                           trigger: dict | None = None) -> StreamingQuery:
     """Keep the row count per raw log category current."""
     counts = logs.groupBy("category").agg(F.count(F.lit(1)).alias("event_count"))
-    return _start(counts, checkpoint, lambda df, bid: store.write(df, bid), "category_counts")
+    return _start(counts, checkpoint, lambda df, bid: store.write(df, bid), "category_counts",
+                  trigger=trigger)
 
 
-def logs_per_transaction_stream(logs: DataFrame, store: UpsertStore, checkpoint: str) -> StreamingQuery:
+def logs_per_transaction_stream(logs: DataFrame, store: UpsertStore, checkpoint: str,
+                                trigger: dict | None = None) -> StreamingQuery:
     """Keep the count of rows with a log id per non-NULL transaction id."""
     counts = (logs.where(F.col("transaction_id").isNotNull()).groupBy("transaction_id")
               .agg(F.count("log_id").alias("log_count")))
-    return _start(counts, checkpoint, lambda df, bid: store.write(df, bid), "logs_per_transaction")
+    return _start(counts, checkpoint, lambda df, bid: store.write(df, bid), "logs_per_transaction",
+                  trigger=trigger)
 
 
-def order_status_totals_stream(orders: DataFrame, store: UpsertStore, checkpoint: str) -> StreamingQuery:
+def order_status_totals_stream(orders: DataFrame, store: UpsertStore, checkpoint: str,
+                               trigger: dict | None = None) -> StreamingQuery:
     """Keep order count and exact order value per raw status."""
     totals = orders.groupBy("payment_status").agg(
         F.count(F.lit(1)).alias("order_count"), exact_sum("total_amount").alias("value_sum"))
-    return _start(totals, checkpoint, lambda df, bid: store.write(df, bid), "order_status_totals")
+    return _start(totals, checkpoint, lambda df, bid: store.write(df, bid), "order_status_totals",
+                  trigger=trigger)
 
 
 def order_status_totals(store: UpsertStore) -> DataFrame:
@@ -67,7 +79,8 @@ def order_status_totals(store: UpsertStore) -> DataFrame:
                       .alias("avg_order_amount"))
 
 
-def daily_rollup_stream(tx: DataFrame, store: UpsertStore, checkpoint: str) -> StreamingQuery:
+def daily_rollup_stream(tx: DataFrame, store: UpsertStore, checkpoint: str,
+                        trigger: dict | None = None) -> StreamingQuery:
     """Upsert the rollup of every date a micro-batch touches, over all rows seen.
 
     The aggregation state holds exact partial sums per date; in update mode
@@ -86,12 +99,13 @@ def daily_rollup_stream(tx: DataFrame, store: UpsertStore, checkpoint: str) -> S
                               exact_mean(F.col("amount_sum"), F.col("amount_n")).alias("daily_avg"),
                               "fraud_count"), batch_id)
 
-    return _start(partials, checkpoint, upsert, "daily_rollup")
+    return _start(partials, checkpoint, upsert, "daily_rollup", trigger=trigger)
 
 
 # Alerts: a stream-static anti join.
 
-def orphan_log_alerts_stream(logs: DataFrame, tx: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
+def orphan_log_alerts_stream(logs: DataFrame, tx: DataFrame, sink: str, checkpoint: str,
+                             trigger: dict | None = None) -> StreamingQuery:
     """Append an alert for every streamed log row whose transaction is unknown."""
     known = tx.where(F.col("transaction_id").isNotNull()).select("transaction_id").distinct()
     alerts = (logs.join(known, "transaction_id", "left_anti")
@@ -100,7 +114,7 @@ def orphan_log_alerts_stream(logs: DataFrame, tx: DataFrame, sink: str, checkpoi
                       .otherwise(F.lit("unknown_transaction")).alias("reason")))
     return (alerts.writeStream.outputMode("append").format("parquet").option("path", sink)
             .option("checkpointLocation", checkpoint).queryName("orphan_log_alerts")
-            .trigger(availableNow=True).start())
+            .trigger(**(trigger or AVAILABLE_NOW)).start())
 
 
 # Deduplication by id with the first arrival winning.
@@ -110,7 +124,8 @@ BROADCAST_IDS = 2_000_000
 
 
 def log_dedup_stream(logs: DataFrame, out_path: str, seen_path: str, checkpoint: str,
-                     broadcast_ids: int = BROADCAST_IDS) -> StreamingQuery:
+                     broadcast_ids: int = BROADCAST_IDS,
+                     trigger: dict | None = None) -> StreamingQuery:
     """Pass each log row whose id is NULL or not seen before; drop re-deliveries.
 
     Within a micro-batch the first arrival of an id wins (by arrival
@@ -147,7 +162,7 @@ def log_dedup_stream(logs: DataFrame, out_path: str, seen_path: str, checkpoint:
         passed.unpersist()
         first.unpersist()
 
-    return _start(logs, checkpoint, handle, "log_dedup", mode="append")
+    return _start(logs, checkpoint, handle, "log_dedup", mode="append", trigger=trigger)
 
 
 def _has_parquet(spark: SparkSession, path: str) -> bool:
@@ -162,7 +177,8 @@ HOUR_US = 3_600_000_000
 
 
 def hourly_windows_stream(logs: DataFrame, root: str, checkpoint: str,
-                          allowed_lateness_us: int = 2 * 24 * HOUR_US) -> StreamingQuery:
+                          allowed_lateness_us: int = 2 * 24 * HOUR_US,
+                          trigger: dict | None = None) -> StreamingQuery:
     """Count logs per UTC hour and normalised category, finalising windows after a lateness allowance.
 
     A row counts unless its event time is NULL or its hour window ends at
@@ -227,7 +243,7 @@ def hourly_windows_stream(logs: DataFrame, root: str, checkpoint: str,
         open_windows.unpersist()
         rows.unpersist()
 
-    return _start(logs, checkpoint, handle, "hourly_windows", mode="append")
+    return _start(logs, checkpoint, handle, "hourly_windows", mode="append", trigger=trigger)
 
 
 def _previous_meta(spark: SparkSession, meta_path: str, batch_id: int):
@@ -256,7 +272,8 @@ def dropped_late_rows(spark: SparkSession, root: str) -> int:
 # Rollup loads applied as they arrive.
 
 def rollup_batches_stream(batches: DataFrame, table: ReplaceByKeyTable, staging: str,
-                          checkpoint: str) -> StreamingQuery:
+                          checkpoint: str,
+                          trigger: dict | None = None) -> StreamingQuery:
     """Apply delivered rollup loads to the replace-by-date table as their rows arrive.
 
     Rows are staged per micro-batch; every load the batch touched is then
@@ -276,7 +293,7 @@ def rollup_batches_stream(batches: DataFrame, table: ReplaceByKeyTable, staging:
         staged = spark.read.parquet(staging).where(F.col("batch_id") <= batch_id).select(*columns)
         table.apply(staged.join(touched, "load_seq", "left_semi"))
 
-    return _start(batches, checkpoint, handle, "rollup_batches", mode="append")
+    return _start(batches, checkpoint, handle, "rollup_batches", mode="append", trigger=trigger)
 
 
 ROLLUP_COLUMNS = DAILY_ROLLUP.fieldNames()

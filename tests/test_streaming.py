@@ -176,3 +176,19 @@ def test_rollup_batches_stream_equals_full_replay(spark, scratch_dir):
                     lambda s, cp: streams.rollup_batches_stream(s, table, staging, cp))
     want = duck("odd").execute(replication.APPLY_ROLLUP_BATCHES_SQL).fetchall()
     assert_same_rows(table.visible().collect(), want)
+
+
+def test_a_continuously_triggered_query_keeps_counts_current(spark, scratch_dir):
+    src = os.path.join(scratch_dir, "incoming")
+    add = deliver("odd", "tx_logs", src, PARTS)
+    add(0, PARTS)
+    store = UpsertStore(spark, os.path.join(scratch_dir, "store"), ["category"])
+    query = streams.category_counts_stream(table_stream(spark, src, "tx_logs", 1), store,
+                                           os.path.join(scratch_dir, "cp"),
+                                           trigger={"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    want = duck("odd").execute("SELECT category, count(*) FROM tx_logs GROUP BY 1").fetchall()
+    assert_same_rows(store.current().collect(), want)
