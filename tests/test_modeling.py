@@ -88,3 +88,24 @@ def test_anomalies_on_the_log_table_carry_reasons(spark):
     total = duck("sf0.01").execute("SELECT count(*) FROM tx_logs").fetchone()[0]
     assert 0 < len(rows) < 0.1 * total
     assert all(r["reasons"] for r in rows)
+
+
+def test_forecast_holds_up_on_the_last_four_weeks(spark):
+    from ledgerline.sources.tables import load_table
+    folder = "sf0.1"
+    tx = load_table(spark, data_folder(folder), "payment_tx")
+    last = duck(folder).execute("SELECT max(transaction_date) FROM payment_tx").fetchone()[0]
+    cutoff = last - dt.timedelta(days=28)
+    actual = dict(duck(folder).execute(
+        "SELECT transaction_date, count(*) FROM payment_tx WHERE transaction_date > ? "
+        "GROUP BY 1", [cutoff]).fetchall())
+    recent = duck(folder).execute(
+        "SELECT count(*) / 28.0 FROM payment_tx WHERE transaction_date > ? - INTERVAL 28 DAY "
+        "AND transaction_date <= ?", [cutoff, cutoff]).fetchone()[0]
+    rows = modeling.daily_volume_forecast(tx, as_of=cutoff).collect()
+    assert [r["forecast_date"] for r in rows] == [cutoff + dt.timedelta(days=i) for i in range(1, 29)]
+    model_error = sum(abs(r["predicted_tx_count"] - actual.get(r["forecast_date"], 0)) for r in rows)
+    naive_error = sum(abs(float(recent) - actual.get(r["forecast_date"], 0)) for r in rows)
+    zero_error = sum(actual.get(r["forecast_date"], 0) for r in rows)
+    assert model_error <= 1.25 * naive_error
+    assert model_error < 0.5 * zero_error
