@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 SALT = "__salt"
 
 
-def hot_keys(df: DataFrame, key: str, min_rows: int, max_keys: int = 1000) -> list:
-    """Non-NULL values of ``key`` holding at least ``min_rows`` rows.
+def hot_key_counts(df: DataFrame, key: str, min_rows: int, max_keys: int = 1000) -> dict:
+    """Non-NULL values of ``key`` holding at least ``min_rows`` rows, with their row counts.
 
-    The list is bounded: at most ``max_keys`` values are returned, and
+    The result is bounded: at most ``max_keys`` values (the largest), and
     with ``min_rows`` a fixed share of the table there can be only that
     many such keys. It is computed with a partial aggregate, so no key's
     rows are gathered in one place.
@@ -28,27 +28,42 @@ def hot_keys(df: DataFrame, key: str, min_rows: int, max_keys: int = 1000) -> li
     counts = (df.where(F.col(key).isNotNull()).groupBy(key).count()
               .where(F.col("count") >= min_rows)
               .orderBy(F.col("count").desc()).limit(max_keys))
-    return [row[0] for row in counts.collect()]
+    return {row[0]: row[1] for row in counts.collect()}
+
+
+def hot_keys(df: DataFrame, key: str, min_rows: int, max_keys: int = 1000) -> list:
+    """The keys of ``hot_key_counts``, largest first."""
+    return list(hot_key_counts(df, key, min_rows, max_keys))
+
+
+def salts_for(counts: dict, rows_per_salt: int, max_salts: int = 4096) -> dict:
+    """Salt count per hot key: enough that each salted slice holds about ``rows_per_salt`` rows."""
+    return {k: int(min(max_salts, max(2, -(-n // max(rows_per_salt, 1))))) for k, n in counts.items()}
 
 
 def skew_safe_left_join(left: DataFrame, right: DataFrame, key: str,
-                        hot: list | None = None, buckets: int = 64) -> DataFrame:
+                        hot: list | dict | None = None, buckets: int = 64) -> DataFrame:
     """``left LEFT JOIN right USING (key)`` with hot keys of ``right`` salted.
 
-    ``hot`` lists keys with many rows in ``right``. Their right rows get a
-    salt derived from the row's content (stable when a task is retried);
-    their left rows are copied once per salt value, so each pair is still
-    produced exactly once. Every hot key has right rows, so the salted
-    part needs no outer join.
+    ``hot`` lists keys with many rows in ``right`` (each salted into
+    ``buckets`` slices), or maps each such key to its own number of slices.
+    Their right rows get a salt derived from the row's content (stable
+    when a task is retried); their left rows are copied once per salt
+    value, so each pair is still produced exactly once. Every hot key has
+    right rows, so the salted part needs no outer join.
     """
     if not hot:
         return left.join(right, key, "left")
-    is_hot = F.col(key).isin(hot)
+    salts = hot if isinstance(hot, dict) else {k: buckets for k in hot}
+    keys = list(salts)
+    salt_map = F.create_map(*[F.lit(x) for k in keys for x in (k, salts[k])])
+    n_salts = F.element_at(salt_map, F.col(key)).cast("long")
+    is_hot = F.col(key).isin(keys)
     cold = left.where(~is_hot | F.col(key).isNull()).join(
         right.where(~is_hot), key, "left")
     right_hot = right.where(is_hot).withColumn(
-        SALT, F.pmod(F.xxhash64(*right.columns), F.lit(buckets)))
+        SALT, F.pmod(F.xxhash64(*right.columns), n_salts))
     left_hot = left.where(is_hot).withColumn(
-        SALT, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))))
+        SALT, F.explode(F.sequence(F.lit(0).cast("long"), n_salts - 1)))
     salted = left_hot.join(right_hot, [key, SALT], "inner").drop(SALT)
     return cold.unionByName(salted)
