@@ -276,8 +276,9 @@ def rollup_batches_stream(batches: DataFrame, table: ReplaceByKeyTable, staging:
                           trigger: dict | None = None) -> StreamingQuery:
     """Apply delivered rollup loads to the replace-by-date table as their rows arrive.
 
-    Rows are staged per micro-batch; every load the batch touched is then
-    re-checked and re-applied whole from all its staged rows, so a load
+    Rows are staged per load and micro-batch; every load the batch touched
+    (a short list: loads arrive a few per batch) is then re-checked and
+    re-applied whole from all its staged rows, so a load
     whose rows arrive over several batches ends up applied (or rejected)
     exactly as if it had arrived at once, and replaying a batch changes
     nothing.
@@ -288,10 +289,14 @@ def rollup_batches_stream(batches: DataFrame, table: ReplaceByKeyTable, staging:
         spark = df.sparkSession
         rows = df.select(*columns)
         (rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(staging))
-        touched = rows.select("load_seq").distinct()
-        staged = spark.read.parquet(staging).where(F.col("batch_id") <= batch_id).select(*columns)
-        table.apply(staged.join(touched, "load_seq", "left_semi"))
+         .option("partitionOverwriteMode", "dynamic").partitionBy("load_seq", "batch_id")
+         .parquet(staging))
+        # Staging is partitioned by load, so only the touched loads' folders are read.
+        touched = [r[0] for r in rows.select("load_seq").distinct().collect()]
+        staged = (spark.read.parquet(staging)
+                  .where(F.col("load_seq").isin(touched) & (F.col("batch_id") <= batch_id))
+                  .select(*columns))
+        table.apply(staged)
 
     return _start(batches, checkpoint, handle, "rollup_batches", mode="append", trigger=trigger)
 
