@@ -4,17 +4,18 @@ from ledgerline.functions.calendar import hour_start, month_of, month_start, wee
 from ledgerline.functions.money import (
     HALF_EVEN,
     HALF_UP,
-    exact_line_sum,
-    line_value,
     as_money,
+    exact_line_sum,
     exact_mean,
     exact_sum,
+    line_value,
     money_double,
     round_money,
 )
 from ledgerline.functions.text import normalized_category
 
 __all__ = [
-    "HALF_EVEN", "HALF_UP", "exact_line_sum", "line_value", "as_money", "exact_mean", "exact_sum", "money_double", "round_money",
+    "HALF_EVEN", "HALF_UP", "as_money", "exact_line_sum", "exact_mean", "exact_sum",
+    "line_value", "money_double", "round_money",
     "hour_start", "month_of", "month_start", "weekday_of", "normalized_category",
 ]
