@@ -16,6 +16,6 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def row_versions(df: DataFrame, key: str, count_name: str = "copies") -> DataFrame:
-    """Distinct whole rows with how often each occurs, keyed for later grouping."""
+def row_versions(df: DataFrame, count_name: str = "copies") -> DataFrame:
+    """Distinct whole rows with how often each occurs (copies collapse before the shuffle)."""
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count_name))

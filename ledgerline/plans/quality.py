@@ -25,7 +25,7 @@ def duplicate_transactions(tx: DataFrame) -> DataFrame:
     so a burst of identical copies becomes one row before it is grouped by
     id.
     """
-    versions = row_versions(tx.where(F.col("transaction_id").isNotNull()), "transaction_id")
+    versions = row_versions(tx.where(F.col("transaction_id").isNotNull()))
     return (versions.groupBy("transaction_id")
             .agg(F.sum("copies").alias("row_count"), F.count(F.lit(1)).alias("distinct_versions"))
             .where(F.col("row_count") >= 2)
