@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +16,18 @@ def utf8(texts: pa.Array) -> list[bytes]:
     return [text or b"" for text in texts.cast(pa.large_binary()).to_pylist()]
 
 
+def in_pieces(texts: list[bytes], size: int = 1 << 20) -> Iterator[list[bytes]]:
+    """Cut a batch into lists of about ``size`` bytes, so that work arrays stay small."""
+    piece, held = [], 0
+    for text in texts:
+        piece.append(text)
+        held += len(text)
+        if held > size:
+            yield piece
+            piece, held = [], 0
+    yield piece
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` to a fresh folder in the shared work area and read it back.
 

@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import decontamination, near_duplicates, quality_votes
+from ledgerline.llm import (
+    chat_windows,
+    curve_shards,
+    decontamination,
+    language_id,
+    mixing,
+    near_duplicates,
+    page_text,
+    quality_votes,
+    toxicity,
+)
+from ledgerline.llm.corpus import bucket
 from ledgerline.sources.tables import load_table
 
 
@@ -31,3 +42,62 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     return rows.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & (F.col("quality") >= 0.5)).alias("kept"), "quality", "votes")
+
+
+def mixed_corpus(spark: SparkSession, root: str) -> DataFrame:
+    """Words taken from every document when the sources are mixed to their target shares."""
+    mixed = mixing.mix_sources(load_table(spark, root, "documents"))
+    return mixed.select("doc_id", "mix.size", "mix.source_size", "mix.target",
+                        (F.col("mix.size") * F.col("mix.copies")).alias("taken"), "mix.copies")
+
+
+def corpus_shards(spark: SparkSession, root: str, shards: int = 24) -> DataFrame:
+    """Shard and slot of every document, in equal counts along a curve through its metadata."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    docs = load_table(spark, root, "documents").select(
+        "doc_id", "lang", "source", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    placed = curve_shards.cut_shards(docs, ["lang", "source", "size"], shards)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the labels, chosen by id, is held out from learning."""
+    docs, labels = load_table(spark, root, "documents"), load_table(spark, root, "labels")
+    model = toxicity.fit_toxicity(docs, labels.where(bucket("doc_id", 5) != 0))
+    scored = docs.select("doc_id", "lang", toxicity.toxicity_score(model, F.col("text")).alias("score"))
+    return scored.select(
+        "doc_id", F.coalesce(bucket("doc_id", 5) == 0, F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        toxicity.is_toxic(model, F.col("score"), F.col("lang")).alias("toxic"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document; a third of the documents, chosen by id, is held out from learning."""
+    docs = load_table(spark, root, "documents")
+    model = language_id.fit_language_model(docs.where(bucket("doc_id", 3) != 1))
+    found = docs.select("doc_id", language_id.detected_language(model, F.col("text")).alias("found"))
+    return found.select("doc_id", F.coalesce(bucket("doc_id", 3) == 1, F.lit(False)).alias("held_out"),
+                        F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = load_table(spark, root, "pages").select("page_id", "url", page_text.page_text(F.col("html")).alias("text"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Per conversation, what its training windows hold when read back: turns, trained text and size."""
+    windows = chat_windows.chat_windows(turns)
+    lines = F.transform(chat_windows.new_turns(), lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    part = F.struct("window", F.array_join(lines, "").alias("turns"), chat_windows.trained_text().alias("trained"))
+    read = windows.select("conv_id", part.alias("part"), F.size(lines).alias("n_turns"), F.length("text").alias("chars"))
+    read = read.groupBy("conv_id").agg(
+        F.array_sort(F.collect_list("part")).alias("parts"), F.sum("n_turns").alias("n_turns"),
+        F.sum("chars").alias("formatted_chars"), F.count("*").alias("n_windows"))
+    trained = F.array_join("parts.trained", "")
+    return read.select(
+        "conv_id", "n_turns", F.sha2(F.array_join("parts.turns", ""), 256).alias("turns_sha256"),
+        F.length(trained).cast("long").alias("loss_chars"), F.sha2(trained, 256).alias("loss_sha256"),
+        "formatted_chars", "n_windows")
