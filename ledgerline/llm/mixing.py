@@ -63,7 +63,7 @@ def balance(cells: DataFrame, sources: pd.DataFrame, most: float, rounds: int =
         tilts = cells.sparkSession.createDataFrame(state.loc[waiting, ["source_key", "tilt"]])
         rate = _rate("tilt", most)
         taken = F.col("documents") * F.col("size") * rate
-        sums = cells.join(tilts, "source_key").groupBy("source_key").agg(
+        sums = cells.join(F.broadcast(tilts), "source_key").groupBy("source_key").agg(
             F.sum(taken).alias("taken"),
             F.sum(F.when(rate < most, taken * F.col("size")).otherwise(0.0)).alias("curve")).toPandas()
         now = state[["source_key"]].merge(sums, how="left", on="source_key")
@@ -126,8 +126,9 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     sources["target"] = share_out(sources["total"].to_numpy(), turn, share * sources["total"].sum(), most)
     sources["average"] = sources["average"].clip(lower=1)
 
-    solved = docs.sparkSession.createDataFrame(
-        balance(cells, sources, most)[["source_key", "tilt", "total", "target"]].round({"tilt": 12}))
+    # One row a source, made on the driver: broadcast, so that a large source's cells stay spread out.
+    solved = F.broadcast(docs.sparkSession.createDataFrame(
+        balance(cells, sources, most)[["source_key", "tilt", "total", "target"]].round({"tilt": 12})))
     rated = cells.join(solved, "source_key").withColumn("rate", _rate("tilt", most))
     quotas = stored(rated.select("source_key", "size", "slice", "documents", "rate").groupBy("source_key").applyInPandas(
         lambda group: _spread_copies(group, most),

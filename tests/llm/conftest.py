@@ -5,7 +5,6 @@ from __future__ import annotations
 import pytest
 
 
-
 @pytest.fixture(scope="session")
 def documents(spark):
     """Make a documents table from texts or (doc_id, text) pairs, with two columns of clashing names."""
