@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.corpus import fresh_name, stored
@@ -47,7 +47,7 @@ def balance(cells: DataFrame, sources: pd.DataFrame, most: float, rounds: int =
     Of all document rates between zero and ``most`` that meet the token
     targets, ``exp(tilt * size)``, cut at ``most``, stays closest to one copy
     each. The tilts minimise a convex function; every Newton step sums its
-    slope and curvature over all cells on the executors, and only one row per
+    slope and curvature over all sizes on the executors, and only one row per
     source returns. A bracket around each root keeps the steps safe.
     """
     state = sources.assign(tilt=0.0, low=-np.inf, high=np.inf)
@@ -81,19 +81,20 @@ def balance(cells: DataFrame, sources: pd.DataFrame, most: float, rounds: int =
 
 
 def _spread_copies(cells: pd.DataFrame, most: int) -> pd.DataFrame:
-    """Whole copies for each cell of one source, largest documents first.
+    """Whole copies for each document size of one source, largest first.
 
-    What rounding adds or leaves in one cell is made up in the next, so the
-    source ends within about one small document of its target.
+    What rounding adds or leaves at one size is made up at the next, so the
+    source ends within about one small document of its target. A source has
+    at most as many rows here as its longest text has words.
     """
-    cells = cells.sort_values(["size", "slice"], ascending=[False, True])
+    cells = cells.sort_values("size", ascending=False)
     copies, owed = [], 0.0
     for size, documents, rate in zip(cells["size"], cells["documents"], cells["rate"]):
         owed += documents * rate * size
         whole = documents if not size else min(max(round(owed / size), 0), most * documents)
         owed -= whole * size
         copies.append(whole)
-    return cells.assign(copies=copies)[["source_key", "size", "slice", "documents", "copies"]]
+    return cells.assign(copies=copies)[["source_key", "size", "documents", "copies"]]
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: int = 2,
@@ -113,9 +114,10 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
         size: word_count(text_col), order: F.xxhash64(F.col(id_col), F.col(text_col))})
     rows = rows.withColumn(piece, F.pmod(F.col(order), F.lit(SLICES)).cast("int"))
     cells = stored(rows.groupBy(F.col(key).alias("source_key"), F.col(size).alias("size"), F.col(piece).alias("slice"))
-                   .agg(F.count("*").alias("documents")), "mixing")
+                   .agg(F.count("*").alias("in_slice")), "mixing")
+    sizes = stored(cells.groupBy("source_key", "size").agg(F.sum("in_slice").alias("documents")), "mixing")
     words = F.col("documents") * F.col("size")
-    sources = cells.groupBy("source_key").agg(
+    sources = sizes.groupBy("source_key").agg(
         F.sum(words).cast("double").alias("total"), F.min(F.when(F.col("size") > 0, F.col("size"))).alias("smallest"),
         (F.sum(words) / F.sum("documents")).alias("average")).toPandas()
     if sources.empty:
@@ -128,16 +130,20 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
 
     # One row a source, made on the driver: broadcast, so that a large source's cells stay spread out.
     solved = F.broadcast(docs.sparkSession.createDataFrame(
-        balance(cells, sources, most)[["source_key", "tilt", "total", "target"]].round({"tilt": 12})))
-    rated = cells.join(solved, "source_key").withColumn("rate", _rate("tilt", most))
-    quotas = stored(rated.select("source_key", "size", "slice", "documents", "rate").groupBy("source_key").applyInPandas(
-        lambda group: _spread_copies(group, most),
-        "source_key string, size long, slice int, documents long, copies long"), "mixing")
+        balance(sizes, sources, most)[["source_key", "tilt", "total", "target"]].round({"tilt": 12})))
+    rated = sizes.join(solved, "source_key").withColumn("rate", _rate("tilt", most))
+    quotas = rated.select("source_key", "size", "documents", "rate").groupBy("source_key").applyInPandas(
+        lambda group: _spread_copies(group, most), "source_key string, size long, documents long, copies long")
+    # Each slice gets its part of a size's copies, rounded so that the parts add up.
+    upto = F.sum("in_slice").over(Window.partitionBy("source_key", "size").orderBy("slice"))
+    shared = cells.join(quotas, ["source_key", "size"]).withColumn("upto", upto)
+    part = F.expr("copies * upto DIV documents - copies * (upto - in_slice) DIV documents")
+    quotas = stored(shared.select("source_key", "size", "slice", "in_slice", part.alias("copies")), "mixing")
     quotas = quotas.join(solved.select("source_key", "total", "target"), "source_key").select(
         F.col("source_key").alias(key), F.col("size").alias(size), F.col("slice").alias(piece),
-        F.struct("documents", "copies", "total", "target").alias("mix"))
+        F.struct("in_slice", "copies", "total", "target").alias("mix"))
     place = F.expr(f"row_number() OVER (PARTITION BY `{key}`, `{size}`, `{piece}` ORDER BY `{order}`, `{id_col}`)")
-    copies = F.expr("mix.copies DIV mix.documents") + (place <= F.expr("mix.copies % mix.documents")).cast("int")
+    copies = F.expr("mix.copies DIV mix.in_slice") + (place <= F.expr("mix.copies % mix.in_slice")).cast("int")
     return rows.join(quotas, [key, size, piece]).withColumn("mix", F.struct(
         F.col(size).alias("size"), F.col("mix.total").cast("long").alias("source_size"),
         F.col("mix.target").alias("target"), copies.cast("int").alias("copies"))).select(*docs.columns, "mix")
