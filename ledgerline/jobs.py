@@ -29,8 +29,9 @@ from ledgerline.session import new_work_dir
 from ledgerline.streaming import jobs as streams
 from ledgerline.streaming.jobs import run_to_end
 from ledgerline.streaming.sources import table_stream
-from ledgerline.streaming.store import UpsertStore
-from ledgerline.sources.tables import load_table
+from ledgerline.operators.replace_by_key import ReplaceByKeyTable
+from ledgerline.schemas import DAILY_ROLLUP, TABLES
+from ledgerline.sources.tables import declare_table, load_table, table_path
 
 
 def _tx(spark, root):
@@ -300,10 +301,14 @@ def export_rollup_csv(spark: SparkSession, root: str) -> DataFrame:
 
 
 def replicate_daily_rollup(spark: SparkSession, root: str) -> DataFrame:
-    """The daily replication job on an empty target; returns the target's visible rows."""
+    """The daily replication job on an empty target; returns the target's visible rows.
+
+    Reads the transactions by name, from a catalog table over the data folder.
+    """
     work = new_work_dir(spark, "replication")
+    source = declare_table(spark, "payment_transactions", TABLES["payment_tx"], table_path(root, "payment_tx"))
     return replication.replicate_daily_rollup(
-        spark, _tx(spark, root), f"{work}/tx_daily_agg", f"{work}/export", f"{work}/rejected")
+        spark, spark.table(source), f"{work}/tx_daily_agg", f"{work}/export", f"{work}/rejected")
 
 
 def _batches(spark, root):
@@ -433,32 +438,32 @@ def _stream_setup(spark, job):
 def stream_category_counts(spark: SparkSession, root: str) -> DataFrame:
     """Stream the logs and keep the row count per raw category; returns the final counts."""
     work, checkpoint = _stream_setup(spark, "stream_category_counts")
-    store = UpsertStore(spark, f"{work}/counts", ["category"])
+    store = ReplaceByKeyTable(spark, f"{work}/counts", "category", streams.CATEGORY_COUNTS)
     run_to_end(streams.category_counts_stream(table_stream(spark, root, "tx_logs"), store, checkpoint))
-    return store.current()
+    return store.visible().drop("load_seq")
 
 
 def stream_daily_fraud_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Stream the transactions and upsert the rollup of every touched date; returns the final table."""
     work, checkpoint = _stream_setup(spark, "stream_daily_rollup")
-    store = UpsertStore(spark, f"{work}/rollup", ["transaction_date"])
+    store = ReplaceByKeyTable(spark, f"{work}/rollup", "transaction_date", DAILY_ROLLUP)
     run_to_end(streams.daily_rollup_stream(table_stream(spark, root, "payment_tx"), store, checkpoint))
-    return store.current().select(*streams.ROLLUP_COLUMNS)
+    return store.visible().select(*streams.ROLLUP_COLUMNS)
 
 
 def stream_logs_per_transaction(spark: SparkSession, root: str) -> DataFrame:
     """Stream the logs and keep the log count per transaction id; returns the final counts."""
     work, checkpoint = _stream_setup(spark, "stream_logs_per_transaction")
-    store = UpsertStore(spark, f"{work}/counts", ["transaction_id"])
+    store = ReplaceByKeyTable(spark, f"{work}/counts", "transaction_id", streams.LOG_COUNTS)
     run_to_end(streams.logs_per_transaction_stream(table_stream(spark, root, "tx_logs"), store,
                                                    checkpoint))
-    return store.current()
+    return store.visible().drop("load_seq")
 
 
 def stream_order_status_totals(spark: SparkSession, root: str) -> DataFrame:
     """Stream the orders and keep count and value per status; returns the final status report."""
     work, checkpoint = _stream_setup(spark, "stream_order_status_totals")
-    store = UpsertStore(spark, f"{work}/totals", ["payment_status"])
+    store = ReplaceByKeyTable(spark, f"{work}/totals", "payment_status", streams.STATUS_TOTALS)
     run_to_end(streams.order_status_totals_stream(table_stream(spark, root, "shop_orders"), store,
                                                   checkpoint))
     return streams.order_status_totals(store)
@@ -468,7 +473,7 @@ def stream_orphan_log_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Stream the logs and append an alert for each row whose transaction is unknown."""
     work, checkpoint = _stream_setup(spark, "stream_orphan_log_alerts")
     run_to_end(streams.orphan_log_alerts_stream(table_stream(spark, root, "tx_logs"), _tx(spark, root),
-                                                f"{work}/alerts", checkpoint))
+                                                f"{work}/alerts", checkpoint, f"{work}/ids"))
     return spark.read.schema("log_id string, transaction_id string, event_time timestamp, "
                              "category string, reason string").parquet(f"{work}/alerts")
 
@@ -478,7 +483,7 @@ def stream_log_dedup(spark: SparkSession, root: str) -> DataFrame:
     work, checkpoint = _stream_setup(spark, "stream_log_dedup")
     run_to_end(streams.log_dedup_stream(table_stream(spark, root, "tx_logs"), f"{work}/passed",
                                         f"{work}/seen", checkpoint))
-    return spark.read.parquet(f"{work}/passed").drop("batch_id")
+    return spark.read.schema(TABLES["tx_logs"]).parquet(f"{work}/passed")
 
 
 def stream_hourly_category_windows(spark: SparkSession, root: str) -> DataFrame:
@@ -488,13 +493,29 @@ def stream_hourly_category_windows(spark: SparkSession, root: str) -> DataFrame:
     return streams.hourly_windows_result(spark, work)
 
 
-def stream_rollup_batches(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the rollup loads into the replace-by-date table; returns its visible rows."""
+def hourly_windows_dropped_count(spark: SparkSession, root: str) -> DataFrame:
+    """How many streamed log rows the hourly windows leave out as late or without a time, and how many they count."""
+    work, checkpoint = _stream_setup(spark, "stream_hourly_windows")
+    run_to_end(streams.hourly_windows_stream(table_stream(spark, root, "tx_logs"), work, checkpoint))
+    return streams.hourly_windows_dropped_count(spark, work)
+
+
+def _streamed_rollup(spark: SparkSession, root: str) -> ReplaceByKeyTable:
     work, checkpoint = _stream_setup(spark, "stream_rollup_batches")
     table = replication.rollup_table(spark, f"{work}/table")
     run_to_end(streams.rollup_batches_stream(table_stream(spark, root, "rollup_batches"), table,
                                              f"{work}/staging", checkpoint))
-    return table.visible()
+    return table
+
+
+def stream_rollup_batches_rejections(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the rollup loads and return the rejected ones with the reason."""
+    return streams.rejections(_streamed_rollup(spark, root))
+
+
+def stream_rollup_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the rollup loads into the replace-by-date table; returns its visible rows."""
+    return _streamed_rollup(spark, root).visible()
 
 
 # Models.

@@ -11,11 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Each distinct row once; NULLs compare equal."""
-    return df.distinct()
-
-
 def row_versions(df: DataFrame, count_name: str = "copies") -> DataFrame:
     """Distinct whole rows with how often each occurs (copies collapse before the shuffle)."""
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count_name))

@@ -1,9 +1,10 @@
-"""A replace-by-date table stored as Parquet.
+"""A replace-by-key table stored as Parquet.
 
 The daily rollup target keeps, for each date, the row of the latest load
-that contained it. Stored files have no insertion order, so every load
+that contained it; running totals of streams keep the latest row of each
+key in the same way. Stored files have no insertion order, so every load
 carries an increasing ``load_seq`` and the visible table resolves on
-read: per date, the row with the largest ``load_seq``.
+read: per key, the row with the largest ``load_seq``.
 
 Layout under the table's folder:
 
@@ -11,12 +12,14 @@ Layout under the table's folder:
                           partition overwrite, so re-writing a load (a
                           retry, or a load cut short by a failure)
                           replaces exactly that load, whole.
-``base/<id>/``            a compacted copy: one row per date.
+``base/<id>/``            a compacted copy: one row per key.
 ``_log/``                 an append-only record of applied and rejected
                           loads and of compactions. Readers use the
                           newest compaction and the loads after it, so a
                           compaction becomes visible only once it is
-                          complete.
+                          complete. If a load it covers was applied or
+                          rejected again since, readers go back to the
+                          stored loads, which are kept.
 
 A load is rejected whole when it has a NULL in a stored column or two
 different rows for one date; identical repeated rows count once.
@@ -24,6 +27,7 @@ different rows for one date; identical repeated rows count once.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Sequence
 
@@ -31,6 +35,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.sources.storage import exists
+
 LOG_SCHEMA = T.StructType([
     T.StructField("event", T.StringType()),
     T.StructField("load_seq", T.LongType()),
@@ -39,6 +45,13 @@ LOG_SCHEMA = T.StructType([
 ])
 
 
+#: A streamed table is compacted after so many micro-batches.
+COMPACT_EVERY = 16
+
+NULL_VALUE = "null value"
+CONFLICT = "conflicting rows for one key"
+
+
 def load_outcomes(batches: DataFrame, key: str, values: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Distinct rows of every load and one outcome row per load.
 
@@ -52,11 +65,11 @@ def load_outcomes(batches: DataFrame, key: str, values: Sequence[str]) -> tuple[
     any_null = F.greatest(*[F.col(c).isNull().cast("int") for c in cols]) == 1
     per_load = rows.groupBy("load_seq").agg(
         F.count_if(any_null).alias("null_rows"),
-        F.count(F.lit(1)).alias("rows"),
+        F.count(key).alias("keyed_rows"),
         F.count_distinct(key).alias("keys"))
-    reason = (F.when(F.col("null_rows") > 0, F.lit("null value"))
-              .when(F.col("rows") != F.col("keys"), F.lit("conflicting rows for one key")))
-    return rows, per_load.select("load_seq", reason.alias("reason"))
+    reasons = F.concat_ws("; ", F.when(F.col("null_rows") > 0, F.lit(NULL_VALUE)),
+                          F.when(F.col("keyed_rows") != F.col("keys"), F.lit(CONFLICT)))
+    return rows, per_load.select("load_seq", F.nullif(reasons, F.lit("")).alias("reason"))
 
 
 def validate_loads(batches: DataFrame, key: str, values: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -72,7 +85,7 @@ def validate_loads(batches: DataFrame, key: str, values: Sequence[str]) -> tuple
 
 
 def latest_per_key(rows: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
-    """Per key, the values of the row with the largest ``load_seq``.
+    """Per key (NULL is a key like any other), the values of the row with the largest ``load_seq``.
 
     ``max_by`` is an ordinary aggregate with a partial step, so a key
     loaded many times costs one buffer per task, not a sort of its rows.
@@ -85,11 +98,12 @@ def latest_per_key(rows: DataFrame, key: str, values: Sequence[str]) -> DataFram
 class ReplaceByKeyTable:
     """A Parquet table where the latest load of a key replaces its earlier rows."""
 
-    def __init__(self, spark: SparkSession, path: str, key: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, path: str, key: str, schema: T.StructType | str):
         """``schema`` lists the key and value columns; ``load_seq`` is added."""
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = key
+        schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.values = [f.name for f in schema.fields if f.name != key]
         self.schema = T.StructType([*schema.fields, T.StructField("load_seq", T.LongType())])
 
@@ -102,15 +116,9 @@ class ReplaceByKeyTable:
     def log_path(self) -> str:
         return f"{self.path}/_log"
 
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hadoop_path)
-
     def log(self) -> DataFrame:
         """The table's record of applied and rejected loads and compactions."""
-        if not self._exists(self.log_path):
+        if not exists(self.spark, self.log_path):
             return self.spark.createDataFrame([], LOG_SCHEMA)
         return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
 
@@ -135,10 +143,23 @@ class ReplaceByKeyTable:
                     .groupBy("load_seq").agg(F.max_by("event", "recorded_at").alias("event")))
         return outcomes.where(F.col("event") == "applied").select("load_seq")
 
+    def rejected_loads(self) -> DataFrame:
+        """Loads whose latest recorded outcome is 'rejected', with the reason."""
+        outcomes = (self.log().where(F.col("event").isin("applied", "rejected")).groupBy("load_seq")
+                    .agg(F.max_by(F.struct("event", "detail"), "recorded_at").alias("last")))
+        return outcomes.where(F.col("last.event") == "rejected").select(
+            "load_seq", F.col("last.detail").alias("reason"))
+
     def _current_base(self) -> tuple[str | None, int | None]:
-        row = (self.log().where(F.col("event") == "compacted")
+        """The newest compacted copy and its last load, unless a load it covers has changed since."""
+        log = self.log()
+        row = (log.where(F.col("event") == "compacted")
                .orderBy(F.col("recorded_at").desc(), F.col("load_seq").desc()).first())
-        return (None, None) if row is None else (row["detail"], row["load_seq"])
+        if row is None:
+            return None, None
+        changed = log.where(F.col("event").isin("applied", "rejected") & (F.col("load_seq") <= row["load_seq"])
+                            & (F.col("recorded_at") > F.lit(row["recorded_at"])))
+        return (None, None) if changed.take(1) else (row["detail"], row["load_seq"])
 
     # Writing.
     def apply(self, batches: DataFrame) -> DataFrame:
@@ -148,8 +169,9 @@ class ReplaceByKeyTable:
         gives the same visible table as applying them one at a time in
         ``load_seq`` order. The per-load outcome (one row per load) is
         computed once and cached for both the write and the record.
-        Returns the rejected loads.
+        Returns the rejected loads, read from the table's log.
         """
+        now = dt.datetime.now(dt.timezone.utc)
         rows, outcome = load_outcomes(batches, self.key, self.values)
         outcome = outcome.persist()
         try:
@@ -163,11 +185,26 @@ class ReplaceByKeyTable:
                 F.when(F.col("reason").isNull(), F.lit("applied")).otherwise(F.lit("rejected"))
                 .alias("event"),
                 "load_seq", F.col("reason").alias("detail"),
-                F.current_timestamp().alias("recorded_at")))
-            rejected = outcome.where(F.col("reason").isNotNull()).collect()
+                F.lit(now).alias("recorded_at")))
         finally:
             outcome.unpersist()
-        return self.spark.createDataFrame(rejected, "load_seq long, reason string")
+        return (self.log().where((F.col("event") == "rejected") & (F.col("recorded_at") == F.lit(now)))
+                .select("load_seq", F.col("detail").alias("reason")))
+
+    def upsert(self, rows: DataFrame, load_seq: int) -> None:
+        """Store rows that are known to be good, one per key, as load ``load_seq``.
+
+        Made for micro-batches, whose numbers rise: writing one again replaces
+        it. The table is compacted every ``COMPACT_EVERY`` loads, before the
+        new one is written, so readers see a bounded number of rows per key.
+        """
+        if load_seq and load_seq % COMPACT_EVERY == 0:
+            self.compact()
+        (rows.select(self.key, *self.values, F.lit(load_seq).cast("long").alias("load_seq"))
+         .hint("rebalance").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("load_seq").parquet(self.loads_path))
+        now = dt.datetime.now(dt.timezone.utc)
+        self._record(self.spark.createDataFrame([("applied", load_seq, None, now)], LOG_SCHEMA))
 
     def resume(self, batches: DataFrame) -> DataFrame:
         """Apply only loads after the last one recorded; returns rejected loads.
@@ -187,7 +224,7 @@ class ReplaceByKeyTable:
         parts = []
         if base is not None:
             parts.append(self.spark.read.schema(schema).parquet(base))
-        if self._exists(self.loads_path):
+        if exists(self.spark, self.loads_path):
             loads = self.spark.read.schema(schema).parquet(self.loads_path)
             loads = loads.join(self.applied_loads(), "load_seq", "left_semi")
             if through is not None:
@@ -212,11 +249,11 @@ class ReplaceByKeyTable:
         old copy are never disturbed. Returns the compacted copy's rows.
         """
         target = f"{self.path}/base/{uuid.uuid4().hex}"
+        now = dt.datetime.now(dt.timezone.utc)
         current = self.visible()
         current.sortWithinPartitions(self.key).write.parquet(target)
         compacted = self.spark.read.schema(self.schema).parquet(target)
         through = compacted.agg(F.max("load_seq")).first()[0]
-        self._record(self.spark.createDataFrame(
-            [("compacted", through, target)], "event string, load_seq long, detail string")
-            .withColumn("recorded_at", F.current_timestamp()))
+        if through is not None:
+            self._record(self.spark.createDataFrame([("compacted", through, target, now)], LOG_SCHEMA))
         return compacted

@@ -64,11 +64,13 @@ def approx_distinct_orders_by_status(orders: DataFrame) -> DataFrame:
 def sampled_monthly_rollup(tx: DataFrame, fraction: float = 0.1, seed: int = 42) -> DataFrame:
     """Monthly count and total estimated from a Bernoulli sample of rows.
 
-    Each row is kept independently with probability ``fraction``
-    (reproducible for a seed and input partitioning); estimates scale the
-    sample's count and exact sum by ``1 / fraction``.
+    A row is kept with probability ``fraction`` by a hash of the seed, its file
+    and its place in the file, so the same seed keeps the same rows however
+    the input is split into tasks; ``tx`` must be read from files. Estimates
+    scale the sample's count and exact sum by ``1 / fraction``.
     """
-    sample = tx.sample(withReplacement=False, fraction=fraction, seed=seed)
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    sample = tx.where(F.pmod(place, F.lit(1_000_000)) < fraction * 1_000_000)
     return (sample.where(F.col("transaction_date").isNotNull())
             .groupBy(month_start("transaction_date").alias("month_start"))
             .agg(F.count(F.lit(1)).alias("__n"), exact_sum("amount").alias("__sum"))

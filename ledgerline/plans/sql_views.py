@@ -37,20 +37,28 @@ REPORT_SQL = {
         FROM transactions_v2 GROUP BY month(transaction_date), dayofweek(transaction_date)
         ORDER BY tx_month NULLS FIRST, day_of_week NULLS FIRST""",
     "logs_per_transaction": """
-        SELECT t.transaction_id, t.amount, t.currency, count(l.log_id) AS log_count
-        FROM transactions_v2 t LEFT JOIN logs_v2 l ON t.transaction_id = l.transaction_id
-        GROUP BY t.transaction_id, t.amount, t.currency
-        ORDER BY log_count DESC, t.transaction_id NULLS LAST, t.amount NULLS LAST,
-                 t.currency NULLS LAST
+        WITH logged AS (
+            SELECT transaction_id, count(log_id) AS logs FROM logs_v2 GROUP BY transaction_id),
+        booked AS (
+            SELECT transaction_id, amount, currency, count(*) AS bookings FROM transactions_v2
+            GROUP BY transaction_id, amount, currency)
+        SELECT transaction_id, amount, currency, bookings * coalesce(logs, 0) AS log_count
+        FROM booked LEFT JOIN logged USING (transaction_id)
+        ORDER BY log_count DESC, transaction_id NULLS LAST, amount NULLS LAST, currency NULLS LAST
         LIMIT 20""",
     "top_log_categories": """
         SELECT category, count(*) AS event_count FROM logs_v2 GROUP BY category
         ORDER BY event_count DESC, category NULLS LAST LIMIT 10""",
     "log_categories_by_fraud": """
-        SELECT l.category, t.is_fraud, count(*) AS event_count
-        FROM logs_v2 l JOIN transactions_v2 t ON l.transaction_id = t.transaction_id
-        GROUP BY l.category, t.is_fraud
-        ORDER BY t.is_fraud DESC NULLS LAST, event_count DESC, l.category NULLS LAST""",
+        WITH logged AS (
+            SELECT transaction_id, category, count(*) AS logs FROM logs_v2
+            GROUP BY transaction_id, category),
+        flagged AS (
+            SELECT transaction_id, is_fraud, count(*) AS bookings FROM transactions_v2
+            GROUP BY transaction_id, is_fraud)
+        SELECT category, is_fraud, sum(logs * bookings) AS event_count
+        FROM logged JOIN flagged USING (transaction_id) GROUP BY category, is_fraud
+        ORDER BY is_fraud DESC NULLS LAST, event_count DESC, category NULLS LAST""",
 }
 
 

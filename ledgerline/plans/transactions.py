@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import exact_mean, exact_sum, money_double, month_of, month_start, weekday_of
 from ledgerline.functions.duckdb_money import cents, half_up_mean, total
-from ledgerline.operators.joins import hot_key_counts, salts_for, skew_safe_left_join
 from ledgerline.operators.ranking import top_k
 
 # Currencies the currency reports accept, matched exactly.
@@ -194,24 +193,18 @@ def log_categories_by_fraud(tx: DataFrame, logs: DataFrame) -> DataFrame:
                      F.col("category").asc_nulls_last()))
 
 
-def transactions_with_logs(tx: DataFrame, logs: DataFrame, hot_log_rows: int | None = None) -> DataFrame:
+def transactions_with_logs(tx: DataFrame, logs: DataFrame) -> DataFrame:
     """Every transaction row with each of its logs; transactions without logs kept once.
 
-    A transaction id is hot when it has at least ``hot_log_rows`` logs; by
-    default, five times an average shuffle partition's share of the log
-    table (the factor adaptive execution uses to call a partition skewed),
-    and at least 100,000. Hot ids are joined with a salted join, each cut
-    into slices of about an average partition's share; the list of hot ids
-    is bounded by the partition count divided by five.
+    The matching pairs come from an inner join, whose large partitions
+    adaptive execution can split on either side, so a transaction with
+    millions of logs is spread over many tasks; an outer join would gather
+    them in one. Transactions without logs are found against distinct ids.
     """
-    if hot_log_rows is None:
-        partitions = int(logs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        hot_log_rows = max(100_000, 5 * logs.count() // max(partitions, 1))
     right = logs.where(F.col("transaction_id").isNotNull()).select(
         "transaction_id", "log_id", "event_time", "category", "message")
-    # Each hot id is cut into slices of about one average partition's share.
-    hot = salts_for(hot_key_counts(right, "transaction_id", hot_log_rows), hot_log_rows // 5)
-    joined = skew_safe_left_join(tx, right, "transaction_id", hot)
+    without = tx.join(right.select("transaction_id").distinct(), "transaction_id", "left_anti")
+    joined = tx.join(right, "transaction_id").unionByName(without, allowMissingColumns=True)
     return joined.select("transaction_id", "user_id", "amount", "currency", "transaction_date",
                          "is_fraud", "log_id", "event_time", "category", "message")
 

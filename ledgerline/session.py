@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job benefits from: adaptive execution re-plans joins and
 # coalesces small shuffle partitions at runtime, and the UTC session zone
@@ -49,18 +50,31 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster-shared folder for intermediate tables and checkpoints.
 
     Taken from ``spark.checkpoint.dir`` (or the context's checkpoint
-    folder); when neither is set, the SQL warehouse folder is used, which
-    a cluster also points at shared storage.
+    folder). When neither is set, the SQL warehouse folder serves a local
+    session, and a cluster whose warehouse is on shared storage; a warehouse
+    on the machine's own disk, which executors cannot see, is refused there.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
-        root = root.rstrip("/") + "/_ledgerline"
-    return root.rstrip("/")
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    root = spark.conf.get("spark.sql.warehouse.dir")
+    local = re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master)
+    if not local and re.match(r"(file:|/)", root):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    return root.rstrip("/") + "/_ledgerline"
 
 
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared root."""
     return f"{shared_root(spark)}/work/{job}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a fresh folder in the shared work area and read it back.
+
+    Later jobs then start from files that every executor can read, so lost
+    executors cost a re-read instead of the whole lineage.
+    """
+    path = new_work_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

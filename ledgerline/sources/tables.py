@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerline.schemas import TABLES
 
@@ -32,6 +33,15 @@ def register_views(**frames: DataFrame) -> None:
         df.createOrReplaceTempView(name)
 
 
-def catalog_table(spark: SparkSession, name: str) -> DataFrame:
-    """Read a table or view from the session catalog by name."""
-    return spark.table(name)
+def declare_table(spark: SparkSession, name: str, schema: StructType, path: str) -> str:
+    """Make the Parquet files at ``path`` the contents of catalog table ``name``.
+
+    An existing table is pointed at the new files; its earlier ones are left
+    alone. Returns the full name, which a temporary view cannot hide.
+    """
+    full_name = f"spark_catalog.{spark.catalog.currentDatabase()}.{name}"
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {full_name} ({columns}) USING parquet LOCATION '{path}'")
+    spark.sql(f"ALTER TABLE {full_name} SET LOCATION '{path}'")
+    spark.catalog.refreshTable(full_name)
+    return full_name

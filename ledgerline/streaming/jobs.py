@@ -17,10 +17,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.functions import HALF_EVEN, exact_mean, exact_sum, money_double, normalized_category
 from ledgerline.functions.calendar import hour_start
-from ledgerline.operators.replace_by_key import ReplaceByKeyTable
+from ledgerline.operators.replace_by_key import CONFLICT, NULL_VALUE, ReplaceByKeyTable
 from ledgerline.schemas import DAILY_ROLLUP, ROLLUP_BATCHES, TABLES
+from ledgerline.sources.storage import exists
 from ledgerline.streaming.sources import ARRIVAL
-from ledgerline.streaming.store import UpsertStore
 
 
 def run_to_end(query: StreamingQuery) -> None:
@@ -42,44 +42,48 @@ def _start(stream: DataFrame, checkpoint: str, handler, name: str, mode: str = "
             .trigger(**(trigger or AVAILABLE_NOW)).start())
 
 
-# Running aggregates kept in Spark's state store and upserted per batch.
+# Running aggregates kept in Spark's state store and upserted per batch, and the columns of their tables.
 
-def category_counts_stream(logs: DataFrame, store: UpsertStore, checkpoint: str,
+CATEGORY_COUNTS = "category string, event_count long"
+LOG_COUNTS = "transaction_id string, log_count long"
+STATUS_TOTALS = "payment_status string, order_count long, value_sum decimal(38,2)"
+
+def category_counts_stream(logs: DataFrame, store: ReplaceByKeyTable, checkpoint: str,
                            trigger: dict | None = None) -> StreamingQuery:
     """Keep the row count per raw log category current."""
     counts = logs.groupBy("category").agg(F.count(F.lit(1)).alias("event_count"))
-    return _start(counts, checkpoint, lambda df, bid: store.write(df, bid), "category_counts",
+    return _start(counts, checkpoint, lambda df, bid: store.upsert(df, bid), "category_counts",
                   trigger=trigger)
 
 
-def logs_per_transaction_stream(logs: DataFrame, store: UpsertStore, checkpoint: str,
+def logs_per_transaction_stream(logs: DataFrame, store: ReplaceByKeyTable, checkpoint: str,
                                 trigger: dict | None = None) -> StreamingQuery:
     """Keep the count of rows with a log id per non-NULL transaction id."""
     counts = (logs.where(F.col("transaction_id").isNotNull()).groupBy("transaction_id")
               .agg(F.count("log_id").alias("log_count")))
-    return _start(counts, checkpoint, lambda df, bid: store.write(df, bid), "logs_per_transaction",
+    return _start(counts, checkpoint, lambda df, bid: store.upsert(df, bid), "logs_per_transaction",
                   trigger=trigger)
 
 
-def order_status_totals_stream(orders: DataFrame, store: UpsertStore, checkpoint: str,
+def order_status_totals_stream(orders: DataFrame, store: ReplaceByKeyTable, checkpoint: str,
                                trigger: dict | None = None) -> StreamingQuery:
     """Keep order count and exact order value per raw status."""
     totals = orders.groupBy("payment_status").agg(
         F.count(F.lit(1)).alias("order_count"), exact_sum("total_amount").alias("value_sum"))
-    return _start(totals, checkpoint, lambda df, bid: store.write(df, bid), "order_status_totals",
+    return _start(totals, checkpoint, lambda df, bid: store.upsert(df, bid), "order_status_totals",
                   trigger=trigger)
 
 
-def order_status_totals(store: UpsertStore) -> DataFrame:
+def order_status_totals(store: ReplaceByKeyTable) -> DataFrame:
     """The status report from the stream's current totals."""
-    cur = store.current()
+    cur = store.visible()
     return cur.select("payment_status", "order_count",
                       money_double(F.col("value_sum"), HALF_EVEN).alias("total_sum"),
                       exact_mean(F.col("value_sum"), F.col("order_count"), HALF_EVEN)
                       .alias("avg_order_amount"))
 
 
-def daily_rollup_stream(tx: DataFrame, store: UpsertStore, checkpoint: str,
+def daily_rollup_stream(tx: DataFrame, store: ReplaceByKeyTable, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
     """Upsert the rollup of every date a micro-batch touches, over all rows seen.
 
@@ -94,7 +98,7 @@ def daily_rollup_stream(tx: DataFrame, store: UpsertStore, checkpoint: str,
         F.count_if(F.col("is_fraud") == 1).alias("fraud_count"))
 
     def upsert(df: DataFrame, batch_id: int) -> None:
-        store.write(df.select("transaction_date", "tx_count",
+        store.upsert(df.select("transaction_date", "tx_count",
                               money_double(F.col("amount_sum")).alias("daily_total"),
                               exact_mean(F.col("amount_sum"), F.col("amount_n")).alias("daily_avg"),
                               "fraud_count"), batch_id)
@@ -104,10 +108,16 @@ def daily_rollup_stream(tx: DataFrame, store: UpsertStore, checkpoint: str,
 
 # Alerts: a stream-static anti join.
 
-def orphan_log_alerts_stream(logs: DataFrame, tx: DataFrame, sink: str, checkpoint: str,
+def orphan_log_alerts_stream(logs: DataFrame, tx: DataFrame, sink: str, checkpoint: str, ids_path: str,
                              trigger: dict | None = None) -> StreamingQuery:
-    """Append an alert for every streamed log row whose transaction is unknown."""
-    known = tx.where(F.col("transaction_id").isNotNull()).select("transaction_id").distinct()
+    """Append an alert for every streamed log row whose transaction is unknown.
+
+    The distinct transaction ids are written to ``ids_path`` once per start,
+    so micro-batches read them instead of the whole transaction table.
+    """
+    ids = tx.where(F.col("transaction_id").isNotNull()).select("transaction_id").distinct()
+    ids.write.mode("overwrite").parquet(ids_path)
+    known = tx.sparkSession.read.schema("transaction_id string").parquet(ids_path)
     alerts = (logs.join(known, "transaction_id", "left_anti")
               .select("log_id", "transaction_id", "event_time", "category",
                       F.when(F.col("transaction_id").isNull(), F.lit("null_key"))
@@ -119,22 +129,14 @@ def orphan_log_alerts_stream(logs: DataFrame, tx: DataFrame, sink: str, checkpoi
 
 # Deduplication by id with the first arrival winning.
 
-# Largest number of ids a micro-batch may broadcast when probing the seen ids.
-BROADCAST_IDS = 2_000_000
-
-
 def log_dedup_stream(logs: DataFrame, out_path: str, seen_path: str, checkpoint: str,
-                     broadcast_ids: int = BROADCAST_IDS,
                      trigger: dict | None = None) -> StreamingQuery:
     """Pass each log row whose id is NULL or not seen before; drop re-deliveries.
 
     Within a micro-batch the first arrival of an id wins (by arrival
-    position). Ids passed by earlier batches are kept in a seen-id table.
-    When the batch has at most ``broadcast_ids`` distinct ids (counted
-    first), they are broadcast and the seen table is only scanned, never
-    shuffled; larger batches use a shuffled anti join. Outputs and seen ids
-    are written per batch id, and a replayed batch only consults earlier
-    batches.
+    position). Ids passed by earlier batches are kept in a seen-id table,
+    which an anti join consults. Outputs and seen ids are written per batch
+    id, and a replayed batch only consults earlier batches.
     """
     columns = TABLES["tx_logs"].fieldNames()
     key_order = F.struct(*[F.col(c) for c in ARRIVAL])
@@ -143,16 +145,11 @@ def log_dedup_stream(logs: DataFrame, out_path: str, seen_path: str, checkpoint:
         spark = df.sparkSession
         first = (df.where(F.col("log_id").isNotNull()).groupBy("log_id")
                  .agg(F.min_by(F.struct(*columns), key_order).alias("r"))
-                 .select("r.*").persist())
-        if batch_id > 0 and _has_parquet(spark, seen_path):
-            seen = spark.read.parquet(seen_path).where(F.col("batch_id") < batch_id).select("log_id")
-            if first.count() <= broadcast_ids:
-                repeated = seen.join(F.broadcast(first.select("log_id")), "log_id", "left_semi")
-                fresh = first.join(repeated, "log_id", "left_anti")
-            else:
-                fresh = first.join(seen, "log_id", "left_anti")
-        else:
-            fresh = first
+                 .select("r.*"))
+        fresh = first
+        if batch_id > 0 and exists(spark, seen_path):
+            seen = spark.read.schema("log_id string, batch_id long").parquet(seen_path)
+            fresh = first.join(seen.where(F.col("batch_id") < batch_id), "log_id", "left_anti")
         passed = df.where(F.col("log_id").isNull()).select(*columns).unionByName(fresh).persist()
         (passed.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(out_path))
@@ -160,20 +157,15 @@ def log_dedup_stream(logs: DataFrame, out_path: str, seen_path: str, checkpoint:
          .withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(seen_path))
         passed.unpersist()
-        first.unpersist()
 
     return _start(logs, checkpoint, handle, "log_dedup", mode="append", trigger=trigger)
 
 
-def _has_parquet(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 # Hourly windows with a per-row lateness rule.
 
 HOUR_US = 3_600_000_000
+WINDOW_PROGRESS = "batch_id long, max_us long, null_rows long, late_rows long, counted_rows long"
+WINDOW_COUNTS = "hour_start timestamp, category string, event_count long"
 
 
 def hourly_windows_stream(logs: DataFrame, root: str, checkpoint: str,
@@ -216,13 +208,15 @@ def hourly_windows_stream(logs: DataFrame, root: str, checkpoint: str,
         seen_before = F.greatest(F.col("before"), F.max("t").over(within))
         window_end = F.col("t") - F.pmod(F.col("t"), F.lit(HOUR_US)) + F.lit(HOUR_US)
         classified = (rows.join(F.broadcast(prefix_df), "__part", "left")
-                  .withColumn("late", F.col("t").isNull() | F.coalesce(
+                  .withColumn("late", F.coalesce(
                       window_end <= seen_before - F.lit(allowed_lateness_us), F.lit(False))))
-        counted = (classified.where(~F.col("late"))
+        counted = (classified.where(F.col("t").isNotNull() & ~F.col("late"))
                    .groupBy(hour_start(F.timestamp_micros("t")).alias("hour_start"),
                             normalized_category("category").alias("category"))
                    .agg(F.count(F.lit(1)).alias("event_count")))
-        dropped = classified.where(F.col("late")).count()
+        seen = classified.agg(F.count_if(F.col("t").isNull()), F.count_if("late"), F.count(F.lit(1))).first()
+        null_rows, late_rows = (n + (prev[k] if prev else 0) for n, k in zip(seen, ("null_rows", "late_rows")))
+        counted_rows = seen[2] - seen[0] - seen[1] + (prev["counted_rows"] if prev else 0)
         open_windows = counted
         if prev:
             earlier = spark.read.parquet(f"{state_path}/batch_id={prev['batch_id']}")
@@ -237,8 +231,7 @@ def hourly_windows_stream(logs: DataFrame, root: str, checkpoint: str,
         open_windows = open_windows.persist()
         open_windows.where(done).write.mode("overwrite").parquet(f"{final_path}/batch_id={batch_id}")
         open_windows.where(~done).write.mode("overwrite").parquet(f"{state_path}/batch_id={batch_id}")
-        spark.createDataFrame([(batch_id, new_max, dropped + (prev["dropped"] if prev else 0))],
-                              "batch_id long, max_us long, dropped long") \
+        spark.createDataFrame([(batch_id, new_max, null_rows, late_rows, counted_rows)], WINDOW_PROGRESS) \
             .write.mode("overwrite").parquet(f"{meta_path}/batch_id={batch_id}")
         open_windows.unpersist()
         rows.unpersist()
@@ -247,26 +240,33 @@ def hourly_windows_stream(logs: DataFrame, root: str, checkpoint: str,
 
 
 def _previous_meta(spark: SparkSession, meta_path: str, batch_id: int):
-    if batch_id == 0 or not _has_parquet(spark, meta_path):
+    """Progress after the micro-batch before this one; their numbers have no gaps."""
+    path = f"{meta_path}/batch_id={batch_id - 1}"
+    return spark.read.schema(WINDOW_PROGRESS).parquet(path).first().asDict() if exists(spark, path) else None
+
+
+def _last_progress(spark: SparkSession, root: str):
+    """Progress after the newest micro-batch, or None before the first."""
+    if not exists(spark, f"{root}/meta"):
         return None
-    row = (spark.read.parquet(meta_path).where(F.col("batch_id") < batch_id)
-           .orderBy(F.col("batch_id").desc()).first())
-    return None if row is None else row.asDict()
+    return spark.read.schema(WINDOW_PROGRESS).parquet(f"{root}/meta").orderBy(F.col("batch_id").desc()).first()
 
 
 def hourly_windows_result(spark: SparkSession, root: str) -> DataFrame:
     """Every window with a count: those finalised so far and those still open."""
-    meta = spark.read.parquet(f"{root}/meta")
-    last = meta.agg(F.max("batch_id")).first()[0]
-    final = spark.read.parquet(f"{root}/final")
-    still_open = spark.read.parquet(f"{root}/state/batch_id={last}")
-    return (final.select("hour_start", "category", "event_count")
-            .unionByName(still_open.select("hour_start", "category", "event_count")))
+    last = _last_progress(spark, root)
+    if last is None:
+        return spark.createDataFrame([], WINDOW_COUNTS)
+    read = spark.read.schema(WINDOW_COUNTS)
+    return read.parquet(f"{root}/final").select("hour_start", "category", "event_count").unionByName(
+        read.parquet(f"{root}/state/batch_id={last['batch_id']}"))
 
 
-def dropped_late_rows(spark: SparkSession, root: str) -> int:
-    """How many rows the window job dropped as too late (or without event time)."""
-    return spark.read.parquet(f"{root}/meta").orderBy(F.col("batch_id").desc()).first()["dropped"]
+def hourly_windows_dropped_count(spark: SparkSession, root: str) -> DataFrame:
+    """One row: log rows without a time, rows too late for their window, and rows counted."""
+    last = _last_progress(spark, root)
+    counts = (last["null_rows"], last["late_rows"], last["counted_rows"]) if last else (0, 0, 0)
+    return spark.createDataFrame([counts], "null_time_rows long, late_rows long, counted_rows long")
 
 
 # Rollup loads applied as they arrive.
@@ -277,8 +277,7 @@ def rollup_batches_stream(batches: DataFrame, table: ReplaceByKeyTable, staging:
     """Apply delivered rollup loads to the replace-by-date table as their rows arrive.
 
     Rows are staged per load and micro-batch; every load the batch touched
-    (a short list: loads arrive a few per batch) is then re-checked and
-    re-applied whole from all its staged rows, so a load
+    is then re-checked and re-applied whole from all its staged rows, so a load
     whose rows arrive over several batches ends up applied (or rejected)
     exactly as if it had arrived at once, and replaying a batch changes
     nothing.
@@ -291,16 +290,22 @@ def rollup_batches_stream(batches: DataFrame, table: ReplaceByKeyTable, staging:
         (rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("load_seq", "batch_id")
          .parquet(staging))
-        # Staging is partitioned by load, so only the touched loads' folders are read.
-        touched = [r[0] for r in rows.select("load_seq").distinct().collect()]
-        staged = (spark.read.parquet(staging)
-                  .where(F.col("load_seq").isin(touched) & (F.col("batch_id") <= batch_id))
-                  .select(*columns))
+        # Staging is partitioned by load, so the join prunes the folders of loads that were not touched.
+        staged = spark.read.schema(f"{ROLLUP_BATCHES.toDDL()}, batch_id long").parquet(staging)
+        staged = (staged.where(F.col("batch_id") <= batch_id)
+                  .join(rows.select("load_seq").distinct(), "load_seq", "left_semi").select(*columns))
         table.apply(staged)
 
     return _start(batches, checkpoint, handle, "rollup_batches", mode="append", trigger=trigger)
 
 
+def rejections(table: ReplaceByKeyTable) -> DataFrame:
+    """Rejected loads and why: a NULL value, conflicting rows for one date, or both."""
+    return table.rejected_loads().select(
+        "load_seq", F.contains("reason", F.lit(NULL_VALUE)).alias("has_null"),
+        F.contains("reason", F.lit(CONFLICT)).alias("has_conflicting_date"))
+
+
 ROLLUP_COLUMNS = DAILY_ROLLUP.fieldNames()
 
 

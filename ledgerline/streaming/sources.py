@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.schemas import TABLES
+from ledgerline.sources.storage import is_folder
+from ledgerline.sources.tables import table_path
 
 # Columns giving each streamed row's arrival position: files in order of
 # their modification time and name, rows in file order.
@@ -14,18 +16,19 @@ ARRIVAL = ["__file_time", "__file", "__pos"]
 
 def table_stream(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` in ``folder`` (``<name>.parquet`` or
-    ``<name>/*.parquet``) with arrival-position columns."""
+    """Stream table ``name`` of the data folder ``folder`` with arrival-position columns.
+
+    The table is the folder ``<name>.parquet``, or else all files in
+    ``folder`` that are called ``<name>*.parquet``.
+    """
     reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    reader = reader.option("pathGlobFilter", f"{name}*.parquet")
-    return reader.parquet(folder).select(
+    path = table_path(folder, name)
+    if not is_folder(spark, path):
+        reader, path = reader.option("pathGlobFilter", f"{name}*.parquet"), folder
+    return reader.parquet(path).select(
         *TABLES[name].fieldNames(),
         F.col("_metadata.file_modification_time").alias("__file_time"),
         F.col("_metadata.file_name").alias("__file"),
         F.col("_metadata.row_index").alias("__pos"))
-
-
-def arrival_order():
-    return [F.col(c) for c in ARRIVAL]

@@ -210,3 +210,13 @@ def test_quantity_out_of_range_stores_nothing(spark, scratch_dir):
         ingest.store_sorted_table(spark, items, ["order_id", "item_id"], scratch_dir + "/x",
                                   check_quantity=True)
     assert not os.path.exists(scratch_dir + "/x")
+
+
+def test_ingest_replaces_the_catalog_table(spark, scratch_dir):
+    feed = load_table(spark, data_folder("odd"), "feed_lines")
+    feed.limit(1).createOrReplaceTempView("tx_catalog_case")  # a view of the same name must not hide the table
+    for run in range(2):
+        ingest.ingest_transactions_feed(spark, feed, f"{scratch_dir}/run{run}", "tx_catalog_case")
+    want = ingest.typed_feed(feed, ingest.TRANSACTIONS_FEED).count()
+    assert spark.table("spark_catalog.default.tx_catalog_case").count() == want > 1
+    spark.catalog.dropTempView("tx_catalog_case")

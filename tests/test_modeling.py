@@ -109,3 +109,25 @@ def test_forecast_holds_up_on_the_last_four_weeks(spark):
     zero_error = sum(actual.get(r["forecast_date"], 0) for r in rows)
     assert model_error <= 1.25 * naive_error
     assert model_error < 0.5 * zero_error
+
+
+def test_forecast_totals_keep_up_with_last_years_mean(spark):
+    # A few huge payments decide every month's total, so no forecast clearly beats the mean; none may fall behind it.
+    from ledgerline.sources.tables import load_table
+    tx = load_table(spark, data_folder("sf0.1"), "payment_tx")
+    errors, naive = [], []
+    for cutoff in (dt.date(2024, 2, 5) + dt.timedelta(days=84 * i) for i in range(8)):
+        span = "SELECT coalesce(sum(amount), 0) FROM payment_tx WHERE transaction_date > ? AND transaction_date <= ?"
+        total = lambda start, end: duck("sf0.1").execute(span, [start, end]).fetchone()[0]
+        actual = total(cutoff, cutoff + dt.timedelta(days=28))
+        last_year = total(cutoff - dt.timedelta(days=365), cutoff) * 28 / 365
+        predicted = sum(r["predicted_total"] for r in modeling.daily_volume_forecast(tx, as_of=cutoff).collect())
+        errors.append(abs(predicted - actual))
+        naive.append(abs(last_year - actual))
+    assert sum(errors) <= 1.05 * sum(naive)
+
+
+def test_more_than_four_segments(spark):
+    seg = modeling.buyer_spend_segments(spark.read.parquet(data_folder("odd") + "/shop_orders.parquet"), k=6)
+    assert {r[0] for r in seg.select("segment").distinct().collect()} == {
+        "top", "high", "mid", "low", "segment_4", "segment_5"}

@@ -1,27 +1,10 @@
-"""Operators: salt sizing, the salted left join and exact money arithmetic on edge values."""
+"""Exact money arithmetic on edge values."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
 from ledgerline.functions import HALF_EVEN, HALF_UP, exact_mean, exact_sum
-from ledgerline.operators.joins import salts_for, skew_safe_left_join
-from tests.conftest import assert_same_rows
-
-
-def test_salts_grow_with_the_key_and_stay_bounded():
-    salts = salts_for({"a": 10, "b": 1_000, "c": 10**12}, rows_per_salt=100)
-    assert salts == {"a": 2, "b": 10, "c": 4096}
-
-
-def test_salted_join_equals_plain_join(spark):
-    left = spark.createDataFrame([("h", 1), ("h", 2), ("c", 3), (None, 4), ("x", 5)],
-                                 "k string, l int")
-    right = spark.createDataFrame([("h", i) for i in range(50)] + [("c", 100), ("c", 100)],
-                                  "k string, r int")
-    plain = left.join(right, "k", "left").collect()
-    for hot in (["h"], {"h": 7}, {"h": 2, "c": 3}):
-        assert_same_rows(skew_safe_left_join(left, right, "k", hot).collect(), plain)
 
 
 def test_money_on_edge_values(spark):

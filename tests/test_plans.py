@@ -75,4 +75,26 @@ def test_ingest_writes_its_profile(spark, scratch_dir):
     stored = ingest.ingest_transactions_feed(spark, feed, scratch_dir)
     profile = spark.read.parquet(scratch_dir + "/_profile").collect()
     assert len(profile) == 8 and {r["row_count"] for r in profile} == {stored.count()}
-    assert spark.table("transactions_v2").count() == stored.count()
+    assert spark.table("spark_catalog.default.transactions_v2").count() == stored.count()
+
+
+def test_sql_reports_count_both_sides_before_joining(spark):
+    from ledgerline.plans.sql_views import REPORT_SQL
+    from ledgerline.sources.tables import load_table, register_views
+    root = data_folder("sf0.01")
+    register_views(transactions_v2=load_table(spark, root, "payment_tx"), logs_v2=load_table(spark, root, "tx_logs"))
+    for name in ("logs_per_transaction", "log_categories_by_fraud"):
+        plan = spark.sql(REPORT_SQL[name])._jdf.queryExecution().optimizedPlan().toString()
+        below = plan[plan.index("Join "):]
+        assert below.count("Aggregate ") == 2, plan
+
+
+def test_sample_does_not_depend_on_file_splits(spark):
+    from ledgerline import jobs
+    before = jobs.sampled_daily_rollup(spark, data_folder("sf0.1")).collect()
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        assert sorted(jobs.sampled_daily_rollup(spark, data_folder("sf0.1")).collect()) == sorted(before)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)

@@ -83,6 +83,31 @@ def test_compaction_keeps_visible_rows_and_is_idempotent(spark, scratch_dir):
     assert_same_rows(table.visible().collect(), before)
 
 
+def test_loads_that_change_after_a_compaction(spark, scratch_dir):
+    table = replication.rollup_table(spark, scratch_dir)
+    first = batch(spark, 2, [(D(2023, 3, 1), 5), (D(2023, 3, 2), 6)])
+    third = batch(spark, 3, [(D(2023, 3, 4), 1)])
+    table.apply(first.union(third))
+    table.compact()
+
+    def shown():
+        return {r["transaction_date"]: (r["tx_count"], r["load_seq"]) for r in table.visible().collect()}
+
+    # The same load again with other values and one date more, as a rerun on one day delivers it.
+    table.apply(batch(spark, 2, [(D(2023, 3, 1), 8), (D(2023, 3, 2), 6), (D(2023, 3, 3), 9)]))
+    assert shown() == {D(2023, 3, 1): (8, 2), D(2023, 3, 2): (6, 2), D(2023, 3, 3): (9, 2), D(2023, 3, 4): (1, 3)}
+    # An older load that arrives late.
+    table.compact()
+    table.apply(batch(spark, 1, [(D(2023, 3, 1), 1), (D(2023, 2, 1), 2)]))
+    assert shown()[D(2023, 2, 1)] == (2, 1) and shown()[D(2023, 3, 1)] == (8, 2)
+    # A load found to be bad later on.
+    table.compact()
+    table.apply(batch(spark, 2, [(D(2023, 3, 1), 8), (None, 1)]))
+    assert shown() == {D(2023, 2, 1): (2, 1), D(2023, 3, 1): (1, 1), D(2023, 3, 4): (1, 3)}
+    table.compact()
+    assert shown() == {D(2023, 2, 1): (2, 1), D(2023, 3, 1): (1, 1), D(2023, 3, 4): (1, 3)}
+
+
 def test_apply_rollup_batches_matches_its_sql(spark):
     for folder in ("sf0.1", "odd"):
         got = jobs.apply_rollup_batches(spark, data_folder(folder)).collect()

@@ -14,12 +14,12 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from ledgerline.operators.replace_by_key import ReplaceByKeyTable
+from ledgerline import jobs
+from ledgerline.operators.replace_by_key import COMPACT_EVERY, ReplaceByKeyTable
 from ledgerline.plans import replication
 from ledgerline.schemas import DAILY_ROLLUP
 from ledgerline.streaming import jobs as streams
 from ledgerline.streaming.sources import table_stream
-from ledgerline.streaming.store import UpsertStore
 from tests.conftest import assert_same_rows, data_folder, duck
 
 PARTS = 4
@@ -52,36 +52,36 @@ def run_in_two_goes(spark, scratch, name, start_query, folder="odd"):
 
 
 def test_category_counts(spark, scratch_dir):
-    store = UpsertStore(spark, os.path.join(scratch_dir, "store"), ["category"])
+    store = ReplaceByKeyTable(spark, os.path.join(scratch_dir, "store"), "category", streams.CATEGORY_COUNTS)
     run_in_two_goes(spark, scratch_dir, "tx_logs",
                     lambda s, cp: streams.category_counts_stream(s, store, cp))
     want = duck("odd").execute("SELECT category, count(*) FROM tx_logs GROUP BY 1").fetchall()
-    assert_same_rows(store.current().collect(), want)
+    assert_same_rows(store.visible().drop("load_seq").collect(), want)
 
 
 def test_logs_per_transaction(spark, scratch_dir):
-    store = UpsertStore(spark, os.path.join(scratch_dir, "store"), ["transaction_id"])
+    store = ReplaceByKeyTable(spark, os.path.join(scratch_dir, "store"), "transaction_id", streams.LOG_COUNTS)
     run_in_two_goes(spark, scratch_dir, "tx_logs",
                     lambda s, cp: streams.logs_per_transaction_stream(s, store, cp))
     want = duck("odd").execute("SELECT transaction_id, count(log_id) FROM tx_logs "
                                "WHERE transaction_id IS NOT NULL GROUP BY 1").fetchall()
-    assert_same_rows(store.current().collect(), want)
+    assert_same_rows(store.visible().drop("load_seq").collect(), want)
 
 
 def test_daily_rollup_upserts_touched_dates(spark, scratch_dir):
     from ledgerline.plans.transactions import DAILY_FRAUD_ROLLUP_SQL
-    store = UpsertStore(spark, os.path.join(scratch_dir, "store"), ["transaction_date"])
+    store = ReplaceByKeyTable(spark, os.path.join(scratch_dir, "store"), "transaction_date", DAILY_ROLLUP)
     run_in_two_goes(spark, scratch_dir, "payment_tx",
                     lambda s, cp: streams.daily_rollup_stream(s, store, cp))
-    got = store.current().select(*streams.ROLLUP_COLUMNS).collect()
+    got = store.visible().drop("load_seq").select(*streams.ROLLUP_COLUMNS).collect()
     assert_same_rows(got, duck("odd").execute(DAILY_FRAUD_ROLLUP_SQL).fetchall())
     # Dates were written by several batches, yet each is visible once.
-    assert store.rows().select("batch_id").distinct().count() > 1
+    assert store.stored_rows().select("load_seq").distinct().count() > 1
 
 
 def test_order_status_totals(spark, scratch_dir):
     from ledgerline.plans.orders import PAYMENT_STATUS_SUMMARY_SQL
-    store = UpsertStore(spark, os.path.join(scratch_dir, "store"), ["payment_status"])
+    store = ReplaceByKeyTable(spark, os.path.join(scratch_dir, "store"), "payment_status", streams.STATUS_TOTALS)
     run_in_two_goes(spark, scratch_dir, "shop_orders",
                     lambda s, cp: streams.order_status_totals_stream(s, store, cp))
     got = streams.order_status_totals(store).collect()
@@ -92,7 +92,7 @@ def test_orphan_alerts_match_orphan_logs(spark, scratch_dir):
     tx = spark.read.parquet(data_folder("odd") + "/payment_tx.parquet")
     sink = os.path.join(scratch_dir, "alerts")
     run_in_two_goes(spark, scratch_dir, "tx_logs",
-                    lambda s, cp: streams.orphan_log_alerts_stream(s, tx, sink, cp))
+                    lambda s, cp: streams.orphan_log_alerts_stream(s, tx, sink, cp, os.path.join(scratch_dir, "ids")))
     want = duck("odd").execute(
         "SELECT log_id, transaction_id, timezone('UTC', event_time), category, "
         "CASE WHEN transaction_id IS NULL THEN 'null_key' ELSE 'unknown_transaction' END "
@@ -117,11 +117,10 @@ def test_log_dedup_keeps_first_arrival_within_one_batch(spark, scratch_dir):
     assert_same_rows(spark.read.parquet(out).drop("batch_id").collect(), passed)
 
 
-@pytest.mark.parametrize("broadcast_ids", [streams.BROADCAST_IDS, 0])
-def test_log_dedup_keeps_first_arrival(spark, scratch_dir, broadcast_ids):
+def test_log_dedup_keeps_first_arrival(spark, scratch_dir):
     out, seen = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "seen")
     run_in_two_goes(spark, scratch_dir, "tx_logs",
-                    lambda s, cp: streams.log_dedup_stream(s, out, seen, cp, broadcast_ids))
+                    lambda s, cp: streams.log_dedup_stream(s, out, seen, cp))
     rows = pq.read_table(os.path.join(data_folder("odd"), "tx_logs.parquet")).to_pylist()
     passed, ids = [], set()
     for r in rows:
@@ -134,14 +133,16 @@ def test_log_dedup_keeps_first_arrival(spark, scratch_dir, broadcast_ids):
 
 
 def _brute_force_windows(rows, lateness):
-    counts, m, dropped = {}, None, 0
+    counts, m, timeless, dropped = {}, None, 0, 0
     for r in rows:
         t = r["event_time"]
         late = t is None
         if not late and m is not None:
             start = t.replace(minute=0, second=0, microsecond=0)
             late = start + dt.timedelta(hours=1) <= m - lateness
-        if late:
+        if t is None:
+            timeless += 1
+        elif late:
             dropped += 1
         else:
             start = t.astimezone(dt.timezone.utc).replace(minute=0, second=0, microsecond=0,
@@ -150,7 +151,7 @@ def _brute_force_windows(rows, lateness):
             counts[(start, cat)] = counts.get((start, cat), 0) + 1
         if t is not None:
             m = t if m is None else max(m, t)
-    return counts, dropped
+    return counts, timeless, dropped
 
 
 @pytest.mark.parametrize("parts, per_batch", [(1, 1), (PARTS, 1), (PARTS, None)])
@@ -161,11 +162,12 @@ def test_hourly_windows_follow_the_per_row_lateness_rule(spark, scratch_dir, par
     streams.run_to_end(streams.hourly_windows_stream(
         table_stream(spark, src, "tx_logs", per_batch), root, os.path.join(scratch_dir, "cp")))
     rows = pq.read_table(os.path.join(data_folder("odd"), "tx_logs.parquet")).to_pylist()
-    counts, dropped = _brute_force_windows(rows, dt.timedelta(days=2))
+    counts, timeless, dropped = _brute_force_windows(rows, dt.timedelta(days=2))
     got = streams.hourly_windows_result(spark, root).collect()
     assert_same_rows(got, [(*k, v) for k, v in counts.items()])
-    assert streams.dropped_late_rows(spark, root) == dropped
-    assert dropped > 0
+    told = streams.hourly_windows_dropped_count(spark, root).collect()
+    assert [tuple(r) for r in told] == [(timeless, dropped, sum(counts.values()))]
+    assert dropped > 0 and timeless > 0 and timeless + dropped + sum(counts.values()) == len(rows)
 
 
 def test_rollup_batches_stream_equals_full_replay(spark, scratch_dir):
@@ -177,12 +179,57 @@ def test_rollup_batches_stream_equals_full_replay(spark, scratch_dir):
     want = duck("odd").execute(replication.APPLY_ROLLUP_BATCHES_SQL).fetchall()
     assert_same_rows(table.visible().collect(), want)
 
+    rejected = {}
+    for row in pq.read_table(os.path.join(data_folder("odd"), "rollup_batches.parquet")).to_pylist():
+        seq, date = row.pop("load_seq"), row["transaction_date"]
+        nulls, dates = rejected.setdefault(seq, (set(), {}))
+        nulls.add(None in row.values())
+        row.pop("loaded_at")
+        if date is not None:
+            dates.setdefault(date, set()).add(tuple(row.values()))
+    flags = {seq: (True in nulls, any(len(x) > 1 for x in dates.values())) for seq, (nulls, dates) in rejected.items()}
+    assert_same_rows(streams.rejections(table).collect(), [(seq, *f) for seq, f in flags.items() if any(f)])
+
+
+def test_many_batches_keep_few_rows_per_key(spark, scratch_dir):
+    store = ReplaceByKeyTable(spark, os.path.join(scratch_dir, "store"), "category", streams.CATEGORY_COUNTS)
+    for batch in range(2 * COMPACT_EVERY + 3):
+        rows = [("a", batch), (None, 2 * batch)] + [("b", 7)] * (batch == 1)
+        for _ in range(1 + (batch == COMPACT_EVERY)):  # a replayed batch replaces itself, right after a compaction too
+            store.upsert(spark.createDataFrame(rows, streams.CATEGORY_COUNTS), batch)
+    assert store.stored_rows().where("category = 'a'").count() <= COMPACT_EVERY + 1
+    last = 2 * COMPACT_EVERY + 2
+    assert_same_rows(store.visible().drop("load_seq").collect(), [("a", last), (None, 2 * last), ("b", 7)])
+
+
+STREAM_JOBS = [name for name in dir(jobs) if name.startswith("stream_")] + ["hourly_windows_dropped_count"]
+
+
+@pytest.mark.parametrize("name", STREAM_JOBS)
+def test_tables_stored_as_folders_stream_alike(spark, scratch_dir, name):
+    tables = ("tx_logs", "payment_tx", "shop_orders", "rollup_batches")
+    for table in tables:
+        rows = spark.read.parquet(os.path.join(data_folder("odd"), f"{table}.parquet"))
+        # Files hold consecutive rows, so arrival order is that of the single file.
+        pieces = pq.read_table(os.path.join(data_folder("odd"), f"{table}.parquet"))
+        os.makedirs(f"{scratch_dir}/whole/{table}.parquet")
+        for i in range(3):
+            size = -(-pieces.num_rows // 3)
+            path = f"{scratch_dir}/whole/{table}.parquet/part-{i}.parquet"
+            pq.write_table(pieces.slice(i * size, size), path)
+            os.utime(path, (1_700_000_000, 1_700_000_000))
+        rows.limit(0).write.parquet(f"{scratch_dir}/empty/{table}.parquet")
+    job = getattr(jobs, name)
+    assert_same_rows(job(spark, f"{scratch_dir}/whole").collect(), job(spark, data_folder("odd")).collect())
+    none = job(spark, f"{scratch_dir}/empty").collect()
+    assert [tuple(r) for r in none] == ([(0, 0, 0)] if name == "hourly_windows_dropped_count" else [])
+
 
 def test_a_continuously_triggered_query_keeps_counts_current(spark, scratch_dir):
     src = os.path.join(scratch_dir, "incoming")
     add = deliver("odd", "tx_logs", src, PARTS)
     add(0, PARTS)
-    store = UpsertStore(spark, os.path.join(scratch_dir, "store"), ["category"])
+    store = ReplaceByKeyTable(spark, os.path.join(scratch_dir, "store"), "category", streams.CATEGORY_COUNTS)
     query = streams.category_counts_stream(table_stream(spark, src, "tx_logs", 1), store,
                                            os.path.join(scratch_dir, "cp"),
                                            trigger={"processingTime": "1 second"})
@@ -191,4 +238,4 @@ def test_a_continuously_triggered_query_keeps_counts_current(spark, scratch_dir)
     finally:
         query.stop()
     want = duck("odd").execute("SELECT category, count(*) FROM tx_logs GROUP BY 1").fetchall()
-    assert_same_rows(store.current().collect(), want)
+    assert_same_rows(store.visible().drop("load_seq").collect(), want)
