@@ -8,8 +8,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.session import new_work_dir
-
 
 def utf8(texts: pa.Array) -> list[bytes]:
     """The UTF-8 bytes of each text; null counts as empty."""
@@ -28,17 +26,6 @@ def in_pieces(texts: list[bytes], size: int = 1 << 20) -> Iterator[list[bytes]]:
     yield piece
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` to a fresh folder in the shared work area and read it back.
-
-    Later jobs then start from files that every executor can read, so lost
-    executors cost a re-read instead of the whole lineage.
-    """
-    path = new_work_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def bucket(column: str, parts: int) -> Column:
     """A fixed share of the rows: crc32 of the column's text, modulo ``parts``."""
     return F.crc32(F.col(column).cast("string").cast("binary")) % parts

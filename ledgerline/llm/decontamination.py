@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from ledgerline.llm.corpus import fresh_name, stored, utf8
+from ledgerline.llm.corpus import fresh_name, utf8
+from ledgerline.session import stored
 
 WINDOW_WORDS = 10
 #: Lower-cases A to Z and turns every other ASCII character but letters and digits into a space.

@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.corpus import in_pieces, stored, utf8
+from ledgerline.llm.corpus import in_pieces, utf8
+from ledgerline.session import stored
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 5

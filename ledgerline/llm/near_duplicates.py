@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from ledgerline.llm.components import connected_components
-from ledgerline.llm.corpus import fresh_name, stored, utf8
+from ledgerline.llm.corpus import fresh_name, utf8
+from ledgerline.session import stored
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
