@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
-from itertools import count
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -30,33 +31,47 @@ def grams(word: str, size: int) -> list[str]:
 
 @dataclass
 class LanguageModel:
-    """Log frequencies by language, one table for words and one for each n-gram length."""
+    """Log frequencies by language, and the rows of each known word and n-gram in them.
+
+    Frequencies are relative to their mean over the languages. Row 0 is all
+    zero and stands for what is not known at all.
+    """
 
     languages: list[str]
-    words: dict[str, np.ndarray]
-    grams: dict[int, dict[str, np.ndarray]]
+    frequencies: np.ndarray
+    words: dict[str, int]
+    grams: dict[int, dict[str, int]]
 
-    def evidence(self, word: str) -> np.ndarray:
-        """A word's log frequency in each language, relative to their mean.
+    def rows_of(self, word: str) -> list[int]:
+        """The rows that judge a word, by their mean: its own, or those of its longest known n-grams.
 
-        An unseen word is judged by its longest known n-grams: the lengths are
-        tried from long to short, and the first with a known one decides.
+        For an unseen word the lengths are tried from long to short, and the
+        first with a known n-gram decides.
         """
         known = self.words.get(word)
         if known is not None:
-            return known
+            return [known]
         for size, table in self.grams.items():
             found = [table[gram] for gram in grams(word, size) if gram in table]
             if found:
-                return sum(found) / len(found)
-        return np.zeros(len(self.languages), np.float32)
+                return found
+        return [0]
+
+    def evidence(self, words: Iterable[str]) -> np.ndarray:
+        """Each word's relative log frequency in each language."""
+        rows = [self.rows_of(word) for word in words]
+        if not rows:
+            return np.zeros((0, len(self.languages)), np.float32)
+        counts = np.fromiter(map(len, rows), np.int64, len(rows))
+        flat = np.fromiter(chain.from_iterable(rows), np.int64, counts.sum())
+        return np.add.reduceat(self.frequencies[flat], np.cumsum(counts) - counts) / counts[:, None]
 
     def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
         """Language and probability of each whole text; ``und`` and 0 without a letter."""
         rows: defaultdict[str, int] = defaultdict(count().__next__)
         sums = np.full((len(texts), len(self.languages)), np.nan)
         places = [np.fromiter(map(rows.__getitem__, WORDS.findall(text.lower())), np.int64) for text in texts]
-        table = np.array([self.evidence(word) for word in rows]).reshape(len(rows), len(self.languages))
+        table = self.evidence(rows)
         for i, place in enumerate(places):
             if len(place) and len(self.languages):
                 sums[i] = table[place].sum(axis=0)
@@ -67,15 +82,14 @@ class LanguageModel:
                 np.where(found, 1 / np.where(found, spread, 1), 0.0))
 
 
-def _log_frequencies(counts: dict[str, Counter]) -> dict[str, np.ndarray]:
-    """Smoothed log frequency of each known entry by language, less the mean over languages."""
-    seen = sum(counts.values(), Counter())
+def _log_frequencies(counts: list[Counter]) -> tuple[list[str], np.ndarray]:
+    """Known entries, and their smoothed log frequency by language less the mean over languages."""
+    seen = sum(counts, Counter())
     entries = [entry for entry, times in seen.items() if times >= LEAST_SEEN]
-    table = np.array([[own[entry] for own in counts.values()] for entry in entries], float).reshape(-1, len(counts))
-    totals = np.array([own.total() for own in counts.values()], float)
+    table = np.array([[own[entry] for own in counts] for entry in entries], float).reshape(-1, len(counts))
+    totals = np.array([own.total() for own in counts], float)
     logs = np.log((table + 0.1) / (totals + 0.1 * max(len(seen), 1)))
-    logs = (logs - logs.mean(axis=1, keepdims=True)).astype(np.float32)
-    return dict(zip(entries, logs))
+    return entries, (logs - logs.mean(axis=1, keepdims=True)).astype(np.float32)
 
 
 def train_language_model(texts: list[tuple[str, str]]) -> LanguageModel:
@@ -83,15 +97,18 @@ def train_language_model(texts: list[tuple[str, str]]) -> LanguageModel:
     words: dict[str, Counter] = {language: Counter() for language in sorted({lang for lang, _ in texts})}
     for language, text in texts:
         words[language].update(WORDS.findall((text or "").lower()))
-    tables = {}
-    for size in range(LONGEST_GRAM, 0, -1):
-        counts: dict[str, Counter] = {}
-        for language, own in words.items():
-            counts[language] = Counter()
-            for word in own:
-                counts[language].update(grams(word, size))
-        tables[size] = _log_frequencies(counts) if counts else {}
-    return LanguageModel(list(words), _log_frequencies(words) if words else {}, tables)
+    if not words:
+        return LanguageModel([], np.zeros((1, 0), np.float32), {}, {})
+    kinds, blocks, start = [], [np.zeros((1, len(words)), np.float32)], 1
+    for size in (None, *range(LONGEST_GRAM, 0, -1)):
+        counts = list(words.values())
+        if size:
+            counts = [Counter(gram for word in own for gram in grams(word, size)) for own in counts]
+        entries, block = _log_frequencies(counts)
+        kinds.append(dict(zip(entries, range(start, start + len(entries)))))
+        blocks.append(block)
+        start += len(entries)
+    return LanguageModel(list(words), np.concatenate(blocks), kinds[0], dict(zip(range(LONGEST_GRAM, 0, -1), kinds[1:])))
 
 
 def fit_language_model(docs: DataFrame, max_texts: int = 1500, id_col: str = "doc_id", text_col: str = "text",
@@ -105,7 +122,8 @@ def fit_language_model(docs: DataFrame, max_texts: int = 1500, id_col: str = "do
         F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(F.lit("language"), id_col).alias("order"))
     sizes = rows.groupBy("lang").agg(F.count("*").alias("texts"))
     share = F.pmod("order", F.lit(1_000_000)) * F.col("texts") < 1_000_000 * max_texts
-    sample = stored(rows.join(sizes, "lang").where(share).select("lang", "text"), "language_id")
+    # One row a language: broadcast, so that texts are filtered where they are read.
+    sample = stored(rows.join(F.broadcast(sizes), "lang").where(share).select("lang", "text"), "language_id")
     return train_language_model([tuple(row) for row in sample.collect()])
 
 
@@ -114,7 +132,7 @@ def detected_language(model: LanguageModel, text: Column) -> Column:
     @F.arrow_udf("struct<lang:string, score:double>")
     def detect(texts: pa.Array) -> pa.Array:
         languages, scores = [], []
-        for piece in in_pieces(utf8(texts)):
+        for piece in in_pieces(utf8(texts), 8 << 20):  # large pieces, as every distinct word is judged once in each
             names, certain = model.predict([text.decode("utf8", "replace") for text in piece])
             languages += names
             scores.append(certain)
