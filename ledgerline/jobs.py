@@ -122,6 +122,11 @@ def top_fraud_users(spark: SparkSession, root: str) -> DataFrame:
     return transactions.top_fraud_users(_tx(spark, root))
 
 
+def payment_user_velocity(spark: SparkSession, root: str) -> DataFrame:
+    """Per paying user and day: recent transaction count and amount, and earlier fraud."""
+    return transactions.payment_user_velocity(_tx(spark, root))
+
+
 def transaction_calendar_fields(spark: SparkSession, root: str) -> DataFrame:
     """Each transaction with the month and weekday its calendar report uses."""
     return transactions.transaction_calendar_fields(_tx(spark, root))
@@ -154,6 +159,11 @@ def hourly_log_activity(spark: SparkSession, root: str) -> DataFrame:
     return logs.hourly_log_activity(_logs(spark, root))
 
 
+def log_event_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Which log event follows which within a transaction, how often and how soon."""
+    return logs.log_event_transitions(_logs(spark, root))
+
+
 def chargeback_lag(spark: SparkSession, root: str) -> DataFrame:
     """Per transaction with a chargeback log: its first event, first chargeback and the hours between."""
     return logs.chargeback_lag(_logs(spark, root))
@@ -233,6 +243,16 @@ def buyer_order_summary(spark: SparkSession, root: str) -> DataFrame:
     return orders.buyer_order_summary(_orders(spark, root))
 
 
+def buyer_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """How many buyers of each first-order month order again in later months, and what they spend."""
+    return orders.buyer_retention_cohorts(_orders(spark, root))
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of products that share paid orders, with their lift."""
+    return orders.products_bought_together(_orders(spark, root), _items(spark, root))
+
+
 def order_report_consistency(spark: SparkSession, root: str) -> DataFrame:
     """One row comparing the status report's and the daily report's totals."""
     return orders.order_report_consistency(_orders(spark, root))
@@ -321,6 +341,11 @@ def apply_rollup_batches(spark: SparkSession, root: str) -> DataFrame:
                                             new_work_dir(spark, "rollup_table"))
 
 
+def audit_replicated_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Missing, surplus, equal and different dates of the replayed table against the transactions."""
+    return replication.audit_rollup(_tx(spark, root), apply_rollup_batches(spark, root))
+
+
 def resume_rollup_loads(spark: SparkSession, root: str, stop_after: int | None = None) -> DataFrame:
     """Replay loads up to ``stop_after`` (default: the median load), then resume and apply the rest."""
     batches = _batches(spark, root)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import hour_start, normalized_category
+from ledgerline.session import stored
 
 
 def deduplicated_logs(logs: DataFrame) -> DataFrame:
@@ -71,6 +72,38 @@ def orphan_logs(tx: DataFrame, logs: DataFrame) -> DataFrame:
         F.count("transaction_id").alias("distinct_unmatched_ids")))
 
 
+def log_event_transitions(logs: DataFrame) -> DataFrame:
+    """Per pair of categories that follow each other within a transaction: how often and how soon.
+
+    Repeated rows count once. Events are put in order within each day of a
+    transaction, and then the days' last and first events are linked, so a
+    transaction with a large share of all logs is spread over many tasks.
+    """
+    order = ["event_time", "log_id", "category"]
+    # Messages only tell repeated rows apart, so their digests travel instead.
+    events = (logs.where(F.col("transaction_id").isNotNull() & F.col("event_time").isNotNull())
+              .select("transaction_id", *order, F.sha2("message", 256).alias("digest"),
+                      F.floor(F.unix_seconds("event_time") / 86400).alias("day"))
+              .repartition("transaction_id", "day").distinct())
+    in_day = Window.partitionBy("transaction_id", "day").orderBy(*order)
+    following = F.struct("event_time", "category")
+    events = stored(events.select("transaction_id", *order, F.lead(following).over(in_day).alias("next"),
+                                  F.lag(F.lit(True)).over(in_day).isNull().alias("is_first")), "log_transitions")
+    within = events.where(F.col("next").isNotNull())
+    is_last = F.col("next").isNull()
+    edges = events.where(F.col("is_first") | is_last).withColumn("is_last", is_last)
+    over_days = Window.partitionBy("transaction_id").orderBy(*order, "is_last")
+    between = (edges.withColumn("next", F.lead(following).over(over_days))
+               .where(F.col("is_last") & F.col("next").isNotNull()).drop("is_last"))
+    gap = F.unix_micros("next.event_time") - F.unix_micros("event_time")
+    per_tx = within.unionByName(between).groupBy(
+        F.col("category").alias("from_category"), F.col("next.category").alias("to_category"),
+        "transaction_id").agg(F.count(F.lit(1)).alias("steps"), F.sum(gap).alias("micros"))
+    return per_tx.groupBy("from_category", "to_category").agg(
+        F.sum("steps").alias("transition_count"), F.count(F.lit(1)).alias("transaction_count"),
+        (F.sum(F.col("micros").cast("decimal(20,0)")).cast("double") / F.sum("steps") / 1e6).alias("avg_seconds"))
+
+
 # DuckDB SQL giving the same results, over tables named payment_tx and tx_logs.
 
 DEDUPLICATED_LOGS_SQL = """
@@ -110,3 +143,14 @@ SELECT transaction_id, count(*) AS log_count, timezone('UTC', min(event_time)) A
 FROM tx_logs WHERE transaction_id IS NOT NULL AND event_time IS NOT NULL
 GROUP BY transaction_id
 HAVING count(*) FILTER (WHERE lower(trim(category)) = 'chargeback') > 0"""
+
+LOG_EVENT_TRANSITIONS_SQL = """
+WITH e AS (SELECT DISTINCT * FROM tx_logs WHERE transaction_id IS NOT NULL AND event_time IS NOT NULL),
+     s AS (SELECT transaction_id, category AS from_category, event_time,
+                  lead(category) OVER w AS to_category, lead(event_time) OVER w AS next_time
+           FROM e WINDOW w AS (PARTITION BY transaction_id
+                               ORDER BY event_time, log_id NULLS FIRST, category NULLS FIRST))
+SELECT from_category, to_category, count(*) AS transition_count,
+       count(DISTINCT transaction_id) AS transaction_count,
+       avg(epoch_us(next_time) - epoch_us(event_time)) / 1e6 AS avg_seconds
+FROM s WHERE next_time IS NOT NULL GROUP BY 1, 2"""

@@ -9,7 +9,7 @@ sums are products of those, so a hot order id never overloads a task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import (
@@ -19,9 +19,11 @@ from ledgerline.functions import (
     exact_sum,
     line_value,
     money_double,
+    month_start,
 )
 from ledgerline.functions.duckdb_money import cents, half_even_mean, half_even_ratio, line_total, total
 from ledgerline.operators.ranking import top_k
+from ledgerline.session import stored
 
 PAID = "paid"
 
@@ -218,6 +220,43 @@ def conflicting_order_statuses(orders: DataFrame) -> DataFrame:
         .where(F.size("statuses") >= 2))
 
 
+def products_bought_together(orders: DataFrame, items: DataFrame, status: str = PAID) -> DataFrame:
+    """Pairs of products that share orders with ``status``: how many, and their lift.
+
+    Orders are reduced to their distinct products, which are stored once, as
+    both sides of the pairing and both counts start from them.
+    """
+    paid = orders.where(F.col("payment_status") == status).select("order_id")
+    baskets = stored(items.select("order_id", "product_id").distinct().join(paid, "order_id", "left_semi"), "baskets")
+    other = baskets.select("order_id", F.col("product_id").alias("product_b"))
+    pairs = (baskets.withColumnRenamed("product_id", "product_a").join(other, "order_id")
+             .where(F.col("product_a") < F.col("product_b"))
+             .groupBy("product_a", "product_b").agg(_rows().alias("order_count")))
+    for side in ("a", "b"):
+        holding = baskets.groupBy(F.col("product_id").alias(f"product_{side}")).agg(_rows().alias(f"orders_{side}"))
+        pairs = pairs.join(holding, f"product_{side}")
+    all_orders = baskets.agg(F.count_distinct("order_id")).scalar()
+    return pairs.select(
+        "product_a", "product_b", "order_count", "orders_a", "orders_b",
+        (F.col("order_count") * all_orders / (F.col("orders_a") * F.col("orders_b"))).alias("lift"))
+
+
+def buyer_retention_cohorts(orders: DataFrame) -> DataFrame:
+    """Per first-order month and months since: buyers who order again, their share and spend."""
+    monthly = (orders.groupBy("user_id", month_start("order_date").alias("month"))
+               .agg(exact_sum("total_amount").alias("__sum")))
+    first = F.min("month").over(Window.partitionBy("user_id"))
+    monthly = monthly.withColumn("cohort_month", first)
+    since = ((F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month"))
+    cohorts = monthly.groupBy("cohort_month", since.cast("int").alias("months_since")).agg(
+        _rows().alias("buyers"), F.sum("__sum").alias("__sum"))
+    # Every buyer of a cohort orders in its first month.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("buyers"))).over(Window.partitionBy("cohort_month"))
+    return cohorts.withColumn("cohort_size", size).select(
+        "cohort_month", "months_since", "buyers", "cohort_size",
+        (F.col("buyers") / F.col("cohort_size")).alias("retention"), _money("__sum").alias("revenue"))
+
+
 # DuckDB SQL giving the same results, over tables named shop_orders and order_items.
 
 PAYMENT_STATUS_SUMMARY_SQL = f"""
@@ -310,3 +349,22 @@ WHERE abs({cents('o.total_amount')} - l.line_cents) > 1"""
 CONFLICTING_ORDER_STATUSES_SQL = """
 SELECT order_id, list_sort(list(DISTINCT payment_status)) AS statuses, count(*) AS row_count
 FROM shop_orders GROUP BY order_id HAVING count(DISTINCT payment_status) >= 2"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT i.order_id, i.product_id FROM order_items i
+           WHERE i.order_id IN (SELECT order_id FROM shop_orders WHERE payment_status = 'paid')),
+     n AS (SELECT product_id, count(*) AS orders FROM b GROUP BY 1),
+     p AS (SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS order_count
+           FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id GROUP BY 1, 2)
+SELECT product_a, product_b, order_count, m.orders AS orders_a, n.orders AS orders_b,
+       order_count * (SELECT count(DISTINCT order_id) FROM b) / (m.orders * n.orders) AS lift
+FROM p JOIN n m ON m.product_id = product_a JOIN n ON n.product_id = product_b"""
+
+BUYER_RETENTION_COHORTS_SQL = f"""
+WITH f AS (SELECT user_id, date_trunc('month', min(order_date))::DATE AS cohort_month
+           FROM shop_orders GROUP BY user_id),
+     s AS (SELECT cohort_month, count(*) AS cohort_size FROM f GROUP BY 1)
+SELECT cohort_month, date_diff('month', cohort_month, order_date)::INT AS months_since,
+       count(DISTINCT user_id) AS buyers, cohort_size, count(DISTINCT user_id) / cohort_size AS retention,
+       {total('total_amount')} AS revenue
+FROM shop_orders JOIN f USING (user_id) JOIN s USING (cohort_month) GROUP BY 1, 2, cohort_size"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import exact_mean, exact_sum, money_double, month_of, month_start, weekday_of
@@ -209,6 +209,28 @@ def transactions_with_logs(tx: DataFrame, logs: DataFrame) -> DataFrame:
                          "is_fraud", "log_id", "event_time", "category", "message")
 
 
+def payment_user_velocity(tx: DataFrame) -> DataFrame:
+    """Per user and active day: count and total of that day, of 7 and 30 days, and earlier fraud.
+
+    Rows are first reduced to one per user and date, so the windows sort at
+    most as many rows per user as there are dates, however busy the user.
+    """
+    daily = (tx.where(F.col("user_id").isNotNull() & F.col("transaction_date").isNotNull())
+             .groupBy("user_id", "transaction_date")
+             .agg(_count_rows().alias("tx_count"), exact_sum("amount").alias("__sum"),
+                  F.count_if(F.col("is_fraud") == 1).alias("__fraud")))
+    by_day = Window.partitionBy("user_id").orderBy(F.unix_date("transaction_date"))
+    week, month = by_day.rangeBetween(-6, 0), by_day.rangeBetween(-29, 0)
+    earlier = by_day.rangeBetween(Window.unboundedPreceding, -1)
+    return daily.select(
+        "user_id", "transaction_date", "tx_count", money_double(F.col("__sum")).alias("total_amount"),
+        F.sum("tx_count").over(week).alias("tx_count_7d"),
+        money_double(F.sum("__sum").over(week)).alias("total_7d"),
+        F.sum("tx_count").over(month).alias("tx_count_30d"),
+        money_double(F.sum("__sum").over(month)).alias("total_30d"),
+        F.coalesce(F.sum("__fraud").over(earlier), F.lit(0)).alias("prior_fraud_count"))
+
+
 # DuckDB SQL giving the same results as the reports above, over tables named
 # payment_tx and tx_logs.
 
@@ -308,3 +330,17 @@ TRANSACTIONS_WITH_LOGS_SQL = """
 SELECT t.transaction_id, t.user_id, t.amount, t.currency, t.transaction_date, t.is_fraud,
        l.log_id, timezone('UTC', l.event_time) AS event_time, l.category, l.message
 FROM payment_tx t LEFT JOIN tx_logs l ON t.transaction_id = l.transaction_id"""
+
+PAYMENT_USER_VELOCITY_SQL = f"""
+WITH d AS (SELECT user_id, transaction_date, count(*) AS n, sum({cents('amount')}) AS c,
+                  count(*) FILTER (WHERE is_fraud = 1) AS fraud
+           FROM payment_tx WHERE user_id IS NOT NULL AND transaction_date IS NOT NULL GROUP BY 1, 2)
+SELECT a.user_id, a.transaction_date, a.n AS tx_count, CAST(a.c AS DOUBLE) / 100 AS total_amount,
+       sum(b.n) FILTER (WHERE b.transaction_date > a.transaction_date - 7)::BIGINT AS tx_count_7d,
+       CAST(sum(b.c) FILTER (WHERE b.transaction_date > a.transaction_date - 7) AS DOUBLE) / 100 AS total_7d,
+       sum(b.n) FILTER (WHERE b.transaction_date > a.transaction_date - 30)::BIGINT AS tx_count_30d,
+       CAST(sum(b.c) FILTER (WHERE b.transaction_date > a.transaction_date - 30) AS DOUBLE) / 100 AS total_30d,
+       coalesce(sum(b.fraud) FILTER (WHERE b.transaction_date < a.transaction_date), 0)::BIGINT
+         AS prior_fraud_count
+FROM d a JOIN d b ON a.user_id = b.user_id AND b.transaction_date <= a.transaction_date
+GROUP BY a.user_id, a.transaction_date, a.n, a.c"""
