@@ -26,9 +26,17 @@ INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "dat
           "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 #: Elements, and words in class, id and role, that hold what surrounds an article.
 ASIDE = {"nav", "footer", "aside", "form", "menu", "dialog", "button", "select"}
-ASIDE_NAMES = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
-               "consent", "cookie", "cookies", "footer", "header", "menu", "nav", "navbar", "navigation", "newsletter",
-               "notice", "popup", "promo", "related", "share", "sidebar", "social", "sponsored", "subscribe", "widget"}
+ASIDE_NAMES = {"ad", "advert", "advertisement", "alert", "banner", "breadcrumb", "comment", "consent", "cookie",
+               "copyright", "footer", "header", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter",
+               "notice", "popup", "promo", "related", "reply", "replies", "share", "side", "sidebar", "social",
+               "sponsored", "subscribe", "widget"}
+#: Elements that are never set aside for their names, which there describe the whole page.
+WHOLE_PAGE = {"html", "body", "main"}
+#: First words of names that tell what a layout has, not what an element is, such as "has-sidebar".
+LAYOUT = {"has", "no", "with", "without"}
+#: Names of an article's own parts, whose header holds its heading.
+OWN_PARTS = {"article", "entry", "post", "story"}
+NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: Open elements that the start of another one ends.
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
@@ -40,8 +48,13 @@ PUNCTUATION = re.compile(r"[.,;:!?…。、，！？]")
 def _surrounds(tag: str, attributes: str, inside_article: bool) -> bool:
     if tag in ASIDE or tag == "header" and not inside_article:
         return True
-    names = " ".join("".join(found) for found in NAMES.findall(attributes))
-    return bool(ASIDE_NAMES & set(re.split(r"[^a-z]+", names.lower())))
+    if tag in WHOLE_PAGE:
+        return False
+    names = " ".join("".join(found) for found in NAMES.findall(attributes)).split()
+    names = [[word.lower() for word in NAME_WORDS.findall(name)] for name in names]
+    words = {word for name in names if name and name[0] not in LAYOUT for word in name}
+    found = ASIDE_NAMES & (words | {word.removesuffix("s") for word in words})
+    return bool(found) and not (found == {"header"} and (inside_article or OWN_PARTS & words))
 
 
 def text_blocks(html: str) -> list[tuple[tuple[str, ...], str, bool, bool]]:

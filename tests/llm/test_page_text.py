@@ -32,6 +32,14 @@ def test_pages_without_an_article_element():
     assert main_text(html) == f"Ferry\n{LONG}\n{MORE}"
 
 
+def test_names_of_elements():
+    html = f"""<body class="home has-sidebar"><div class="siteHeader">Daily News, since 1901.</div>
+        <div class="post"><div class="post-header"><h1>Ferry</h1></div><p>{LONG}</p><p>{MORE}</p></div>
+        <div class="side-bar">Popular today, as ever.</div><div id=readerComments><p>{LONG}</p></div>
+        <div class="notices">Closed on Monday, sorry.</div></body>"""
+    assert main_text(html) == f"Ferry\n{LONG}\n{MORE}"
+
+
 def test_broken_and_empty_pages(spark):
     cut = f"<html><body><article><p>{LONG}<p><b>{MORE}</b"
     texts = [None, "", "   ", "<html></html>", "plain words < 3 only", cut, page("<script>never closed"), "<p>" * 5000 + LONG,
