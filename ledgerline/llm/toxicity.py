@@ -182,22 +182,32 @@ def train(texts: list[bytes], toxic: np.ndarray, epochs: int = 8, batch: int = 6
     return model
 
 
-def calibrated_thresholds(scores: np.ndarray, toxic: np.ndarray, languages: list[str], least: int = 10) -> dict[str, float]:
-    """Per language, the threshold with the fewest errors, closest to one half among equals.
+def best_threshold(scores: np.ndarray, toxic: np.ndarray) -> float:
+    """The threshold with the fewest errors, closest to one half among equals."""
+    order = np.sort(scores)
+    cuts = np.unique([0.5, *((order[1:] + order[:-1]) / 2)])
+    missed = np.searchsorted(np.sort(scores[toxic]), cuts)
+    alarms = (~toxic).sum() - np.searchsorted(np.sort(scores[~toxic]), cuts)
+    return float(min(zip(missed + alarms, np.abs(cuts - 0.5), cuts))[2])
 
-    Languages with fewer than ``least`` toxic or clean texts are left out.
+
+def calibrate(model: ToxicityModel, texts: list[bytes], toxic: np.ndarray, languages: list[str],
+              least: int = 30) -> None:
+    """Shift the scores so that one half is the best threshold overall, then find each language's own.
+
+    Languages with fewer than ``least`` toxic or clean texts keep one half:
+    a threshold learnt from a few texts would turn on any odd one.
     """
-    thresholds = {}
-    languages = np.array(languages, object)
+    def scores():
+        return np.concatenate([model.scores([text]) for text in texts])
+
+    overall = np.clip(best_threshold(scores(), toxic), 0.01, 0.99)
+    model.bias -= float(np.log(overall / (1 - overall)))
+    shifted, languages = scores(), np.array(languages, object)
     for language in sorted({x for x in languages if x is not None}):
         own = languages == language
-        order = np.sort(scores[own])
-        if min(toxic[own].sum(), (~toxic[own]).sum()) < least:
-            continue
-        cuts = np.unique([0.5, *((order[1:] + order[:-1]) / 2)])
-        errors = [np.sum((scores[own] >= cut) != toxic[own]) for cut in cuts]
-        thresholds[language] = float(min(zip(errors, np.abs(cuts - 0.5), cuts))[2])
-    return thresholds
+        if min(toxic[own].sum(), (~toxic[own]).sum()) >= least:
+            model.thresholds[language] = best_threshold(shifted[own], toxic[own])
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_texts: int = 6000, id_col: str = "doc_id",
@@ -218,10 +228,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_texts: int = 6000, id_c
     toxic = np.array([row[3] == 1 for row in rows], bool)
     fitted = np.array([row[0] % 4 != 0 for row in rows], bool)
     model = train([text for text, own in zip(texts, fitted) if own], toxic[fitted])
-    if 0 < toxic.sum() < len(toxic):
-        rest = [i for i, own in enumerate(fitted) if not own]
-        scores = np.concatenate([np.empty(0), *(model.scores([texts[i]]) for i in rest)])
-        model.thresholds = calibrated_thresholds(scores, toxic[rest], [rows[i][2] for i in rest])
+    rest = np.flatnonzero(~fitted)
+    if 0 < toxic[rest].sum() < len(rest):
+        calibrate(model, [texts[i] for i in rest], toxic[rest], [rows[i][2] for i in rest])
     return model
 
 
