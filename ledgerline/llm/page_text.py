@@ -18,6 +18,9 @@ TOKENS = re.compile(
 NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 #: Elements whose content is no text of the page, up to their end tag.
 SILENT = {"script", "style", "title", "textarea", "template", "noscript", "iframe", "svg", "math", "object"}
+SILENT_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?", re.I) for tag in SILENT}
+#: Silent elements that may end in their own start tag, as in "<svg/>".
+SELF_CLOSING = {"svg", "math"}
 #: Elements without content.
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 #: Elements that run on within a block.
@@ -62,11 +65,12 @@ def text_blocks(html: str) -> list[tuple[tuple[str, ...], str, bool, bool]]:
 
     Paths leave out inline elements. Unclosed paragraphs, list items and
     cells end where the next begins; an end tag closes everything up to its
-    start tag and is ignored without one.
+    start tag and is ignored without one. What a silent element holds is not
+    read as tags, since a script may compare with "<".
     """
     stack: list[tuple[str, bool]] = []
     blocks, parts, linked, total = [], [], 0, 0
-    silent = None
+    position = 0
 
     def close_block():
         nonlocal parts, linked, total
@@ -76,12 +80,9 @@ def text_blocks(html: str) -> list[tuple[tuple[str, ...], str, bool, bool]]:
             blocks.append((path, text, 2 * linked > total, any(aside for _, aside in stack)))
         parts, linked, total = [], 0, 0
 
-    for match in TOKENS.finditer(html):
+    while match := TOKENS.match(html, position):
+        position = match.end()
         ending, tag, attributes, text = match.groups()
-        if silent:
-            if ending and tag.lower() == silent:
-                silent = None
-            continue
         if text is not None:
             parts.append(text)
             size = len(text.strip())
@@ -96,7 +97,9 @@ def text_blocks(html: str) -> list[tuple[tuple[str, ...], str, bool, bool]]:
                     while stack.pop()[0] != tag:
                         pass
             elif tag in SILENT:
-                silent = tag
+                if not (tag in SELF_CLOSING and attributes.endswith("/")):
+                    end = SILENT_ENDS[tag].search(html, position)
+                    position = end.end() if end else len(html)
             elif tag not in VOID and len(stack) < DEEPEST:
                 while stack and (stack[-1][0] in CLOSES.get(tag, ()) or tag in CLOSES and stack[-1][0] in INLINE):
                     stack.pop()

@@ -40,6 +40,12 @@ def test_names_of_elements():
     assert main_text(html) == f"Ferry\n{LONG}\n{MORE}"
 
 
+def test_text_after_scripts_that_compare():
+    script = "<script>for(i=0;i<n;i++)f(i)</script>"
+    html = page(f"{script}<article><p>{LONG}</p><SCRIPT>if(a<b)c='<!--'</SCRIPT ><svg class=line /><p>{MORE}</p></article>", script)
+    assert main_text(html) == f"{LONG}\n{MORE}"
+
+
 def test_broken_and_empty_pages(spark):
     cut = f"<html><body><article><p>{LONG}<p><b>{MORE}</b"
     texts = [None, "", "   ", "<html></html>", "plain words < 3 only", cut, page("<script>never closed"), "<p>" * 5000 + LONG,
