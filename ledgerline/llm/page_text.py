@@ -45,6 +45,10 @@ CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr"
           "th": {"td", "th"}, "option": {"option"}}
 #: Elements nested deeper than this count as part of the one around them, as in browsers.
 DEEPEST = 512
+#: Elements that are parts of a text and never all of it.
+PARTS = {"blockquote", "dd", "details", "dl", "dt", "figure", "li", "ol", "pre", "ul"}
+#: Characters, or share of the page's text, from which a tag path belongs to the article whatever its ratios.
+MUCH_TEXT, MUCH_SHARE = 200, 0.05
 PUNCTUATION = re.compile(r"[.,;:!?…。、，！？]")
 
 
@@ -117,7 +121,9 @@ def main_text(html: str) -> str:
     page and multiplied, so that paths with long, punctuated text stand out.
     The paths above the mean mark the article: all blocks under the lowest
     element that holds them belong to it, headings and short lines included,
-    but for blocks of links and the parts that surround an article.
+    but for blocks of links and the parts that surround an article. Without an
+    article or main element around them, paths with much text count as well,
+    since a single long quotation can lift the mean above all other text.
     """
     blocks = text_blocks(html)
     sums: dict[tuple[str, ...], list[int]] = defaultdict(lambda: [0, 0, 0])
@@ -139,20 +145,33 @@ def main_text(html: str) -> str:
     fused = {path: smooth(i, 0) * smooth(i, 1) for i, path in enumerate(order)}
     mean = sum(fused.values()) / len(fused)
     content = [path for path in order if fused[path] >= mean]
-    root = _article_root(content)
+    root = _article_element(content)
+    if root is None:
+        much = min(MUCH_TEXT, MUCH_SHARE * sum(size for size, _, _ in sums.values()))
+        content = [path for path in order if fused[path] >= mean or sums[path][0] >= much]
+        root = _shared_element(content)
     return "\n".join(text for path, text, linked, aside in blocks
                      if path[:len(root)] == root and not aside and not (linked and path not in content))
 
 
-def _article_root(paths: list[tuple[str, ...]]) -> tuple[str, ...]:
-    """The lowest element, article or main if there is one, that holds all the paths."""
+def _article_element(paths: list[tuple[str, ...]]) -> tuple[str, ...] | None:
+    """The article, or else the main element, that holds all the paths, if there is one."""
     for name in ("article", "main"):
         if all(name in path for path in paths):
-            return paths[0][:paths[0].index(name) + 1]
+            found = {path[:path.index(name) + 1] for path in paths}
+            if len(found) == 1:
+                return found.pop()
+    return None
+
+
+def _shared_element(paths: list[tuple[str, ...]]) -> tuple[str, ...]:
+    """The lowest element that holds all the paths and is no mere part of a text."""
     shared = 0
     while all(len(path) > shared + 1 and path[shared] == paths[0][shared] for path in paths):
         shared += 1
-    return paths[0][:shared]
+    root = paths[0][:shared]
+    parts = [i for i, tag in enumerate(root) if tag in PARTS]
+    return root[:parts[0]] if parts else root
 
 
 def page_text(html: Column) -> Column:

@@ -32,6 +32,17 @@ def test_pages_without_an_article_element():
     assert main_text(html) == f"Ferry\n{LONG}\n{MORE}"
 
 
+def test_long_parts_do_not_displace_the_article():
+    lines = [f"{LONG} {MORE}"] * 10
+    for part in ("<blockquote><p>{}</p></blockquote>", "<ul><li>{}</li></ul>", "<table><tr><td>{}</td></tr></table>",
+                 "<div class=code><pre>{}</pre></div>"):
+        quoted = " ".join([LONG] * 20)
+        html = page(f"<div><h1>Ferry</h1>{''.join(f'<p>{x}</p>' for x in lines)}{part.format(quoted)}</div><section>Imprint.</section>")
+        assert main_text(html) == "\n".join(["Ferry", *lines, quoted])
+    html = page(f"<div><h1>Ferry</h1><p>He said:</p><blockquote><p>{' '.join([LONG] * 50)}</p></blockquote></div>")
+    assert main_text(html).startswith("Ferry\nHe said:\n")
+
+
 def test_names_of_elements():
     html = f"""<body class="home has-sidebar"><div class="siteHeader">Daily News, since 1901.</div>
         <div class="post"><div class="post-header"><h1>Ferry</h1></div><p>{LONG}</p><p>{MORE}</p></div>
