@@ -39,6 +39,10 @@ WHOLE_PAGE = {"html", "body", "main"}
 LAYOUT = {"has", "no", "with", "without"}
 #: Names of an article's own parts, whose header holds its heading.
 OWN_PARTS = {"article", "entry", "post", "story"}
+#: Names of readers' remarks, which may well be longer than the article.
+REMARKS = re.compile("comment|reply|replies", re.I)
+#: Elements that tell where the article is.
+LANDMARKS = {"article", "h1", "main"}
 NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: Open elements that the start of another one ends.
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
@@ -52,16 +56,41 @@ MUCH_TEXT, MUCH_SHARE = 200, 0.05
 PUNCTUATION = re.compile(r"[.,;:!?…。、，！？]")
 
 
-def _surrounds(tag: str, attributes: str, inside_article: bool) -> bool:
+def _surrounds(tag: str, attributes: str, around: list[str]) -> frozenset[str] | None:
+    """The names for which an element is set aside, none if its tag alone says so; null if it is not."""
+    inside_article = "article" in around or "main" in around
+    if tag == "form":
+        return frozenset([tag])
     if tag in ASIDE or tag == "header" and not inside_article:
-        return True
-    if tag in WHOLE_PAGE:
-        return False
+        return frozenset()
+    if tag in WHOLE_PAGE or tag == "article" and "article" not in around:
+        return None
     names = " ".join("".join(found) for found in NAMES.findall(attributes)).split()
-    names = [[word.lower() for word in NAME_WORDS.findall(name)] for name in names]
-    words = {word for name in names if name and name[0] not in LAYOUT for word in name}
-    found = ASIDE_NAMES & (words | {word.removesuffix("s") for word in words})
-    return bool(found) and not (found == {"header"} and (inside_article or OWN_PARTS & words))
+    names = {name: [word.lower() for word in NAME_WORDS.findall(name)] for name in names}
+    words = {name: {*own, *(word.removesuffix("s") for word in own)} for name, own in names.items()
+             if own and own[0] not in LAYOUT}
+    found = {name: ASIDE_NAMES & own for name, own in words.items() if ASIDE_NAMES & own}
+    if set().union(*found.values()) == {"header"} and (inside_article or OWN_PARTS & set().union(*words.values())):
+        return None
+    return frozenset(found) or None
+
+
+def _wrappers(blocks: list[tuple], holders: set[str], landmark: bool) -> set[str]:
+    """Names that do not set an element aside on this page, as most of its text is in elements so named.
+
+    ``holders`` are the names of elements around or inside a landmark. If the
+    page has a ``landmark`` that no name sets aside, only these can qualify.
+    """
+    total, held = 0, defaultdict(int)
+    for _, text, linked, marks in blocks:
+        if not linked and all(marks) and all(not REMARKS.search(name) or name in holders for own in marks for name in own):
+            total += len(text)
+            for name in frozenset().union(*marks):
+                held[name] += len(text)
+    wrappers = {name for name, size in held.items() if 2 * size > total and (name in holders or not landmark)}
+    if any(not linked and all(own & wrappers for own in marks) for _, _, linked, marks in blocks):
+        return wrappers
+    return {name for _, _, _, marks in blocks for own in marks for name in own}
 
 
 def text_blocks(html: str) -> list[tuple[tuple[str, ...], str, bool, bool]]:
@@ -69,19 +98,20 @@ def text_blocks(html: str) -> list[tuple[tuple[str, ...], str, bool, bool]]:
 
     Paths leave out inline elements. Unclosed paragraphs, list items and
     cells end where the next begins; an end tag closes everything up to its
-    start tag and is ignored without one. What a silent element holds is not
+    start tag and is ignored without one. A name such as "sidebar" sets an
+    element aside unless it turns out to hold most of the page's text. What a silent element holds is not
     read as tags, since a script may compare with "<".
     """
-    stack: list[tuple[str, bool]] = []
+    stack: list[tuple[str, frozenset[str] | None]] = []
     blocks, parts, linked, total = [], [], 0, 0
-    position = 0
+    holders, landmark, position = set(), False, 0
 
     def close_block():
         nonlocal parts, linked, total
         text = " ".join(unescape("".join(parts)).split())
         if text:
             path = tuple(tag for tag, _ in stack if tag not in INLINE)
-            blocks.append((path, text, 2 * linked > total, any(aside for _, aside in stack)))
+            blocks.append((path, text, 2 * linked > total, [own for _, own in stack if own is not None]))
         parts, linked, total = [], 0, 0
 
     while match := TOKENS.match(html, position):
@@ -107,10 +137,18 @@ def text_blocks(html: str) -> list[tuple[tuple[str, ...], str, bool, bool]]:
             elif tag not in VOID and len(stack) < DEEPEST:
                 while stack and (stack[-1][0] in CLOSES.get(tag, ()) or tag in CLOSES and stack[-1][0] in INLINE):
                     stack.pop()
-                inside = any(open_tag in ("article", "main") for open_tag, _ in stack)
-                stack.append((tag, _surrounds(tag, attributes, inside)))
+                around = [open_tag for open_tag, _ in stack]
+                own = _surrounds(tag, attributes, around)
+                if own and ("article" in around or "main" in around):
+                    holders.update(name for name in own if not REMARKS.search(name))
+                if tag in LANDMARKS:
+                    marks = [names for _, names in stack if names is not None]
+                    landmark = landmark or not marks
+                    holders.update(name for names in marks for name in names if tag != "article" or not REMARKS.search(name))
+                stack.append((tag, own))
     close_block()
-    return blocks
+    wrappers = _wrappers(blocks, holders, landmark)
+    return [(path, text, in_link, not all(own & wrappers for own in marks)) for path, text, in_link, marks in blocks]
 
 
 def main_text(html: str) -> str:

@@ -51,6 +51,21 @@ def test_names_of_elements():
     assert main_text(html) == f"Ferry\n{LONG}\n{MORE}"
 
 
+def test_names_on_the_article_and_around_it():
+    text = f"<h1>Ferry</h1><p>{LONG}</p><p>{MORE}</p>"
+    side = '<div class="sidebar">Popular today, as ever.</div>'
+    remarks = f'<ol id="comments"><li><article class="comment-body"><p>{" ".join([LONG] * 9)}</p></article></li></ol>'
+    widgets = "".join(f'<div class="page-widget widget-{i}">{part}</div>' for i, part in enumerate(text.split("<p>")))
+    for body in (f'<article class="post category-social-media">{text}</article>{side}{remarks}',
+                 f'<div class="content-sidebar-wrap"><div>{text}</div>{side}</div>{remarks}',
+                 f'<div class="page comments-open"><div>{text}</div>{side}{remarks}</div><p>1901.</p>',
+                 f'<main><div class="social-story">{text}</div>{side}</main>', f'<form id="page"><div>{text}</div>{side}</form>',
+                 widgets.replace("</p>", "")):
+        assert main_text(page(body)) == f"Ferry\n{LONG}\n{MORE}", body
+    notice = f'<div class="cookie-notice"><p>{" ".join(["We use cookies, as do our partners."] * 20)}</p></div>'
+    assert main_text(page(f"{notice}<article>{text}</article>")) == f"Ferry\n{LONG}\n{MORE}"
+
+
 def test_text_after_scripts_that_compare():
     script = "<script>for(i=0;i<n;i++)f(i)</script>"
     html = page(f"{script}<article><p>{LONG}</p><SCRIPT>if(a<b)c='<!--'</SCRIPT ><svg class=line /><p>{MORE}</p></article>", script)
