@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from html import unescape
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -53,6 +54,9 @@ DEEPEST = 512
 PARTS = {"blockquote", "dd", "details", "dl", "dt", "figure", "li", "ol", "pre", "ul"}
 #: Characters, or share of the page's text, from which a tag path belongs to the article whatever its ratios.
 MUCH_TEXT, MUCH_SHARE = 200, 0.05
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Links with fewer characters on average, and a mark of punctuation in less than every second, make up a menu.
+MENU_LINK = 25
 PUNCTUATION = re.compile(r"[.,;:!?…。、，！？]")
 
 
@@ -93,8 +97,8 @@ def _wrappers(blocks: list[tuple], holders: set[str], landmark: bool) -> set[str
     return {name for _, _, _, marks in blocks for own in marks for name in own}
 
 
-def text_blocks(html: str) -> list[tuple[tuple[str, ...], str, bool, bool]]:
-    """Blocks of text in page order: tag path, text, whether in a link, whether outside the article.
+def text_blocks(html: str) -> list[tuple[tuple[str, ...], str, int, bool]]:
+    """Blocks of text in page order: tag path, text, links if they hold most of it, whether outside the article.
 
     Paths leave out inline elements. Unclosed paragraphs, list items and
     cells end where the next begins; an end tag closes everything up to its
@@ -103,16 +107,16 @@ def text_blocks(html: str) -> list[tuple[tuple[str, ...], str, bool, bool]]:
     read as tags, since a script may compare with "<".
     """
     stack: list[tuple[str, frozenset[str] | None]] = []
-    blocks, parts, linked, total = [], [], 0, 0
-    holders, landmark, position = set(), False, 0
+    blocks, parts, linked, total, links = [], [], 0, 0, 0
+    holders, landmark, position, in_link = set(), False, 0, False
 
     def close_block():
-        nonlocal parts, linked, total
+        nonlocal parts, linked, total, links
         text = " ".join(unescape("".join(parts)).split())
         if text:
             path = tuple(tag for tag, _ in stack if tag not in INLINE)
-            blocks.append((path, text, 2 * linked > total, [own for _, own in stack if own is not None]))
-        parts, linked, total = [], 0, 0
+            blocks.append((path, text, max(links, 1) if 2 * linked > total else 0, [own for _, own in stack if own is not None]))
+        parts, linked, total, links = [], 0, 0, 0
 
     while match := TOKENS.match(html, position):
         position = match.end()
@@ -121,11 +125,14 @@ def text_blocks(html: str) -> list[tuple[tuple[str, ...], str, bool, bool]]:
             parts.append(text)
             size = len(text.strip())
             total += size
-            linked += size * any(tag == "a" for tag, _ in stack)
+            linked += size * (in_link and any(tag == "a" for tag, _ in stack))
         elif tag is not None:
             tag = tag.lower()
             if tag not in INLINE:
                 close_block()
+            elif tag == "a":
+                in_link = not ending and "href" in attributes.lower()
+                links += in_link
             if ending:
                 if any(tag == open_tag for open_tag, _ in stack):
                     while stack.pop()[0] != tag:
@@ -148,7 +155,30 @@ def text_blocks(html: str) -> list[tuple[tuple[str, ...], str, bool, bool]]:
                 stack.append((tag, own))
     close_block()
     wrappers = _wrappers(blocks, holders, landmark)
-    return [(path, text, in_link, not all(own & wrappers for own in marks)) for path, text, in_link, marks in blocks]
+    return [(path, text, links, not all(own & wrappers for own in marks)) for path, text, links, marks in blocks]
+
+
+def _menus(blocks: list[tuple[tuple[str, ...], str, int, bool]]) -> list[bool]:
+    """Whether each block belongs to a run of links that are short and without punctuation on its tag path.
+
+    Headings are no menu, nor is a list that a heading or a colon announces within an article, such as its sources.
+    """
+    menus, before = [], None
+    for is_run, run in groupby(blocks, lambda block: block[2] > 0 and not HEADINGS & set(block[0])):
+        run = list(run)
+        announced = before and {"article", "main"} & set(run[0][0]) and (
+            HEADINGS & set(before[0]) and "h1" not in before[0] or before[1].endswith((":", "：")))
+        ratios = defaultdict(lambda: [0, 0, 0])
+        for path, text, links, _ in run if is_run and not announced else ():
+            own = ratios[path]
+            own[0] += links
+            own[1] += len(text)
+            own[2] += len(PUNCTUATION.findall(text))
+        several = sum(links for links, _, _ in ratios.values()) > 1
+        plain = {path for path, (links, size, marks) in ratios.items() if size < MENU_LINK * links and 2 * marks < links}
+        menus += [several and block[0] in plain for block in run]
+        before = run[-1]
+    return menus
 
 
 def main_text(html: str) -> str:
@@ -159,14 +189,16 @@ def main_text(html: str) -> str:
     page and multiplied, so that paths with long, punctuated text stand out.
     The paths above the mean mark the article: all blocks under the lowest
     element that holds them belong to it, headings and short lines included,
-    but for blocks of links and the parts that surround an article. Without an
+    but for menus and the parts that surround an article. Without an
     article or main element around them, paths with much text count as well,
     since a single long quotation can lift the mean above all other text.
     """
     blocks = text_blocks(html)
+    menus = _menus(blocks)
+    unlinked = any(not (linked or aside) for _, _, linked, aside in blocks)
     sums: dict[tuple[str, ...], list[int]] = defaultdict(lambda: [0, 0, 0])
-    for path, text, linked, aside in blocks:
-        if not (linked or aside):
+    for (path, text, linked, aside), menu in zip(blocks, menus):
+        if not (aside or menu or linked and unlinked):
             own = sums[path]
             own[0] += len(text)
             own[1] += len(PUNCTUATION.findall(text))
@@ -188,8 +220,8 @@ def main_text(html: str) -> str:
         much = min(MUCH_TEXT, MUCH_SHARE * sum(size for size, _, _ in sums.values()))
         content = [path for path in order if fused[path] >= mean or sums[path][0] >= much]
         root = _shared_element(content)
-    return "\n".join(text for path, text, linked, aside in blocks
-                     if path[:len(root)] == root and not aside and not (linked and path not in content))
+    return "\n".join(text for (path, text, _, aside), menu in zip(blocks, menus)
+                     if path[:len(root)] == root and not aside and not (menu and path not in content))
 
 
 def _article_element(paths: list[tuple[str, ...]]) -> tuple[str, ...] | None:

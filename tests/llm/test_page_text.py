@@ -66,6 +66,21 @@ def test_names_on_the_article_and_around_it():
     assert main_text(page(f"{notice}<article>{text}</article>")) == f"Ferry\n{LONG}\n{MORE}"
 
 
+def test_links_of_an_article():
+    menu = "".join(f'<li><a href="/{i}">Topic {i}</a></li>' for i in range(9))
+    names = "<li><a href=x>Harbour Post</a><li><a href=y>Port Office</a>"
+    books = "<li><a href=z>A. Mate, Ferries of the North, 1912.</a><li><a href=z>B. Cook, Lamps, 1920.</a>"
+    text = f"<h1><a href=/ferry>Ferry</a></h1><p>{LONG}</p><p><a href=/more>{MORE}</a></p>"
+    want = ["Ferry", LONG, MORE, "A. Mate, Ferries of the North, 1912.", "B. Cook, Lamps, 1920."]
+    html = page(f"<article>{text}<ol>{books}</ol><ul>{menu}</ul><h2>Sources</h2><ul>{names}</ul></article>")
+    assert main_text(html) == "\n".join([*want, "Sources", "Harbour Post", "Port Office"])
+    assert main_text(page(f"<ul>{menu}</ul><div>{text}<ol>{books}</ol><p><a href=a>Home</a> | <a href=b>World</a></p></div>")
+                     ).startswith("\n".join(want))
+    assert main_text(page(f"<article><a name=top><p>{LONG}</p><p>{MORE}</p></article>")) == f"{LONG}\n{MORE}"
+    assert main_text(page(f"<article><p><a href=/more>{MORE}</a></p></article>")) == MORE
+    assert main_text(page(f"<ul>{menu}</ul>")) == ""
+
+
 def test_text_after_scripts_that_compare():
     script = "<script>for(i=0;i<n;i++)f(i)</script>"
     html = page(f"{script}<article><p>{LONG}</p><SCRIPT>if(a<b)c='<!--'</SCRIPT ><svg class=line /><p>{MORE}</p></article>", script)
