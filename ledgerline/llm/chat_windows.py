@@ -25,22 +25,54 @@ def estimated_tokens(text: Column) -> Column:
     return F.ceil(F.length(text) / 4) + 4
 
 
-def _with_tokens_before(rows: DataFrame) -> DataFrame:
-    """Add ``before``, the tokens of all earlier turns of the conversation.
+def _with_sums(rows: DataFrame, system_room: int) -> DataFrame:
+    """Add what the turns around each one hold, in tokens.
 
-    Blocks of turns are summed first, and then the turns within each block.
+    ``before`` counts all earlier turns of the conversation, ``previous`` the
+    last of them, ``total`` the conversation and ``system`` the system turn
+    that opens it, or zero if there is none within ``system_room``. Blocks of
+    turns are summed first, and then the turns within each block.
     """
     block = F.coalesce(F.floor(F.col("turn") / TURN_BLOCK), F.lit(-(2 ** 62)))
     rows = rows.withColumn("block", block)
-    totals = rows.groupBy("conv", "block").agg(F.sum("tokens").alias("block_tokens"))
-    earlier = F.sum("block_tokens").over(Window.partitionBy("conv").orderBy("block")) - F.col("block_tokens")
-    totals = totals.select(F.col("conv").alias("of"), F.col("block").alias("in_block"), earlier.alias("block_before"))
-    inside = Window.partitionBy("conv", "block").orderBy("turn", "role", "text_hash").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    rows = rows.withColumn("upto", F.sum("tokens").over(inside))
+    order = ["turn", "role", "text_hash", "tokens"]
+    totals = rows.groupBy("conv", "block").agg(
+        F.sum("tokens").alias("block_tokens"), F.min(F.struct(*order)).alias("first"), F.max(F.struct(*order)).alias("last"))
+    whole, blocks = Window.partitionBy("conv"), Window.partitionBy("conv").orderBy("block")
+    first = F.first("first").over(blocks)
+    opens = (first["role"] == "system") & (first["tokens"] <= system_room)
+    totals = totals.select(
+        F.col("conv").alias("of"), F.col("block").alias("in_block"),
+        (F.sum("block_tokens").over(blocks) - F.col("block_tokens")).alias("block_before"),
+        F.lag("last.tokens", 1, 0).over(blocks).alias("block_previous"), F.sum("block_tokens").over(whole).alias("total"),
+        F.when(opens, first["tokens"]).otherwise(0).alias("system"))
+    inside = Window.partitionBy("conv", "block").orderBy(*order)
+    upto = F.sum("tokens").over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    rows = rows.withColumns({"upto": upto, "previous": F.lag("tokens").over(inside)})
     same = F.col("conv").eqNullSafe(F.col("of")) & (F.col("block") == F.col("in_block"))
-    return rows.join(totals, same).withColumn("before", F.col("block_before") + F.col("upto") - F.col("tokens")).drop(
-        "of", "in_block", "block", "block_before", "upto")
+    return rows.join(totals, same).withColumns({
+        "before": F.col("block_before") + F.col("upto") - F.col("tokens"),
+        "previous": F.coalesce("previous", "block_previous")}).drop(
+        "of", "in_block", "block", "block_before", "block_previous", "upto")
+
+
+def _own_window(budget: int, history: int) -> Column:
+    """Number of the window that a turn is new in.
+
+    A window takes the turns that begin in one stretch of the conversation,
+    three quarters as long as the room beside the system turn and the history.
+    Two kinds of turn get a window of their own: the last of a stretch if it
+    runs beyond that room, and an answer that begins a stretch after a turn
+    too long for the history, so that both fit.
+    """
+    before, tokens = F.col("before"), F.col("tokens")
+    room = F.greatest(budget - F.col("system") - history, F.lit(1))
+    length = F.ceil(room * 3 / 4)
+    stretch = F.floor(before / length)
+    parted = (F.col("role") == "assistant") & (F.floor((before - F.col("previous")) / length) < stretch) & (
+        F.col("previous") > history) & (F.col("previous") + tokens <= budget)
+    place = F.when(before + tokens - stretch * length > room, 2).when(parted, 0).otherwise(1)
+    return F.when(F.col("total") <= budget, F.lit(0).cast("long")).otherwise(3 * stretch + place)
 
 
 def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 384, tokens: Column | None = None,
@@ -48,12 +80,13 @@ def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 384, token
                  text_col: str = "text") -> DataFrame:
     """Cut every conversation into windows of whole turns within a budget of tokens.
 
-    Prefix sums of the turns' tokens choose the spans: turns that begin in the
-    same stretch of half the room for new turns share a window, and a turn
-    longer than that has one of its own, which alone may exceed the budget.
-    Every window after the first starts with the system turn that opens the
-    conversation, if it fits a quarter of the budget, and with the last turns
-    of the window before, up to ``history`` tokens.
+    A conversation within the budget is one window. Others are cut by prefix
+    sums of the turns' tokens; a window with a single new turn may exceed the
+    budget, if that turn leaves no room for the system turn. Every window after
+    the first starts with the system turn that opens the conversation, if it
+    fits a quarter of the budget, and with the last turns of the window before,
+    up to ``history`` tokens. The turn before an answer is always there if both
+    fit the budget, if need be in place of the system turn.
 
     Returns per window: the conversation, ``window`` (ascending in turn order),
     ``text``, ``n_repeated`` (leading turns that an earlier window has too),
@@ -71,23 +104,27 @@ def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 384, token
         F.col(conv_col).alias("conv"), F.col(turn_col).alias("turn"), F.coalesce(role_col, F.lit("")).alias("role"),
         text.alias("text"), F.xxhash64(text).alias("text_hash"), F.greatest(size, F.lit(1)).cast("long").alias("tokens"))
     system_room = budget // 4
-    room = (budget - system_room - history) // 2
-    rows = _with_tokens_before(rows)
-    own_window = 2 * F.floor(F.col("before") / room) + (F.col("tokens") > room).cast("long")
-    rows = rows.withColumn("window", own_window)
-
-    spans = rows.groupBy("conv", "window").agg(F.max(F.col("before") + F.col("tokens")).alias("end"))
-    spans = spans.select(F.col("conv").alias("of"), F.col("window").alias("own"), "end",
-                         F.lead("window").over(Window.partitionBy("conv").orderBy("window")).alias("next"))
-    opening = (F.col("before") == 0) & (F.col("role") == "system") & (F.col("tokens") <= system_room)
+    rows = _with_sums(rows, system_room).withColumn("window", _own_window(budget, history))
+
+    spans = rows.groupBy("conv", "window").agg(
+        F.max(F.col("before") + F.col("tokens")).alias("end"), F.sum("tokens").alias("size"),
+        F.min(F.struct("before", "role"))["role"].alias("first_role"), F.max(F.struct("before", "tokens")).alias("last"))
+    following = Window.partitionBy("conv").orderBy("window")
+    spans = spans.select(F.col("conv").alias("of"), F.col("window").alias("own"), "end", "last",
+                         F.lead("window").over(following).alias("next"), F.lead("size").over(following).alias("next_size"),
+                         (F.lead("first_role").over(following) == "assistant").alias("answered"))
+    opening = (F.col("before") == 0) & (F.col("system") > 0)
     turn = F.struct("before", "role", "text", "tokens")
     same = F.col("conv").eqNullSafe(F.col("of")) & (F.col("window") == F.col("own"))
-    again = F.col("next").isNotNull() & (F.col("end") - F.col("before") <= history) & ~opening
+    asked = F.col("answered") & (F.col("last.tokens") + F.col("next_size") <= budget)
+    recent = F.col("end") - F.col("before") <= F.least(F.lit(history), budget - F.col("system") - F.col("next_size"))
+    again = F.col("next").isNotNull() & (recent | asked & (F.col("before") == F.col("last.before"))) & ~opening
     places = F.array(F.struct("window", F.lit(False).alias("repeated")),
                      F.when(again, F.struct(F.col("next").alias("window"), F.lit(True).alias("repeated"))))
     placed = rows.join(spans, same).select("conv", turn.alias("turn"), F.explode(F.array_compact(places)).alias("place"))
     system = rows.where(opening).select("conv", turn.alias("turn"))
-    kept = spans.where("next IS NOT NULL").join(system, F.col("conv").eqNullSafe(F.col("of"))).select(
+    crowded = asked & (F.col("last.before") > 0) & (F.col("last.tokens") + F.col("next_size") + F.col("turn.tokens") > budget)
+    kept = spans.where("next IS NOT NULL").join(system, F.col("conv").eqNullSafe(F.col("of"))).where(~crowded).select(
         "conv", "turn", F.struct(F.col("next").alias("window"), F.lit(True).alias("repeated")).alias("place"))
 
     role = F.replace(escape(F.col("turn.role")), F.lit("\n"), F.lit("&#10;"))

@@ -61,5 +61,27 @@ def test_budget_system_turn_and_history(spark):
     assert len(by_conv[60]) > 100 and sum(r.n_repeated > 0 for r in by_conv[60]) > 100
 
 
+def test_answers_keep_their_question(spark):
+    """Invented chats; each turn's text starts with its number."""
+    rng = random.Random(3)
+    sizes = {conv: [rng.choice([20, 150, 500, 900, 1400]) for _ in range(rng.randrange(2, 40))] for conv in range(60)}
+    sizes |= {100: [600, 700, 700], 101: [1000, 1048], 102: [30] * 2500}
+    rows = []
+    for conv, own in sizes.items():
+        roles = ["system" if conv % 2 else "user", *(rng.choice(["user", "assistant", "assistant"]) for _ in own[1:])]
+        rows += [(conv, i, role, f"{i} ".ljust(4 * (size - 4), "x"), "x") for i, (role, size) in enumerate(zip(roles, own))]
+    role_of = {(conv, i): role for conv, i, role, _, _ in rows}
+    windows = defaultdict(list)
+    for row in chat_windows.chat_windows(spark.createDataFrame(rows, SCHEMA)).collect():
+        numbers = [int(turn.split("\n")[1].split()[0]) for turn in row.text.split(chat_windows.TURN_END)[:-1]]
+        windows[row.conv_id].append(row.tokens)
+        assert row.tokens <= 2048 or len(numbers) - row.n_repeated == 1
+        for i in numbers[row.n_repeated:]:
+            if i and role_of[row.conv_id, i] == "assistant" and sum(sizes[row.conv_id][i - 1:i + 1]) <= 2048:
+                assert i - 1 in numbers, (row.conv_id, i)
+    assert all(len(windows[conv]) == 1 for conv, own in sizes.items() if sum(own) <= 2048)
+    assert sum(windows[102]) / len(windows[102]) > 1500
+
+
 def test_no_conversations(spark):
     assert chat_windows.chat_windows(spark.createDataFrame([], SCHEMA)).count() == 0
