@@ -128,7 +128,8 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
     Returns the id, ``text_hash``, ``n_words``, ``spans`` (merged
     [start, end) word ranges, in order) and ``items`` (sorted ids of the items
     found, as strings). Null and empty texts have no words and no hits; a
-    null or empty benchmark text matches nothing.
+    null or empty benchmark text matches nothing. Passages of items without an
+    id are hits too, but add nothing to ``items``.
     """
     theirs = benchmark.select(F.col(item_col).cast("string").alias("item"),
                               F.explode(_marks(F.col(item_text_col), [], None, "+")["marks"]).alias("mark"))
@@ -146,7 +147,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
     matched = ours.join(theirs, ["span", "hash", "gram"], "left")
     left, right = _matched_run("before", "item_before"), _matched_run("after", "item_after")
     gram = F.size(F.split("gram", " "))
-    hit = F.col("item").isNotNull() & (left + gram + right >= F.col("span"))
+    hit = F.col("item_before").isNotNull() & (left + gram + right >= F.col("span"))
     matched = matched.select(
         "id", "text_hash", "n_words", (F.col("span") == 0).alias("lead"),
         F.when(hit, F.struct((F.col("at") - left).alias("start"), (F.col("at") + gram + right).alias("end"))).alias("run"),

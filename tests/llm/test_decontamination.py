@@ -57,6 +57,16 @@ def test_every_shared_window_is_found(spark, documents):
     assert {r.doc_id for r in kept.collect()} == clean
 
 
+def test_items_without_an_id(spark, documents):
+    passage = "one two three four five six seven eight nine ten eleven"
+    docs = documents([(1, f"so {passage}"), (2, "clean"), (3, "solo")])
+    benchmark = spark.createDataFrame([(None, passage), (None, "solo")], "item_id long, text string")
+    rows = decontamination.benchmark_hits(docs, benchmark).collect()
+    assert sorted((r.doc_id, [tuple(s) for s in r.spans], r["items"]) for r in rows) == [
+        (1, [(1, 12)], []), (2, [], []), (3, [(0, 1)], [])]
+    assert [r.doc_id for r in decontamination.remove_contaminated(docs, benchmark).collect()] == [2]
+
+
 def test_empty_tables_and_repeated_rows(spark, documents):
     passage = "one two three four five six seven eight nine ten eleven"
     docs = documents([(1, passage), (1, passage), (1, "clean"), (None, passage), (None, None)])
