@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import os
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.corpus import fresh_name
@@ -42,23 +40,44 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return index
 
 
-def _sort_key(docs: DataFrame, column: str, skip: int) -> Column:
-    """A number that orders like the column; text counts by seven bytes after the common start."""
+def _text_cuts(docs: DataFrame, column: str) -> list[str]:
+    """The whole values at the quantiles of all rows, in order; one that spans several is repeated."""
+    sizes = docs.groupBy(F.coalesce(column, F.lit("")).alias("value")).agg(F.count("*").alias("size"))
+    sizes = sizes.repartitionByRange("value").sortWithinPartitions("value").withColumn("run", F.spark_partition_id())
+    sizes = stored(sizes, "curve_shards")
+    starts, total = [], 0
+    for run, size in sorted(map(tuple, sizes.groupBy("run").agg(F.sum("size")).collect())):
+        starts.append((run, total))
+        total += size
+    starts = sizes.sparkSession.createDataFrame(starts, "run int, start long")
+    within = Window.partitionBy("run").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    upto = sizes.withColumn("upto", F.sum("size").over(within)).join(F.broadcast(starts), "run").select(
+        "value", "size", (F.col("start") + F.col("upto")).alias("upto"))
+
+    def passed(rows: Column) -> Column:
+        return F.least(F.floor(rows * (1 << CURVE_BITS) / max(total, 1)), F.lit((1 << CURVE_BITS) - 1))
+
+    cuts = upto.select("value", (passed(F.col("upto")) - passed(F.col("upto") - F.col("size"))).alias("times"))
+    return [value for value, times in sorted(map(tuple, cuts.where("times > 0").collect())) for _ in range(times)]
+
+
+def _sort_key(docs: DataFrame, column: str) -> Column:
+    """A number that orders like the column; for text, how many of its cuts the value reaches."""
     if dict(docs.dtypes)[column] != "string":
         return F.coalesce(F.col(column).cast("double"), F.lit(float("-inf")))
-    digits = F.rpad(F.hex(F.substring(F.col(column).cast("binary"), skip + 1, 7)), 14, "0")
-    return F.coalesce(F.conv(digits, 16, 10).cast("double"), F.lit(-1.0))
+    cuts = F.array(*map(F.lit, _text_cuts(docs, column))).cast("array<string>")
+    return F.size(F.filter(cuts, lambda cut: cut <= F.coalesce(column, F.lit("")))).cast("double")
 
 
 def along_curve(docs: DataFrame, dimensions: list[str]) -> Column:
     """Hilbert index of each row over ``dimensions``, each cut at quantiles of all rows."""
-    text = [c for c in dimensions if dict(docs.dtypes)[c] == "string"]
-    ends = docs.agg(F.lit(0), *[f(c) for c in text for f in (F.min, F.max)]).first()[1:]
-    skips = {c: len(os.path.commonprefix([(end or "").encode() for end in ends[2 * i:2 * i + 2]]))
-             for i, c in enumerate(text)}
-    keys = [_sort_key(docs, c, skips.get(c, 0)) for c in dimensions]
+    keys = [_sort_key(docs, c) for c in dimensions]
     steps = [i / (1 << CURVE_BITS) for i in range(1, 1 << CURVE_BITS)]
-    cuts = [np.array(cut or []) for cut in docs.agg(*[F.percentile_approx(key, steps, 10_000) for key in keys]).first()]
+    numbers = [i for i, c in enumerate(dimensions) if dict(docs.dtypes)[c] != "string"]
+    found = docs.agg(F.lit(0), *[F.percentile_approx(keys[i], steps, 10_000) for i in numbers]).first()[1:]
+    cuts = [np.arange(1, 1 << CURVE_BITS) for _ in dimensions]
+    for i, cut in zip(numbers, found):
+        cuts[i] = np.array(cut or [])
 
     @F.arrow_udf("long")
     def place(*columns: pa.Array) -> pa.Array:

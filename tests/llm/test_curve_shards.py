@@ -37,6 +37,15 @@ def test_shards_are_even_gapless_and_narrow(spark, scratch_dir):
     assert spark.read.parquet(f"{scratch_dir}/shards").where("shard = 3").count() == counts["count"][3]
 
 
+def test_text_that_differs_late(spark):
+    """Invented sources whose names share a long start, but for one."""
+    sources = [f"common-crawl-2023-{i:02d}" for i in range(1, 51)] + ["arxiv"]
+    docs = spark.createDataFrame([(i, sources[i % 51], i * 7919 % 1000) for i in range(5100)], "doc_id long, source string, size long")
+    found = curve_shards.cut_shards(docs, ["source", "size"], 32).toPandas()
+    assert found.groupby("source")["shard"].nunique().mean() < 12
+    assert found.groupby("shard")["source"].nunique().mean() < 16
+
+
 def test_few_rows_and_none(spark):
     docs = spark.createDataFrame([(1, "a", 2), (1, "a", 2)], "doc_id long, lang string, size long")
     assert sorted(r.slot for r in curve_shards.cut_shards(docs, ["lang", "size"], 24).collect()) == [0, 0]
