@@ -5,9 +5,14 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def _status(spark: SparkSession, path: str):
+def _located(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and its path object."""
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    files = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def _status(spark: SparkSession, path: str):
+    files, hadoop_path = _located(spark, path)
     return files.getFileStatus(hadoop_path) if files.exists(hadoop_path) else None
 
 
@@ -18,3 +23,9 @@ def exists(spark: SparkSession, path: str) -> bool:
 def is_folder(spark: SparkSession, path: str) -> bool:
     status = _status(spark, path)
     return status is not None and status.isDirectory()
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """Size of a file, or of all files below a folder."""
+    files, hadoop_path = _located(spark, path)
+    return files.getContentSummary(hadoop_path).getLength()
