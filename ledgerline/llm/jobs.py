@@ -9,15 +9,21 @@ from ledgerline.llm import (
     chat_windows,
     curve_shards,
     decontamination,
+    filter_audit,
     language_id,
     mixing,
     near_duplicates,
     page_text,
     quality_votes,
+    source_divergence,
+    super_minhash,
     toxicity,
 )
 from ledgerline.llm.corpus import bucket
+from ledgerline.session import new_work_dir
 from ledgerline.sources.tables import load_table
+from ledgerline.streaming.jobs import run_to_end
+from ledgerline.streaming.sources import table_stream
 
 
 def near_duplicate_components(spark: SparkSession, root: str) -> DataFrame:
@@ -26,6 +32,29 @@ def near_duplicate_components(spark: SparkSession, root: str) -> DataFrame:
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def overlap_components(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicate group of every document by shared five-word shingles; the smallest id of each is kept."""
+    groups = super_minhash.overlap_groups(load_table(spark, root, "documents"))
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def source_divergence_report(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the ten words each overuses most."""
+    return source_divergence.source_divergence(load_table(spark, root, "documents"))
+
+
+def filter_order_audit(spark: SparkSession, root: str, batches: int = 4) -> DataFrame:
+    """What five quality filters remove from each language in every order, counted from a stream of documents."""
+    work = new_work_dir(spark, "filter_audit")
+    docs = table_stream(spark, root, "documents", batches=batches).select(
+        "doc_id", "text", F.coalesce("lang", F.lit("")).alias("part"))
+    labels = load_table(spark, root, "labels").where("doc_id IS NOT NULL").groupBy("doc_id").agg(
+        F.coalesce(F.max(F.col("quality") == 1), F.lit(False)).alias("good"),
+        F.coalesce(F.max(F.col("toxic") == 1), F.lit(False)).alias("toxic"))
+    run_to_end(filter_audit.filter_changes(docs, labels, f"{work}/counters", f"{work}/checkpoint"))
+    return filter_audit.order_effects(filter_audit.part_counts(spark, f"{work}/counters"))
+
+
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     """How many words of every document lie in benchmark passages, and of which items."""
     hits = decontamination.benchmark_hits(load_table(spark, root, "documents"), load_table(spark, root, "benchmark"))
