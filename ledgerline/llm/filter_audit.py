@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 from collections import Counter
 from collections.abc import Iterator
 from itertools import permutations
@@ -23,9 +24,10 @@ SYMBOLS = b"#$%&*|"
 #: Documents with one id, or none, are dealt over so many tasks when their labels are looked up.
 SALTS = 8
 CELL = "part string, mask int, good boolean, toxic boolean"
-TEXTS = f"text_key binary, doc_id long, settled boolean, {CELL}, rows long"
+#: What is known of a row when it reaches the state of its text: it may have the smallest id, cannot, or has none.
+OPEN, COPIED, NO_ID = range(3)
+TEXTS = f"slice long, text_key binary, doc_id long, known int, {CELL}, rows long"
 CHANGES = f"{CELL}, change long"
-STATE = f"low long, held array<struct<{CELL}, rows long>>"
 
 
 def own_failures(text: bytes) -> int:
@@ -44,58 +46,54 @@ def _mask(text: Column) -> Column:
 
 
 def _lowest_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge the rows of each text within a batch, so that a text with many copies sends few rows on.
-
-    The rows with the smallest id stay open; those with larger ids are
-    ``settled`` copies already, and those without an id never are copies.
-    """
+    """Merge the rows of each text within a batch, so that a text with many copies sends few rows on."""
     names = [field.split()[0] for field in TEXTS.split(", ")]
+    types = ["int64", "binary", "int64", "int32", "string", "int32", "bool", "bool", "int64"]
     for batch in batches:
         rows = list(zip(*(column.to_pylist() for column in batch.columns)))
         lowest: dict[bytes, int] = {}
-        for key, doc_id, *_ in rows:
-            if doc_id is not None and doc_id <= lowest.get(key, doc_id):
-                lowest[key] = doc_id
-        merged = Counter((key, low if doc_id is not None else None, doc_id is not None and doc_id > low, *cell)
-                         for key, doc_id, *cell in rows for low in [lowest.get(key)])
-        columns = zip(*((*row, count) for row, count in merged.items()))
-        types = ["binary", "int64", "bool", "string", "int32", "bool", "bool", "int64"]
+        for _, key, doc_id, *_ in rows:
+            if doc_id is not None:
+                lowest[key] = min(doc_id, lowest.get(key, doc_id))
+        merged = Counter()
+        for part, key, doc_id, *cell in rows:
+            low = lowest.get(key, 0)
+            merged[part, key, low, NO_ID if doc_id is None else COPIED if doc_id > low else OPEN, *cell] += 1
         if merged:
+            columns = zip(*((*row, count) for row, count in merged.items()))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
 
-def _changes(key, frames, state) -> Iterator[pd.DataFrame]:
-    """Count a text's new rows and take back what a smaller id turns into copies.
+def _changes(_, frames, state) -> Iterator[pd.DataFrame]:
+    """Count new rows, and take back those that a smaller id turns into copies.
 
-    The state holds the smallest id so far and how many rows of each kind have
-    it; only these pass the filter for copies.
+    The state holds, for every text of a slice, the smallest id so far and how
+    many rows of each kind have it; only these pass the filter for copies.
     """
-    low, held = state.get if state.exists else (None, [])
-    first, held, changes = low, Counter({tuple(cell[:-1]): cell[-1] for cell in held}), Counter()
+    texts = pickle.loads(state.get[0]) if state.exists else {}
+    changes = Counter()
     for frame in frames:
-        for _, doc_id, settled, part, mask, good, toxic, rows in frame.itertuples(index=False, name=None):
-            cell, doc_id = (part, int(mask), bool(good), bool(toxic)), None if pd.isna(doc_id) else int(doc_id)
-            copy = (part, cell[1] | COPY, *cell[2:])
-            if doc_id is not None and not settled and (low is None or doc_id < low):
-                for (name, failed, *labels), count in held.items():
-                    changes[name, failed, *labels] -= count
-                    changes[name, failed | COPY, *labels] += count
-                low, held = doc_id, Counter()
-            if doc_id is None:
-                changes[cell] += rows
-            elif settled or doc_id > low:
-                changes[copy] += rows
+        for _, key, doc_id, known, *cell, rows in zip(*(frame[column].tolist() for column in frame)):
+            part, mask, good, toxic = cell = tuple(cell)
+            low, held = texts.get(key, (None, {}))
+            if known == OPEN and (low is None or doc_id < low):
+                for old, count in held.items():
+                    changes[old] -= count
+                    changes[old[0], old[1] | COPY, *old[2:]] += count
+                low, held = texts[key] = doc_id, {}
+            if known == COPIED or known == OPEN and doc_id > low:
+                changes[part, mask | COPY, good, toxic] += rows
             else:
                 changes[cell] += rows
-                held[cell] += rows
-    if low is not None:
-        state.update((low, [(*cell, int(count)) for cell, count in held.items()]))
-    rows = [(*cell, count) for cell, count in changes.items() if count]
-    if rows:
-        yield pd.DataFrame(rows, columns=["part", "mask", "good", "toxic", "change"])
+                if known == OPEN:
+                    held[cell] = held.get(cell, 0) + rows
+    state.update((pickle.dumps(texts),))
+    yield pd.DataFrame([(*cell, count) for cell, count in changes.items() if count],
+                       columns=["part", "mask", "good", "toxic", "change"])
 
 
-def filter_changes(docs: DataFrame, labels: DataFrame, counters: str, checkpoint: str) -> StreamingQuery:
+def filter_changes(docs: DataFrame, labels: DataFrame, counters: str, checkpoint: str,
+                   slices: int = 1024) -> StreamingQuery:
     """Stream documents into part counters: rows by part, failed filters and labels.
 
     ``docs`` is a stream with ``doc_id``, ``text`` and ``part``; ``labels`` has
@@ -105,17 +103,21 @@ def filter_changes(docs: DataFrame, labels: DataFrame, counters: str, checkpoint
     micro-batch writes its changes under its own number, so a repeated one
     replaces them. The query stops when all files are read; started again with
     the same folders, it goes on with new ones.
+
+    The state is kept in ``slices``, each with the texts of one range of
+    hashes; choose their number so that a slice gets some hundred texts.
     """
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", "part", _mask(text).alias("mask"), F.unhex(F.sha2(text, 256)).alias("text_key"))
-    rows = rows.withColumn("salt", F.pmod(F.xxhash64("text_key"), F.lit(SALTS)))
+    code = F.xxhash64("text_key")
+    rows = rows.withColumns({"salt": F.pmod(code, F.lit(SALTS)), "slice": F.pmod(F.shiftright(code, 8), F.lit(slices))})
     labels = labels.withColumn("salt", F.explode(F.expr(f"sequence(0L, {SALTS - 1}L)")))
     known = rows.join(labels, ["doc_id", "salt"], "left").select(
-        "text_key", "doc_id", "part", "mask", F.coalesce("good", F.lit(False)).alias("good"),
+        "slice", "text_key", "doc_id", "part", "mask", F.coalesce("good", F.lit(False)).alias("good"),
         F.coalesce("toxic", F.lit(False)).alias("toxic"))
     merged = known.mapInArrow(_lowest_first, TEXTS)
-    changes = merged.groupBy("text_key").applyInPandasWithState(
-        _changes, CHANGES, STATE, "update", "NoTimeout")
+    changes = merged.groupBy("slice").applyInPandasWithState(
+        _changes, CHANGES, "texts binary", "update", "NoTimeout")
 
     def write(batch: DataFrame, number: int) -> None:
         summed = batch.groupBy("part", "mask", "good", "toxic").agg(F.sum("change").alias("change"))

@@ -21,10 +21,14 @@ from ledgerline.llm import (
 )
 from ledgerline.llm.corpus import bucket
 from ledgerline.session import new_work_dir
-from ledgerline.sources.tables import load_table
+from ledgerline.sources.storage import total_bytes
+from ledgerline.sources.tables import load_table, table_path
 from ledgerline.streaming.jobs import run_to_end
 from ledgerline.streaming.sources import table_stream
 
+#: Stored documents behind each slice of the filter audit's state: some hundred texts.
+SLICE_BYTES = 1 << 18
+
 
 def near_duplicate_components(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
@@ -51,7 +55,8 @@ def filter_order_audit(spark: SparkSession, root: str, batches: int = 4) -> Data
     labels = load_table(spark, root, "labels").where("doc_id IS NOT NULL").groupBy("doc_id").agg(
         F.coalesce(F.max(F.col("quality") == 1), F.lit(False)).alias("good"),
         F.coalesce(F.max(F.col("toxic") == 1), F.lit(False)).alias("toxic"))
-    run_to_end(filter_audit.filter_changes(docs, labels, f"{work}/counters", f"{work}/checkpoint"))
+    slices = total_bytes(spark, table_path(root, "documents")) // SLICE_BYTES + 1
+    run_to_end(filter_audit.filter_changes(docs, labels, f"{work}/counters", f"{work}/checkpoint", slices))
     return filter_audit.order_effects(filter_audit.part_counts(spark, f"{work}/counters"))
 
 
