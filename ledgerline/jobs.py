@@ -20,6 +20,7 @@ from ledgerline.plans import (
     marts,
     modeling,
     orders,
+    patterns,
     quality,
     replication,
     sql_views,
@@ -31,6 +32,7 @@ from ledgerline.streaming.jobs import run_to_end
 from ledgerline.streaming.sources import table_stream
 from ledgerline.operators.replace_by_key import ReplaceByKeyTable
 from ledgerline.schemas import DAILY_ROLLUP, TABLES
+from ledgerline.sources.files import write_bucketed
 from ledgerline.sources.tables import declare_table, load_table, table_path
 
 
@@ -122,6 +124,16 @@ def top_fraud_users(spark: SparkSession, root: str) -> DataFrame:
     return transactions.top_fraud_users(_tx(spark, root))
 
 
+def volume_change_points(spark: SparkSession, root: str) -> DataFrame:
+    """Weeks in which a currency's number of transactions shifted lastingly."""
+    return patterns.volume_change_points(_tx(spark, root))
+
+
+def linked_payment_users(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of paying users tied together by shared network addresses, with the known fraudsters in each."""
+    return patterns.linked_payment_users(_tx(spark, root), _logs(spark, root))
+
+
 def payment_user_velocity(spark: SparkSession, root: str) -> DataFrame:
     """Per paying user and day: recent transaction count and amount, and earlier fraud."""
     return transactions.payment_user_velocity(_tx(spark, root))
@@ -164,6 +176,11 @@ def log_event_transitions(spark: SparkSession, root: str) -> DataFrame:
     return logs.log_event_transitions(_logs(spark, root))
 
 
+def log_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Bursts of a transaction's log events, split where it is silent for more than half an hour."""
+    return logs.log_sessions(_logs(spark, root))
+
+
 def chargeback_lag(spark: SparkSession, root: str) -> DataFrame:
     """Per transaction with a chargeback log: its first event, first chargeback and the hours between."""
     return logs.chargeback_lag(_logs(spark, root))
@@ -248,6 +265,24 @@ def buyer_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
     return orders.buyer_retention_cohorts(_orders(spark, root))
 
 
+def reorder_survival(spark: SparkSession, root: str) -> DataFrame:
+    """Share of buyers who have not ordered again after so many days, with those yet to do so counted as censored."""
+    return orders.reorder_survival(_orders(spark, root))
+
+
+def revenue_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Line revenue by month, status and product with all subtotals."""
+    return orders.revenue_cube(_orders(spark, root), _items(spark, root))
+
+
+def bucketed_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines with their orders, from tables bucketed by order id, whose join moves no rows."""
+    work, run = new_work_dir(spark, "bucketed_order_lines"), uuid.uuid4().hex
+    return orders.order_lines_with_orders(*[
+        write_bucketed(df, f"{name}_{run}", f"{work}/{name}", "order_id")
+        for name, df in (("orders", _orders(spark, root)), ("lines", _items(spark, root)))])
+
+
 def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of products that share paid orders, with their lift."""
     return orders.products_bought_together(_orders(spark, root), _items(spark, root))
@@ -433,6 +468,13 @@ def approx_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_daily_active_users(_tx(spark, root))
 
 
+def stored_user_sketches(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated users of the last 7 and 30 days for every date, from one stored sketch a date."""
+    sketches = ReplaceByKeyTable(spark, new_work_dir(spark, "user_sketches"), "transaction_date", approx.USER_SKETCHES)
+    approx.update_user_sketches(sketches, _tx(spark, root), 0)
+    return approx.rolling_active_users(sketches)
+
+
 def approx_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile amount per accepted currency."""
     return approx.approx_amount_quantiles(_tx(spark, root))
@@ -507,8 +549,23 @@ def stream_log_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Stream the logs, passing each log id once (first arrival); returns the passed rows."""
     work, checkpoint = _stream_setup(spark, "stream_log_dedup")
     run_to_end(streams.log_dedup_stream(table_stream(spark, root, "tx_logs"), f"{work}/passed",
-                                        f"{work}/seen", checkpoint))
-    return spark.read.schema(TABLES["tx_logs"]).parquet(f"{work}/passed")
+                                        checkpoint))
+    return spark.read.schema(TABLES["tx_logs"]).parquet(f"{work}/passed").drop("batch_id")
+
+
+def unlogged_payments_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream payments and logs; returns the payments without a log event within seven days."""
+    work, checkpoint = _stream_setup(spark, "unlogged_payments")
+
+    def run():
+        run_to_end(streams.unlogged_payments_stream(
+            table_stream(spark, root, "payment_tx"), table_stream(spark, root, "tx_logs"),
+            f"{work}/closing", f"{work}/unlogged", checkpoint))
+
+    run()
+    streams.close_streams(spark, f"{work}/closing")
+    run()
+    return spark.read.schema(TABLES["payment_tx"]).parquet(f"{work}/unlogged").drop("batch_id")
 
 
 def stream_hourly_category_windows(spark: SparkSession, root: str) -> DataFrame:

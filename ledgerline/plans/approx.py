@@ -8,6 +8,7 @@ buffers, so their cost does not depend on how skewed the groups are.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,9 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import exact_sum, month_start
 from ledgerline.operators.ranking import top_k
+from ledgerline.operators.replace_by_key import ReplaceByKeyTable
 from ledgerline.plans.transactions import ACCEPTED_CURRENCIES
+from ledgerline.session import stored
 
 # Relative standard deviation of the distinct-count sketches (16,384
 # registers): estimates within 5% with overwhelming probability.
@@ -76,3 +79,39 @@ def sampled_monthly_rollup(tx: DataFrame, fraction: float = 0.1, seed: int = 42)
             .agg(F.count(F.lit(1)).alias("__n"), exact_sum("amount").alias("__sum"))
             .select("month_start", (F.col("__n") / F.lit(fraction)).alias("est_tx_count"),
                     (F.col("__sum").cast("double") / F.lit(fraction)).alias("est_total")))
+
+
+# Distinct users over any range of dates, from one stored sketch a date.
+
+#: Base-two logarithm of a sketch's registers: estimates stay within 5% (six standard deviations).
+SKETCH_SIZE = 14
+USER_SKETCHES = "transaction_date date, users binary"
+
+
+def update_user_sketches(sketches: ReplaceByKeyTable, tx: DataFrame, load_seq: int) -> None:
+    """Fold new transactions into the stored sketch of each of their dates; other dates stay as they are."""
+    new = tx.where("transaction_date IS NOT NULL").groupBy("transaction_date").agg(
+        F.hll_sketch_agg("user_id", SKETCH_SIZE).alias("new"))
+    known = sketches.visible().select("transaction_date", "users")
+    merged = F.coalesce(F.hll_union("new", "users"), "new")
+    sketches.upsert(stored(new.join(known, "transaction_date", "left").select("transaction_date", merged.alias("users")),
+                           "user_sketches"), load_seq)
+
+
+def users_between(sketches: ReplaceByKeyTable, first: dt.date, last: dt.date) -> int:
+    """Estimated distinct users from ``first`` to ``last``, from the stored sketches alone."""
+    chosen = sketches.visible().where(F.col("transaction_date").between(first, last))
+    return chosen.agg(F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("users")), F.lit(0))).first()[0]
+
+
+def rolling_active_users(sketches: ReplaceByKeyTable, spans: Sequence[int] = (7, 30)) -> DataFrame:
+    """Estimated distinct users in the last so many days of every stored date, as ``users_<span>d``."""
+    daily = sketches.visible().select("transaction_date", "users")
+    reached = daily.select("users", F.col("transaction_date").alias("own_date"),
+                           F.explode(F.sequence(F.lit(0), F.lit(max(spans) - 1))).alias("later"))
+    reached = reached.withColumn("transaction_date", F.date_add("own_date", F.col("later")))
+    rolled = reached.groupBy("transaction_date").agg(
+        F.count_if(F.col("later") == 0).alias("own"),
+        *[F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("later") < span, F.col("users")))).alias(f"users_{span}d")
+          for span in spans])
+    return rolled.where("own > 0").drop("own")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import hour_start, normalized_category
@@ -104,8 +104,48 @@ def log_event_transitions(logs: DataFrame) -> DataFrame:
         (F.sum(F.col("micros").cast("decimal(20,0)")).cast("double") / F.sum("steps") / 1e6).alias("avg_seconds"))
 
 
+def log_sessions(logs: DataFrame, idle_minutes: int = 30) -> DataFrame:
+    """Bursts of a transaction's events, split where it is silent for more than ``idle_minutes``.
+
+    Events are first joined to runs within each day, so the days of one busy
+    transaction are spread over tasks; what is left, a few dozen runs a day at
+    most, is then joined across midnight. Rows without a transaction id or a
+    time are left out.
+    """
+    idle = F.lit(idle_minutes * 60_000_000)
+
+    def starts(time: Column, before: Column) -> Column:
+        return F.coalesce(F.unix_micros(time) - F.unix_micros(before) > idle, F.lit(True)).cast("long")
+
+    error = F.coalesce(normalized_category("category") == "error", F.lit(False))
+    events = (logs.where("transaction_id IS NOT NULL AND event_time IS NOT NULL").groupBy("transaction_id", "event_time")
+              .agg(F.count(F.lit(1)).alias("events"), F.count_if(error).alias("errors"))
+              .withColumn("day", F.to_date("event_time")))
+    within_day = Window.partitionBy("transaction_id", "day").orderBy("event_time")
+    runs = events.withColumn("starts", starts(F.col("event_time"), F.lag("event_time").over(within_day)))
+    runs = (runs.withColumn("run", F.sum("starts").over(within_day)).groupBy("transaction_id", "day", "run")
+            .agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"),
+                 F.sum("events").alias("events"), F.sum("errors").alias("errors")))
+    over_days = Window.partitionBy("transaction_id").orderBy("first")
+    sessions = runs.withColumn("starts", starts(F.col("first"), F.lag("last").over(over_days)))
+    return (sessions.withColumn("session_no", F.sum("starts").over(over_days)).groupBy("transaction_id", "session_no")
+            .agg(F.min("first").alias("session_start"), F.max("last").alias("session_end"),
+                 F.sum("events").alias("event_count"), F.sum("errors").alias("error_count")))
+
+
 # DuckDB SQL giving the same results, over tables named payment_tx and tx_logs.
 
+LOG_SESSIONS_SQL = """
+WITH e AS (SELECT *, lag(event_time) OVER w AS before FROM tx_logs
+           WHERE transaction_id IS NOT NULL AND event_time IS NOT NULL
+           WINDOW w AS (PARTITION BY transaction_id ORDER BY event_time)),
+     s AS (SELECT *, sum(CASE WHEN before IS NULL OR event_time - before > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY transaction_id ORDER BY event_time) AS session_no FROM e)
+SELECT transaction_id, session_no, timezone('UTC', min(event_time)) AS session_start,
+       timezone('UTC', max(event_time)) AS session_end, count(*) AS event_count,
+       count(*) FILTER (WHERE lower(trim(category)) = 'error') AS error_count
+FROM s GROUP BY 1, 2"""
+
 DEDUPLICATED_LOGS_SQL = """
 SELECT DISTINCT log_id, transaction_id, timezone('UTC', event_time) AS event_time, category, message
 FROM tx_logs"""

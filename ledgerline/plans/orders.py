@@ -9,6 +9,8 @@ sums are products of those, so a hot order id never overloads a task.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -238,7 +240,7 @@ def products_bought_together(orders: DataFrame, items: DataFrame, status: str =
     all_orders = baskets.agg(F.count_distinct("order_id")).scalar()
     return pairs.select(
         "product_a", "product_b", "order_count", "orders_a", "orders_b",
-        (F.col("order_count") * all_orders / (F.col("orders_a") * F.col("orders_b"))).alias("lift"))
+        (F.col("order_count") / F.col("orders_a") * (all_orders / F.col("orders_b"))).alias("lift"))
 
 
 def buyer_retention_cohorts(orders: DataFrame) -> DataFrame:
@@ -257,6 +259,51 @@ def buyer_retention_cohorts(orders: DataFrame) -> DataFrame:
         (F.col("buyers") / F.col("cohort_size")).alias("retention"), _money("__sum").alias("revenue"))
 
 
+def reorder_survival(orders: DataFrame) -> DataFrame:
+    """Kaplan-Meier estimate of the share of buyers who have not ordered again after so many days.
+
+    Buyers with a single order date are censored at the table's last date: they
+    count as at risk until then, but never as reorders.
+    """
+    dates = orders.select("user_id", "order_date").distinct()
+    last = dates.agg(F.max("order_date")).first()[0]
+    # A buyer has at most as many entries here as the table has days.
+    buyers = dates.groupBy("user_id").agg(F.array_sort(F.collect_list("order_date")).alias("dates"))
+    again = F.size("dates") > 1
+    end = F.when(again, F.get("dates", F.lit(1))).otherwise(F.lit(last).cast("date"))
+    per_day = buyers.select(F.datediff(end, F.get("dates", F.lit(0))).alias("days"), again.alias("again")).groupBy("days").agg(
+        _rows().alias("leaving"), F.count_if("again").alias("reorders"))
+    # One row a duration from here on.
+    at_risk = F.sum("leaving").over(Window.orderBy(F.desc("days")))
+    steps = per_day.withColumn("at_risk", at_risk).where("reorders > 0")
+    kept = F.product(1 - F.col("reorders") / F.col("at_risk")).over(Window.orderBy("days"))
+    return steps.select("days", "at_risk", "reorders", kept.alias("not_reordered"))
+
+
+CUBE = {"month_start": "all_months", "payment_status": "all_statuses", "product_id": "all_products"}
+
+
+def revenue_cube(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Orders, units and revenue by month, status and product, with all subtotals marked by flags.
+
+    Each order's lines are summed per product and its rows counted per month
+    and status, so repeats become factors. The subtotals are first taken
+    within each order, which counts it once in each, and then over orders.
+    """
+    lines = items.groupBy("order_id", "product_id").agg(F.sum(F.col("quantity").cast("decimal(20,0)")).alias("units"),
+                                                       exact_line_sum().alias("value"))
+    sold = orders.groupBy("order_id", month_start("order_date").alias("month_start"), "payment_status").agg(_rows().alias("n"))
+    times = F.col("n").cast("decimal(10,0)")
+    pairs = sold.join(lines, "order_id").select("order_id", *CUBE, (F.col("units") * times).alias("units"),
+                                                (F.col("value") * times).alias("value"))
+    subsets = [[F.col("order_id"), *map(F.col, kept)] for n in range(len(CUBE) + 1) for kept in combinations(CUBE, n)]
+    per_order = pairs.groupingSets(subsets, "order_id", *CUBE).agg(
+        F.sum("units").alias("units"), F.sum("value").alias("value"),
+        *[F.grouping(column).cast("boolean").alias(flag) for column, flag in CUBE.items()])
+    return per_order.groupBy(*CUBE, *CUBE.values()).agg(
+        _rows().alias("order_count"), F.sum("units").cast("long").alias("units"), _money(F.sum("value")).alias("revenue"))
+
+
 # DuckDB SQL giving the same results, over tables named shop_orders and order_items.
 
 PAYMENT_STATUS_SUMMARY_SQL = f"""
@@ -368,3 +415,25 @@ SELECT cohort_month, date_diff('month', cohort_month, order_date)::INT AS months
        count(DISTINCT user_id) AS buyers, cohort_size, count(DISTINCT user_id) / cohort_size AS retention,
        {total('total_amount')} AS revenue
 FROM shop_orders JOIN f USING (user_id) JOIN s USING (cohort_month) GROUP BY 1, 2, cohort_size"""
+
+REORDER_SURVIVAL_SQL = """
+WITH d AS (SELECT DISTINCT user_id, order_date FROM shop_orders),
+     r AS (SELECT user_id, order_date, row_number() OVER w AS n,
+                  lead(order_date, 1, (SELECT max(order_date) FROM d)) OVER w AS until,
+                  lead(order_date) OVER w IS NOT NULL AS again
+           FROM d WINDOW w AS (PARTITION BY user_id ORDER BY order_date)),
+     b AS (SELECT until - order_date AS days, again FROM r WHERE n = 1),
+     s AS (SELECT days, (SELECT count(*) FROM b x WHERE x.days >= y.days) AS at_risk, count(*) AS reorders
+           FROM b y WHERE again GROUP BY days)
+SELECT CAST(days AS INT) AS days, at_risk, reorders,
+       product(1 - reorders / at_risk) OVER (ORDER BY days) AS not_reordered
+FROM s"""
+
+REVENUE_CUBE_SQL = f"""
+WITH p AS (SELECT date_trunc('month', o.order_date)::DATE AS month_start, o.payment_status, i.* FROM order_items i
+           JOIN shop_orders o USING (order_id))
+SELECT month_start, payment_status, product_id, grouping(month_start) = 1 AS all_months,
+       grouping(payment_status) = 1 AS all_statuses, grouping(product_id) = 1 AS all_products,
+       count(DISTINCT order_id) AS order_count, CAST(sum(quantity) AS BIGINT) AS units,
+       {line_total('quantity', 'unit_price')} AS revenue
+FROM p GROUP BY CUBE (month_start, payment_status, product_id)"""

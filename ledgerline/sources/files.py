@@ -51,3 +51,15 @@ def write_sorted(df: DataFrame, path: str, sort_key: Sequence[str], mode: str =
     ranged = df.repartitionByRange(partitions, *sort_key) if partitions else \
         df.repartitionByRange(*sort_key)
     ranged.sortWithinPartitions(*sort_key).write.mode(mode).parquet(path)
+
+
+def write_bucketed(df: DataFrame, table: str, path: str, key: str) -> DataFrame:
+    """Store ``df`` under ``path`` as catalog table ``table``, dealt into buckets by ``key`` and sorted by it.
+
+    There are as many buckets as shuffle partitions, so a join or an aggregate
+    on the key reads the table as it lies.
+    """
+    buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key).mode("overwrite")
+     .option("path", path).saveAsTable(table))
+    return df.sparkSession.table(table)

@@ -11,16 +11,20 @@ as scheduled increments; the same queries can run continuously.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.functions import HALF_EVEN, exact_mean, exact_sum, money_double, normalized_category
 from ledgerline.functions.calendar import hour_start
 from ledgerline.operators.replace_by_key import CONFLICT, NULL_VALUE, ReplaceByKeyTable
 from ledgerline.schemas import DAILY_ROLLUP, ROLLUP_BATCHES, TABLES
+from ledgerline.sources.files import write_bucketed
 from ledgerline.sources.storage import exists
-from ledgerline.streaming.sources import ARRIVAL
+from ledgerline.streaming.sources import ARRIVAL, PATH
 
 
 def run_to_end(query: StreamingQuery) -> None:
@@ -113,11 +117,11 @@ def orphan_log_alerts_stream(logs: DataFrame, tx: DataFrame, sink: str, checkpoi
     """Append an alert for every streamed log row whose transaction is unknown.
 
     The distinct transaction ids are written to ``ids_path`` once per start,
-    so micro-batches read them instead of the whole transaction table.
+    bucketed by id, so a micro-batch reads them instead of the whole
+    transaction table and shuffles only its own rows.
     """
     ids = tx.where(F.col("transaction_id").isNotNull()).select("transaction_id").distinct()
-    ids.write.mode("overwrite").parquet(ids_path)
-    known = tx.sparkSession.read.schema("transaction_id string").parquet(ids_path)
+    known = write_bucketed(ids, f"transaction_ids_{uuid.uuid4().hex}", ids_path, "transaction_id")
     alerts = (logs.join(known, "transaction_id", "left_anti")
               .select("log_id", "transaction_id", "event_time", "category",
                       F.when(F.col("transaction_id").isNull(), F.lit("null_key"))
@@ -129,36 +133,102 @@ def orphan_log_alerts_stream(logs: DataFrame, tx: DataFrame, sink: str, checkpoi
 
 # Deduplication by id with the first arrival winning.
 
-def log_dedup_stream(logs: DataFrame, out_path: str, seen_path: str, checkpoint: str,
+def log_dedup_stream(logs: DataFrame, out_path: str, checkpoint: str,
                      trigger: dict | None = None) -> StreamingQuery:
     """Pass each log row whose id is NULL or not seen before; drop re-deliveries.
 
-    Within a micro-batch the first arrival of an id wins (by arrival
-    position). Ids passed by earlier batches are kept in a seen-id table,
-    which an anti join consults. Outputs and seen ids are written per batch
-    id, and a replayed batch only consults earlier batches.
+    The state store keeps, for every id, where its first row lies: the
+    micro-batch's time, then the arrival position. An id is new if all its
+    rows so far came in the current micro-batch; only its first row's position
+    leaves the state, and the rows themselves are read from the batch's files.
+    So a micro-batch costs what its own rows cost, however many came before.
+    Outputs are written per batch id.
     """
     columns = TABLES["tx_logs"].fieldNames()
-    key_order = F.struct(*[F.col(c) for c in ARRIVAL])
+    place = F.struct(F.current_timestamp().alias("batch_time"), *ARRIVAL, PATH)
+    # Rows without an id have one entry a file, which tells that the file has some.
+    nameless = F.when(F.col("log_id").isNull(), F.col(PATH)).alias("nameless")
+    first = logs.select("log_id", nameless, place.alias("place")).groupBy("log_id", "nameless").agg(
+        F.min("place").alias("first"), F.max("place.batch_time").alias("last_time"))
 
     def handle(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
-        first = (df.where(F.col("log_id").isNotNull()).groupBy("log_id")
-                 .agg(F.min_by(F.struct(*columns), key_order).alias("r"))
-                 .select("r.*"))
-        fresh = first
-        if batch_id > 0 and exists(spark, seen_path):
-            seen = spark.read.schema("log_id string, batch_id long").parquet(seen_path)
-            fresh = first.join(seen.where(F.col("batch_id") < batch_id), "log_id", "left_anti")
-        passed = df.where(F.col("log_id").isNull()).select(*columns).unionByName(fresh).persist()
-        (passed.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(out_path))
-        (passed.where(F.col("log_id").isNotNull()).select("log_id")
-         .withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(seen_path))
-        passed.unpersist()
-
-    return _start(logs, checkpoint, handle, "log_dedup", mode="append", trigger=trigger)
+        fresh = df.where("first.batch_time = last_time").select(f"first.{PATH}", "first.__pos").persist()
+        paths = [row[0] for row in fresh.select(PATH).distinct().collect()]
+        passed = spark.createDataFrame([], TABLES["tx_logs"])
+        if paths:
+            rows = spark.read.schema(TABLES["tx_logs"]).parquet(*paths).select(
+                *columns, F.col("_metadata.file_path").alias(PATH), F.col("_metadata.row_index").alias("__pos"))
+            passed = rows.where("log_id IS NULL").unionByName(
+                rows.where("log_id IS NOT NULL").join(fresh, [PATH, "__pos"], "left_semi")).select(*columns)
+        _write_batch(passed, batch_id, out_path)
+        fresh.unpersist()
+
+    return _start(first, checkpoint, handle, "log_dedup", trigger=trigger)
+
+
+def _write_batch(rows: DataFrame, batch_id: int, path: str) -> None:
+    """Store a micro-batch's rows under its number; a repeated one replaces them."""
+    (rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+
+
+# Payments for which no log arrives: a stream-stream outer join.
+
+#: Days are counted from so long before 1970 that no date lies before the first watermark.
+CLOCK_DAYS = 1_000_000
+CLOSING_DAY = 5_000_000
+#: A closing row is a payment without a date and a log without an id, both after all others. Its columns are
+#: read and not written as constants, which Spark would leave out of the waiting rows it keeps.
+CLOSING_ROWS = T.StructType([*TABLES["payment_tx"].fields, T.StructField("clock", T.TimestampType()),
+                             T.StructField("logged_id", T.StringType())])
+#: Lateness within which every date is in time, for streams that are closed at their end.
+NEVER_LATE = f"{CLOCK_DAYS - 100_000} days"
+
+
+def _clock(day: Column) -> Column:
+    """An event time for the day with this number since 1970."""
+    return F.timestamp_seconds((day.cast("long") + CLOCK_DAYS) * 86_400)
+
+
+def unlogged_payments_stream(payments: DataFrame, logs: DataFrame, closing: str, out_path: str, checkpoint: str,
+                             days: int = 7, lateness: str = NEVER_LATE, trigger: dict | None = None) -> StreamingQuery:
+    """Append every payment without a log event within ``days`` days from its date on.
+
+    Each log covers the dates whose payments it logs, repeats once, and
+    payments join on id and date. A payment waits in the state store until the
+    watermark, ``lateness`` behind the newest rows of both streams, has passed
+    its date; if no log has come by then, it is written. Rows later than that
+    count no more. ``close_streams`` ends the wait for all payments, so with
+    the default lateness no row is ever late. Payments without a date are left
+    out; those without an id are never logged.
+    """
+    spark, columns = payments.sparkSession, TABLES["payment_tx"].fieldNames()
+    spark.createDataFrame([], CLOSING_ROWS).write.mode("append").parquet(closing)
+    ends = spark.readStream.schema(CLOSING_ROWS).parquet(closing)
+    waiting = payments.where("transaction_date IS NOT NULL").select(
+        *columns, _clock(F.unix_date("transaction_date")).alias("clock")).union(ends.select(*columns, "clock"))
+    covered = F.sequence(F.floor(F.unix_seconds("event_time") / 86_400) - (days - 1), F.floor(F.unix_seconds("event_time") / 86_400))
+    logged = logs.where("transaction_id IS NOT NULL AND event_time IS NOT NULL").select(
+        F.col("transaction_id").alias("logged_id"), F.explode(covered).alias("day"))
+    logged = logged.select("logged_id", _clock(F.col("day")).alias("logged_clock")).unionByName(
+        ends.select("logged_id", F.col("clock").alias("logged_clock")))
+    logged = logged.withWatermark("logged_clock", lateness).dropDuplicates(["logged_id", "logged_clock"])
+    joined = waiting.withWatermark("clock", lateness).join(
+        logged, F.expr("transaction_id = logged_id AND clock = logged_clock"), "left_outer")
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        # Closing rows must reach the watermark, so they are left out here and not in the stream.
+        _write_batch(df.where("transaction_date IS NOT NULL").select(*columns), batch_id, out_path)
+
+    return _start(joined.where("logged_id IS NULL"), checkpoint, write, "unlogged_payments", mode="append", trigger=trigger)
+
+
+def close_streams(spark: SparkSession, closing: str) -> None:
+    """Tell the streams that watch ``closing`` that nothing more will come; they write out what waits when they run next."""
+    row = spark.range(1).select(_clock(F.lit(CLOSING_DAY)).alias("clock"), F.lit("").alias("logged_id"))
+    empty = spark.createDataFrame([], CLOSING_ROWS)
+    empty.unionByName(row, allowMissingColumns=True).coalesce(1).write.mode("append").parquet(closing)
 
 
 # Hourly windows with a per-row lateness rule.
@@ -321,3 +391,11 @@ SELECT log_id, transaction_id, timezone('UTC', event_time) AS event_time, catego
 FROM tx_logs l
 WHERE transaction_id IS NULL
    OR NOT EXISTS (SELECT 1 FROM payment_tx t WHERE t.transaction_id = l.transaction_id)"""
+
+
+UNLOGGED_PAYMENTS_SQL = """
+SELECT * FROM payment_tx p
+WHERE transaction_date IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM tx_logs l WHERE l.transaction_id = p.transaction_id
+      AND timezone('UTC', l.event_time) >= p.transaction_date
+      AND timezone('UTC', l.event_time) < p.transaction_date + INTERVAL 7 DAY)"""

@@ -12,11 +12,12 @@ from ledgerline.sources.tables import table_path
 # Columns giving each streamed row's arrival position: files in order of
 # their modification time and name, rows in file order.
 ARRIVAL = ["__file_time", "__file", "__pos"]
+PATH = "__path"
 
 
 def table_stream(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None, batches: int | None = None) -> DataFrame:
-    """Stream table ``name`` of the data folder ``folder`` with arrival-position columns.
+    """Stream table ``name`` of the data folder ``folder`` with arrival-position columns and the file's path.
 
     The table is the folder ``<name>.parquet``, or else all files in
     ``folder`` that are called ``<name>*.parquet``. With ``batches``, what is
@@ -35,4 +36,4 @@ def table_stream(spark: SparkSession, folder: str, name: str,
         *[F.col(f"`{c}`") for c in schema.fieldNames()],
         F.col("_metadata.file_modification_time").alias("__file_time"),
         F.col("_metadata.file_name").alias("__file"),
-        F.col("_metadata.row_index").alias("__pos"))
+        F.col("_metadata.row_index").alias("__pos"), F.col("_metadata.file_path").alias(PATH))

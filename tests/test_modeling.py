@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import jobs
 from ledgerline.plans import modeling
+from ledgerline.schemas import TABLES
 from tests.conftest import data_folder, duck
 
 
@@ -131,3 +132,12 @@ def test_more_than_four_segments(spark):
     seg = modeling.buyer_spend_segments(spark.read.parquet(data_folder("odd") + "/shop_orders.parquet"), k=6)
     assert {r[0] for r in seg.select("segment").distinct().collect()} == {
         "top", "high", "mid", "low", "segment_4", "segment_5"}
+
+
+def test_models_on_empty_tables_give_no_rows(spark):
+    tx, log_rows, sold = (spark.createDataFrame([], TABLES[name]) for name in ("payment_tx", "tx_logs", "shop_orders"))
+    for result, columns in (
+            (modeling.fraud_classifier_scores(tx, log_rows), ["transaction_id", "transaction_date", "fraud_score"]),
+            (modeling.daily_volume_forecast(tx), ["forecast_date", "predicted_tx_count", "predicted_total"]),
+            (modeling.buyer_spend_segments(sold), ["user_id", "order_count", "total_spent", "paid_share", "lost_share", "segment"])):
+        assert result.columns == columns and result.count() == 0

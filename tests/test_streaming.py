@@ -17,7 +17,7 @@ import pytest
 from ledgerline import jobs
 from ledgerline.operators.replace_by_key import COMPACT_EVERY, ReplaceByKeyTable
 from ledgerline.plans import replication
-from ledgerline.schemas import DAILY_ROLLUP
+from ledgerline.schemas import DAILY_ROLLUP, TABLES
 from ledgerline.streaming import jobs as streams
 from ledgerline.streaming.sources import table_stream
 from tests.conftest import assert_same_rows, data_folder, duck
@@ -104,8 +104,8 @@ def test_orphan_alerts_match_orphan_logs(spark, scratch_dir):
 def test_log_dedup_keeps_first_arrival_within_one_batch(spark, scratch_dir):
     src = os.path.join(scratch_dir, "incoming")
     deliver("odd", "tx_logs", src, PARTS)(0, PARTS)
-    out, seen = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "seen")
-    streams.run_to_end(streams.log_dedup_stream(table_stream(spark, src, "tx_logs"), out, seen,
+    out = os.path.join(scratch_dir, "out")
+    streams.run_to_end(streams.log_dedup_stream(table_stream(spark, src, "tx_logs"), out,
                                                 os.path.join(scratch_dir, "cp")))
     rows = pq.read_table(os.path.join(data_folder("odd"), "tx_logs.parquet")).to_pylist()
     passed, ids = [], set()
@@ -118,9 +118,9 @@ def test_log_dedup_keeps_first_arrival_within_one_batch(spark, scratch_dir):
 
 
 def test_log_dedup_keeps_first_arrival(spark, scratch_dir):
-    out, seen = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "seen")
+    out = os.path.join(scratch_dir, "out")
     run_in_two_goes(spark, scratch_dir, "tx_logs",
-                    lambda s, cp: streams.log_dedup_stream(s, out, seen, cp))
+                    lambda s, cp: streams.log_dedup_stream(s, out, cp))
     rows = pq.read_table(os.path.join(data_folder("odd"), "tx_logs.parquet")).to_pylist()
     passed, ids = [], set()
     for r in rows:
@@ -132,6 +132,65 @@ def test_log_dedup_keeps_first_arrival(spark, scratch_dir):
     assert_same_rows(got, passed)
 
 
+def test_log_dedup_reads_only_the_files_of_each_batch(spark, scratch_dir):
+    src, out, checkpoint = (os.path.join(scratch_dir, name) for name in ("in", "out", "cp"))
+    os.makedirs(src)
+    for batch in range(4):
+        rows = [(f"L{i}", "T", None, "c", f"first in {batch}") for i in range(batch * 10 + 10)] + [(None, "T", None, "c", "")]
+        pq.write_table(spark.createDataFrame(rows, TABLES["tx_logs"]).toArrow(), f"{src}/tx_logs-{batch}.parquet")
+        query = streams.log_dedup_stream(table_stream(spark, src, "tx_logs", 1), out, checkpoint)
+        streams.run_to_end(query)
+        assert query.lastProgress["numInputRows"] == len(rows)
+    got = spark.read.parquet(out).groupBy("batch_id", "message").count().collect()
+    assert sorted(map(tuple, got)) == sorted(
+        [(b, f"first in {b}", 10) for b in range(4)] + [(b, "", 1) for b in range(4)])
+
+
+def test_unlogged_payments_equal_the_batch_answer(spark, scratch_dir):
+    folders = {name: os.path.join(scratch_dir, name) for name in ("payment_tx", "tx_logs")}
+    add = {name: deliver("odd", name, folder, PARTS) for name, folder in folders.items()}
+    closing, out, checkpoint = (os.path.join(scratch_dir, name) for name in ("closing", "out", "cp"))
+
+    def run():
+        streams.run_to_end(streams.unlogged_payments_stream(
+            table_stream(spark, folders["payment_tx"], "payment_tx", 1), table_stream(spark, folders["tx_logs"], "tx_logs", 1),
+            closing, out, checkpoint))
+
+    # Payments arrive in two goes, and most logs long after them.
+    for payments, logs in (((0, 2), (3, 4)), ((2, PARTS), (0, 3))):
+        add["payment_tx"](*payments)
+        add["tx_logs"](*logs)
+        run()
+    assert spark.read.schema(TABLES["payment_tx"]).parquet(out).count() == 0
+    for _ in range(2):  # closing again changes nothing
+        streams.close_streams(spark, closing)
+        run()
+    got = spark.read.schema(TABLES["payment_tx"]).parquet(out).drop("batch_id").collect()
+    assert_same_rows(got, duck("odd").execute(streams.UNLOGGED_PAYMENTS_SQL).fetchall())
+
+
+def test_unlogged_payments_come_out_while_the_streams_run(spark, scratch_dir):
+    src = os.path.join(scratch_dir, "in")
+    os.makedirs(src)
+    day, written = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc), []
+    edges = {"start": 0, "last": 7 * 86400 - 1, "late": 7 * 86400, "early": -1}
+    for batch in range(3):
+        now = day + dt.timedelta(days=40 * batch)
+        payments = [(f"{name}{batch}", "u", 1.0, "USD", now.date(), 0) for name in [*edges, "none"]] + [
+            (None, "u", 2.0, None, now.date(), None), (f"undated{batch}", "u", 1.0, "USD", None, 0)]
+        logs = [("L", f"{name}{batch}", now + dt.timedelta(seconds=s), "c", "") for name, s in edges.items()] + [("L", None, None, "c", "")]
+        for name, rows in (("payment_tx", payments), ("tx_logs", logs)):
+            pq.write_table(spark.createDataFrame(rows, TABLES[name]).toArrow(), f"{src}/{name}-{batch}.parquet")
+        streams.run_to_end(streams.unlogged_payments_stream(
+            table_stream(spark, src, "payment_tx"), table_stream(spark, src, "tx_logs"), f"{scratch_dir}/closing",
+            f"{scratch_dir}/out", f"{scratch_dir}/cp", lateness="10 days"))
+        written.append(spark.read.schema(TABLES["payment_tx"]).parquet(f"{scratch_dir}/out"))
+        written[-1] = sorted((str(r.transaction_id), r.transaction_date) for r in written[-1].collect())
+    want = [[(name, (day + dt.timedelta(days=40 * b)).date()) for b in range(n)
+             for name in ("None", f"early{b}", f"late{b}", f"none{b}")] for n in range(3)]
+    assert written == [sorted(rows) for rows in want]
+
+
 def _brute_force_windows(rows, lateness):
     counts, m, timeless, dropped = {}, None, 0, 0
     for r in rows:
@@ -202,7 +261,8 @@ def test_many_batches_keep_few_rows_per_key(spark, scratch_dir):
     assert_same_rows(store.visible().drop("load_seq").collect(), [("a", last), (None, 2 * last), ("b", 7)])
 
 
-STREAM_JOBS = [name for name in dir(jobs) if name.startswith("stream_")] + ["hourly_windows_dropped_count"]
+STREAM_JOBS = [name for name in dir(jobs) if name.startswith("stream_")] + ["hourly_windows_dropped_count",
+                                                                            "unlogged_payments_stream"]
 
 
 @pytest.mark.parametrize("name", STREAM_JOBS)
