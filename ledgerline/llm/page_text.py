@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.corpus import utf8
 
-#: A comment or declaration, a tag, or text; a "<" that opens none of these is text.
+#: A comment or declaration, a tag, or text; a "<" that opens none of these is text. A quote opens a value only after "=".
 TOKENS = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)(?:>|\Z)|([^<]+|<)", re.S)
-NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|"
+    r"<(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:\"[^\"]*\"|'[^']*'|[^\s>]*)|[^>=])*+)(?:>|\Z)|([^<]+|<)", re.S)
+NAMES = re.compile(r"(?<![^\s\"'/])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 #: Elements whose content is no text of the page, up to their end tag.
 SILENT = {"script", "style", "title", "textarea", "template", "noscript", "iframe", "svg", "math", "object"}
 SILENT_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?", re.I) for tag in SILENT}
@@ -55,6 +56,9 @@ PARTS = {"blockquote", "dd", "details", "dl", "dt", "figure", "li", "ol", "pre",
 #: Characters, or share of the page's text, from which a tag path belongs to the article whatever its ratios.
 MUCH_TEXT, MUCH_SHARE = 200, 0.05
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+TEXT_PARTS = PARTS | HEADINGS | {"p", "table"}
+#: What stands beside the article's element belongs to it from this share of its text on.
+BESIDE_SHARE = 0.25
 #: Links with fewer characters on average, and a mark of punctuation in less than every second, make up a menu.
 MENU_LINK = 25
 PUNCTUATION = re.compile(r"[.,;:!?…。、，！？]")
@@ -79,6 +83,13 @@ def _surrounds(tag: str, attributes: str, around: list[str]) -> frozenset[str] |
     return frozenset(found) or None
 
 
+def _about_its_text(names: frozenset[str]) -> bool:
+    """Whether names may tell what a part of an article is about, as in "share-prices", where the last word counts."""
+    last = [NAME_WORDS.findall(name)[-1].lower() for name in names if NAME_WORDS.search(name)]
+    return not any(REMARKS.search(name) for name in names) and not any(
+        {word, word.removesuffix("s")} & ASIDE_NAMES for word in last)
+
+
 def _wrappers(blocks: list[tuple], holders: set[str], landmark: bool) -> set[str]:
     """Names that do not set an element aside on this page, as most of its text is in elements so named.
 
@@ -86,36 +97,43 @@ def _wrappers(blocks: list[tuple], holders: set[str], landmark: bool) -> set[str
     page has a ``landmark`` that no name sets aside, only these can qualify.
     """
     total, held = 0, defaultdict(int)
-    for _, text, linked, marks in blocks:
+    for _, text, linked, marks, _ in blocks:
         if not linked and all(marks) and all(not REMARKS.search(name) or name in holders for own in marks for name in own):
             total += len(text)
             for name in frozenset().union(*marks):
                 held[name] += len(text)
     wrappers = {name for name, size in held.items() if 2 * size > total and (name in holders or not landmark)}
-    if any(not linked and all(own & wrappers for own in marks) for _, _, linked, marks in blocks):
+    if any(not linked and all(own & wrappers for own in marks) for _, _, linked, marks, _ in blocks):
         return wrappers
-    return {name for _, _, _, marks in blocks for own in marks for name in own}
+    return {name for _, _, _, marks, _ in blocks for own in marks for name in own}
 
 
-def text_blocks(html: str) -> list[tuple[tuple[str, ...], str, int, bool]]:
-    """Blocks of text in page order: tag path, text, links if they hold most of it, whether outside the article.
+def text_blocks(html: str) -> list[tuple[tuple[str, ...], str, int, bool, tuple[int, ...]]]:
+    """Blocks of text in page order: tag path, text, links if they hold most of it, whether outside the article,
+    and the numbers of the elements on the path.
 
     Paths leave out inline elements. Unclosed paragraphs, list items and
     cells end where the next begins; an end tag closes everything up to its
     start tag and is ignored without one. A name such as "sidebar" sets an
-    element aside unless it turns out to hold most of the page's text. What a silent element holds is not
-    read as tags, since a script may compare with "<".
+    element aside unless it turns out to hold most of the page's text, or names
+    what a part of an article with mostly whole sentences is about. What a
+    silent element holds is not read as tags, since a script may compare with "<".
     """
-    stack: list[tuple[str, frozenset[str] | None]] = []
+    stack: list[tuple[str, frozenset[str] | None, int]] = []
+    topics: dict[int, int] = {}
     blocks, parts, linked, total, links = [], [], 0, 0, 0
-    holders, landmark, position, in_link = set(), False, 0, False
+    holders, landmark, position, in_link, opened = set(), False, 0, False, 0
 
     def close_block():
         nonlocal parts, linked, total, links
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            path = tuple(tag for tag, _ in stack if tag not in INLINE)
-            blocks.append((path, text, max(links, 1) if 2 * linked > total else 0, [own for _, own in stack if own is not None]))
+            path = [(tag, number) for tag, _, number in stack if tag not in INLINE]
+            mostly_linked = max(links, 1) if 2 * linked > total else 0
+            marks = [(own, number) for _, own, number in stack if own is not None]
+            blocks.append((tuple(tag for tag, _ in path), text, mostly_linked, marks, tuple(number for _, number in path)))
+            for number in topics.keys() & {number for _, number in marks}:
+                topics[number] += len(text) if not mostly_linked and PUNCTUATION.search(text) else -len(text)
         parts, linked, total, links = [], 0, 0, 0
 
     while match := TOKENS.match(html, position):
@@ -125,7 +143,7 @@ def text_blocks(html: str) -> list[tuple[tuple[str, ...], str, int, bool]]:
             parts.append(text)
             size = len(text.strip())
             total += size
-            linked += size * (in_link and any(tag == "a" for tag, _ in stack))
+            linked += size * (in_link and any(tag == "a" for tag, *_ in stack))
         elif tag is not None:
             tag = tag.lower()
             if tag not in INLINE:
@@ -134,7 +152,7 @@ def text_blocks(html: str) -> list[tuple[tuple[str, ...], str, int, bool]]:
                 in_link = not ending and "href" in attributes.lower()
                 links += in_link
             if ending:
-                if any(tag == open_tag for open_tag, _ in stack):
+                if any(tag == open_tag for open_tag, *_ in stack):
                     while stack.pop()[0] != tag:
                         pass
             elif tag in SILENT:
@@ -144,21 +162,25 @@ def text_blocks(html: str) -> list[tuple[tuple[str, ...], str, int, bool]]:
             elif tag not in VOID and len(stack) < DEEPEST:
                 while stack and (stack[-1][0] in CLOSES.get(tag, ()) or tag in CLOSES and stack[-1][0] in INLINE):
                     stack.pop()
-                around = [open_tag for open_tag, _ in stack]
-                own = _surrounds(tag, attributes, around)
+                around = [open_tag for open_tag, *_ in stack]
+                own, opened = _surrounds(tag, attributes, around), opened + 1
                 if own and ("article" in around or "main" in around):
                     holders.update(name for name in own if not REMARKS.search(name))
+                    if _about_its_text(own) and tag not in ASIDE:
+                        topics[opened] = 0
                 if tag in LANDMARKS:
-                    marks = [names for _, names in stack if names is not None]
+                    marks = [names for _, names, _ in stack if names is not None]
                     landmark = landmark or not marks
                     holders.update(name for names in marks for name in names if tag != "article" or not REMARKS.search(name))
-                stack.append((tag, own))
+                stack.append((tag, own, opened))
     close_block()
+    blocks = [(path, text, links, [own for own, number in marks if topics.get(number, 0) <= 0], elements)
+              for path, text, links, marks, elements in blocks]
     wrappers = _wrappers(blocks, holders, landmark)
-    return [(path, text, links, not all(own & wrappers for own in marks)) for path, text, links, marks in blocks]
+    return [(path, text, links, not all(own & wrappers for own in marks), elements) for path, text, links, marks, elements in blocks]
 
 
-def _menus(blocks: list[tuple[tuple[str, ...], str, int, bool]]) -> list[bool]:
+def _menus(blocks: list[tuple]) -> list[bool]:
     """Whether each block belongs to a run of links that are short and without punctuation on its tag path.
 
     Headings are no menu, nor is a list that a heading or a colon announces within an article, such as its sources.
@@ -169,7 +191,7 @@ def _menus(blocks: list[tuple[tuple[str, ...], str, int, bool]]) -> list[bool]:
         announced = before and {"article", "main"} & set(run[0][0]) and (
             HEADINGS & set(before[0]) and "h1" not in before[0] or before[1].endswith((":", "：")))
         ratios = defaultdict(lambda: [0, 0, 0])
-        for path, text, links, _ in run if is_run and not announced else ():
+        for path, text, links, *_ in run if is_run and not announced else ():
             own = ratios[path]
             own[0] += links
             own[1] += len(text)
@@ -187,17 +209,18 @@ def main_text(html: str) -> str:
     Each tag path gets two ratios: characters of text per block, and marks of
     punctuation per block. Both are smoothed with the paths around them in the
     page and multiplied, so that paths with long, punctuated text stand out.
-    The paths above the mean mark the article: all blocks under the lowest
-    element that holds them belong to it, headings and short lines included,
-    but for menus and the parts that surround an article. Without an
-    article or main element around them, paths with much text count as well,
-    since a single long quotation can lift the mean above all other text.
+    The paths above the mean mark the article: all blocks in the element that
+    holds them belong to it, headings and short lines included, but for menus
+    and the parts that surround an article. Without an article or main element
+    around them, paths with much text count as well, since a single long
+    quotation can lift the mean above all other text, and the element is the
+    one that holds most of their text.
     """
     blocks = text_blocks(html)
     menus = _menus(blocks)
-    unlinked = any(not (linked or aside) for _, _, linked, aside in blocks)
+    unlinked = any(not (linked or aside) for _, _, linked, aside, _ in blocks)
     sums: dict[tuple[str, ...], list[int]] = defaultdict(lambda: [0, 0, 0])
-    for (path, text, linked, aside), menu in zip(blocks, menus):
+    for (path, text, linked, aside, _), menu in zip(blocks, menus):
         if not (aside or menu or linked and unlinked):
             own = sums[path]
             own[0] += len(text)
@@ -219,9 +242,11 @@ def main_text(html: str) -> str:
     if root is None:
         much = min(MUCH_TEXT, MUCH_SHARE * sum(size for size, _, _ in sums.values()))
         content = [path for path in order if fused[path] >= mean or sums[path][0] >= much]
-        root = _shared_element(content)
-    return "\n".join(text for (path, text, _, aside), menu in zip(blocks, menus)
-                     if path[:len(root)] == root and not aside and not (menu and path not in content))
+        article = _article_blocks(blocks, [not (block[3] or menu) and block[0] in content for block, menu in zip(blocks, menus)])
+    else:
+        article = [block[0][:len(root)] == root for block in blocks]
+    return "\n".join(text for (path, text, _, aside, _), menu, own in zip(blocks, menus, article)
+                     if own and not aside and not (menu and path not in content))
 
 
 def _article_element(paths: list[tuple[str, ...]]) -> tuple[str, ...] | None:
@@ -234,14 +259,30 @@ def _article_element(paths: list[tuple[str, ...]]) -> tuple[str, ...] | None:
     return None
 
 
-def _shared_element(paths: list[tuple[str, ...]]) -> tuple[str, ...]:
-    """The lowest element that holds all the paths and is no mere part of a text."""
-    shared = 0
-    while all(len(path) > shared + 1 and path[shared] == paths[0][shared] for path in paths):
-        shared += 1
-    root = paths[0][:shared]
-    parts = [i for i, tag in enumerate(root) if tag in PARTS]
-    return root[:parts[0]] if parts else root
+def _article_blocks(blocks: list[tuple], content: list[bool]) -> list[bool]:
+    """Which blocks belong to the article of a page that does not mark it, given those on its tag paths.
+
+    Goes down from the page to the element that holds most of that text, as
+    long as what stands beside it is short and has no main heading. Headings,
+    paragraphs, quotations and the like are the text of the element they stand in.
+    """
+    chosen = list(range(len(blocks)))
+    for depth in range(DEEPEST):
+        parts: dict[int, list[int]] = defaultdict(list)
+        for i in chosen:
+            path, numbers = blocks[i][0], blocks[i][4]
+            parts[numbers[depth] if len(path) > depth and path[depth] not in TEXT_PARTS else 0].append(i)
+        held = {number: sum(len(blocks[i][1]) for i in own if content[i]) for number, own in parts.items()}
+        heads = {number: {tag for i in own if not blocks[i][3] for tag in HEADINGS & set(blocks[i][0][depth:])}
+                 for number, own in parts.items()}
+        largest = max(held, key=held.get)
+        kept = [number for number, own in parts.items() if number == largest or held[number] >= BESIDE_SHARE * held[largest]
+                or "h1" in heads[number] or heads[number] and not heads[largest] and own[0] < parts[largest][0]]
+        chosen = sorted(i for number in kept for i in parts[number])
+        if kept != [largest] or not largest:
+            break
+    own = set(chosen)
+    return [i in own for i in range(len(blocks))]
 
 
 def page_text(html: Column) -> Column:

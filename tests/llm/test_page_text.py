@@ -87,6 +87,28 @@ def test_text_after_scripts_that_compare():
     assert main_text(html) == f"{LONG}\n{MORE}"
 
 
+def test_quotes_open_values_only_after_an_equals_sign():
+    html = page(f"""<article><p>See <a href=/it's-here>this</a>. {LONG}</p><p title="5" tall">{MORE}</p>
+        <p data-x='a>b' id=q"r title = "x > y">It's 5 o'clock.</p><img alt="></article><p>{LONG}</p>""")
+    assert main_text(html).startswith(f"See this. {LONG}\n{MORE}\nIt's 5 o'clock.")
+
+
+def test_unnamed_neighbours_of_an_unmarked_article():
+    story = "".join(f"<p>{text}</p>" for text in [LONG, MORE] * 10)
+    want = "\n".join(["Ferry", *[LONG, MORE] * 10])
+    legal = " ".join(["All rights reserved; no part may be copied, kept or passed on."] * 4)
+    for before, after in (("<div>Harbour Post, since 1901.</div>", f"<div>{legal}</div>"), (f"<section>{legal}</section>", ""),
+                          ("<div><p>Sign in, or join.</p></div>", f"<div><h4>Most read</h4><p>{MORE}</p></div>")):
+        assert main_text(page(f"{before}<div><h1>Ferry</h1>{story}</div>{after}")) == want
+        assert main_text(page(f"<div>{before}<div><div><h1>Ferry</h1></div><div>{story}</div></div>{after}</div>")) == want
+
+
+def test_parts_named_for_what_they_are_about():
+    about = "".join(f'<div class="{name}"><p>{MORE}</p></div>' for name in ("share-prices", "social-impact", "ad-industry"))
+    rest = '<div class="share-buttons"><a href=a>Post</a> <a href=b>Mail</a></div><div class="related"><p>Read this, too.</p></div>'
+    assert main_text(page(f"<article><p>{LONG}</p>{about}{rest}</article>")) == "\n".join([LONG, MORE, MORE, MORE])
+
+
 def test_broken_and_empty_pages(spark):
     cut = f"<html><body><article><p>{LONG}<p><b>{MORE}</b"
     texts = [None, "", "   ", "<html></html>", "plain words < 3 only", cut, page("<script>never closed"), "<p>" * 5000 + LONG,
