@@ -151,8 +151,8 @@ def new_turns() -> Column:
     turns = F.split(F.col("text"), TURN_END)
     added = F.slice(turns, F.col("n_repeated") + 1, F.size(turns) - 1 - F.col("n_repeated"))
     return F.transform(added, lambda turn: F.struct(
-        unescape(F.replace(F.regexp_extract(turn, r"^<turn>(.*)\n", 1), F.lit("&#10;"), F.lit("\n"))).alias("role"),
-        unescape(F.regexp_replace(turn, r"^<turn>.*\n", "")).alias("text")))
+        unescape(F.replace(F.regexp_extract(turn, r"^<turn>([^\n]*)\n", 1), F.lit("&#10;"), F.lit("\n"))).alias("role"),
+        unescape(F.regexp_replace(turn, r"^<turn>[^\n]*\n", "")).alias("text")))
 
 
 def trained_text() -> Column:

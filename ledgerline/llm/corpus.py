@@ -31,6 +31,11 @@ def bucket(column: str, parts: int) -> Column:
     return F.crc32(F.col(column).cast("string").cast("binary")) % parts
 
 
+def all_columns(df: DataFrame) -> list[Column]:
+    """Every column of ``df``, whatever its name."""
+    return [F.col("`" + name.replace("`", "``") + "`") for name in df.columns]
+
+
 def fresh_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores added until no column of ``df`` has it."""
     taken = {column.lower() for column in df.columns}

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.corpus import fresh_name
+from ledgerline.llm.corpus import all_columns, fresh_name
 from ledgerline.session import stored
 
 #: Bits per dimension: each is cut into 32 ranges with about as many rows.
@@ -93,14 +93,16 @@ def cut_shards(docs: DataFrame, dimensions: list[str], shards: int, id_col: str
     into runs, so each shard spans a narrow range of every dimension and a
     filter on any of them skips most files. Counts differ by one at most;
     slots count from zero without gaps. Nulls sort first; ties are spread by a
-    hash of the id, so a large group of equal rows does not meet in one task.
-    With fewer rows than shards the rest stay empty.
+    hash of the id and then by their place in the input, so a large group of
+    equal rows does not meet in one task. With fewer rows than shards the rest
+    stay empty. Columns of ``docs`` called ``shard`` or ``slot`` stay, and the
+    new ones get an underscore.
     """
-    curve, tie, row = (fresh_name(docs, name) for name in ("curve", "tie", "row"))
-    placed = docs.withColumns({curve: along_curve(docs, dimensions), tie: F.xxhash64(id_col)})
-    placed = placed.repartitionByRange(curve, tie).sortWithinPartitions(curve, tie)
+    curve, tie, at, row = (fresh_name(docs, name) for name in ("curve", "tie", "at", "row"))
+    placed = docs.withColumns({curve: along_curve(docs, dimensions), tie: F.xxhash64(id_col), at: F.monotonically_increasing_id()})
+    placed = placed.repartitionByRange(curve, tie, at).sortWithinPartitions(curve, tie, at)
     # The id holds the number of the sorted partition above the row's place in it.
-    ordered = stored(placed.drop(curve, tie).withColumn(row, F.monotonically_increasing_id()), "curve_shards")
+    ordered = stored(placed.drop(curve, tie, at).withColumn(row, F.monotonically_increasing_id()), "curve_shards")
     run = F.shiftright(row, ROW_BITS)
     counts = dict(ordered.groupBy(run.alias("run")).count().collect())
     before, total = {}, 0
@@ -111,11 +113,11 @@ def cut_shards(docs: DataFrame, dimensions: list[str], shards: int, id_col: str
     starts = ordered.sparkSession.createDataFrame(list(before.items()), f"`{of}` long, `{place}` long")
     placed = ordered.join(F.broadcast(starts), run == F.col(of)).withColumn(
         place, F.col(place) + F.col(row).bitwiseAND((1 << ROW_BITS) - 1))
-    shard = F.expr(f"CAST(`{place}` * {shards} DIV {max(total, 1)} AS INT)").alias("shard")
+    shard = F.expr(f"CAST(`{place}` * {shards} DIV {max(total, 1)} AS INT)").alias(fresh_name(docs, "shard"))
     first = F.expr(f"({place} * {shards} DIV {max(total, 1)} * {total} + {shards - 1}) DIV {shards}")
-    return placed.select(*docs.columns, shard, (F.col(place) - first).alias("slot"))
+    return placed.select(*all_columns(docs), shard, (F.col(place) - first).alias(fresh_name(docs, "slot")))
 
 
-def write_shards(sharded: DataFrame, path: str) -> None:
+def write_shards(sharded: DataFrame, path: str, shard_col: str = "shard") -> None:
     """Write one folder per shard; tasks write the stretches they hold, in curve order."""
-    sharded.write.partitionBy("shard").parquet(path)
+    sharded.write.partitionBy(shard_col).parquet(path)

@@ -170,8 +170,8 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "do
                         text_col: str = "text") -> DataFrame:
     """The documents without any benchmark passage, with all their columns."""
     hits = benchmark_hits(docs, benchmark, id_col, text_col).where(F.size("spans") > 0)
-    hits = stored(hits.select(F.col(id_col).alias("hit_id"), F.col("text_hash").alias("hit_hash")).distinct(),
-                  "decontamination")
+    hit_id, hit_hash = fresh_name(docs, "hit_id"), fresh_name(docs, "hit_hash")
+    hits = stored(hits.select(F.col(id_col).alias(hit_id), F.col("text_hash").alias(hit_hash)).distinct(), "decontamination")
     text_hash = fresh_name(docs, "text_hash")
-    same = F.col(id_col).eqNullSafe(F.col("hit_id")) & (F.col(text_hash) == F.col("hit_hash"))
+    same = F.col(id_col).eqNullSafe(F.col(hit_id)) & (F.col(text_hash) == F.col(hit_hash))
     return docs.withColumn(text_hash, F.xxhash64(text_col)).join(hits, same, "left_anti").drop(text_hash)

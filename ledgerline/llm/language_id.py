@@ -20,7 +20,9 @@ UNDETERMINED = "und"
 LONGEST_GRAM = 5
 #: A word or n-gram is known from this many occurrences on.
 LEAST_SEEN = 3
-WORDS = re.compile(r"[^\W\d_]+")
+#: Signs such as ½ and ², which regular expressions take for letters.
+NUMBER_SIGNS = "".join(c for c in map(chr, range(0x3000)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+WORDS = re.compile(rf"[^\W\d_{NUMBER_SIGNS}]+")
 
 
 def grams(word: str, size: int) -> list[str]:
@@ -115,16 +117,18 @@ def fit_language_model(docs: DataFrame, max_texts: int = 1500, id_col: str = "do
                        lang_col: str = "lang") -> LanguageModel:
     """Learn from about ``max_texts`` texts of each language, taken by a hash of id and text.
 
-    Rows without a language are ignored; without any labelled row the model
+    Repeated rows count once there, so rows with one id or none stay within
+    the bound. Rows without a language are ignored; without any labelled row the model
     knows no language and answers ``und``.
     """
     rows = docs.where(F.col(lang_col).isNotNull()).select(
-        F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(F.lit("language"), id_col).alias("order"))
+        F.col(lang_col).alias("lang"), F.col(text_col).alias("text"),
+        F.xxhash64(F.lit("language"), id_col, text_col).alias("order"))
     sizes = rows.groupBy("lang").agg(F.count("*").alias("texts"))
     share = F.pmod("order", F.lit(1_000_000)) * F.col("texts") < 1_000_000 * max_texts
     # One row a language: broadcast, so that texts are filtered where they are read.
-    sample = stored(rows.join(F.broadcast(sizes), "lang").where(share).select("lang", "text"), "language_id")
-    return train_language_model([tuple(row) for row in sample.collect()])
+    sample = stored(rows.join(F.broadcast(sizes), "lang").where(share).select("lang", "text", "order").distinct(), "language_id")
+    return train_language_model([tuple(row) for row in sample.select("lang", "text").collect()])
 
 
 def detected_language(model: LanguageModel, text: Column) -> Column:

@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.corpus import fresh_name
+from ledgerline.llm.corpus import all_columns, fresh_name
 from ledgerline.session import stored
 
 #: Documents of one source and size are spread over so many slices, so that no group of copies meets in one task.
@@ -106,10 +106,11 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     share out ``share`` times all words; no source gets more than ``most``
     times its words and no document more than ``most`` copies. Adds a struct
     column ``mix`` with ``size``, ``source_size``, ``target`` and ``copies`` to
-    every row. Null and empty texts have size zero and stay once. Copies
+    every row, called ``mix_`` if ``docs`` has a ``mix``. Null and empty texts have size zero and stay once. Copies
     depend on ids and texts alone, so a rerun takes the same ones.
     """
-    key, size, piece, order = (fresh_name(docs, n) for n in ("mix_source", "mix_size", "mix_slice", "mix_order"))
+    names = "mix", "mix_source", "mix_size", "mix_slice", "mix_order"
+    mix, key, size, piece, order = (fresh_name(docs, name) for name in names)
     rows = docs.withColumns({
         key: F.coalesce(F.concat(F.lit("="), F.col(source_col).cast("string")), F.lit("")),
         size: word_count(text_col), order: F.xxhash64(F.col(id_col), F.col(text_col))})
@@ -122,7 +123,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
         F.sum(words).cast("double").alias("total"), F.min(F.when(F.col("size") > 0, F.col("size"))).alias("smallest"),
         (F.sum(words) / F.sum("documents")).alias("average")).toPandas()
     if sources.empty:
-        return docs.withColumn("mix", F.lit(None).cast("struct<size:long, source_size:long, target:double, copies:int>"))
+        return docs.withColumn(mix, F.lit(None).cast("struct<size:long, source_size:long, target:double, copies:int>"))
     sources = sources.fillna({"smallest": 1}).sort_values(
         "source_key", key=lambda keys: keys.map(lambda k: (k == "", k.encode("utf8")))).reset_index(drop=True)
     turn = np.resize(np.array(weights, float), len(sources))
@@ -142,16 +143,17 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     quotas = stored(shared.select("source_key", "size", "slice", "in_slice", part.alias("copies")), "mixing")
     quotas = quotas.join(solved.select("source_key", "total", "target"), "source_key").select(
         F.col("source_key").alias(key), F.col("size").alias(size), F.col("slice").alias(piece),
-        F.struct("in_slice", "copies", "total", "target").alias("mix"))
+        F.struct("in_slice", "copies", "total", "target").alias(mix))
     place = F.expr(f"row_number() OVER (PARTITION BY `{key}`, `{size}`, `{piece}` ORDER BY `{order}`, `{id_col}`)")
-    copies = F.expr("mix.copies DIV mix.in_slice") + (place <= F.expr("mix.copies % mix.in_slice")).cast("int")
-    return rows.join(quotas, [key, size, piece]).withColumn("mix", F.struct(
-        F.col(size).alias("size"), F.col("mix.total").cast("long").alias("source_size"),
-        F.col("mix.target").alias("target"), copies.cast("int").alias("copies"))).select(*docs.columns, "mix")
+    copies = F.expr(f"{mix}.copies DIV {mix}.in_slice") + (place <= F.expr(f"{mix}.copies % {mix}.in_slice")).cast("int")
+    return rows.join(quotas, [key, size, piece]).withColumn(mix, F.struct(
+        F.col(size).alias("size"), F.col(f"{mix}.total").cast("long").alias("source_size"),
+        F.col(f"{mix}.target").alias("target"), copies.cast("int").alias("copies"))).select(*all_columns(docs), mix)
 
 
 def take_copies(docs: DataFrame, **options) -> DataFrame:
     """The mixed corpus: each document as often as ``mix_sources`` says, with the columns of ``docs``."""
-    copies = F.explode(F.sequence(F.lit(1), F.col("mix.copies")))
-    mixed = mix_sources(docs, **options).where("mix.copies > 0")
-    return mixed.select(*docs.columns, copies.alias(fresh_name(docs, "copy"))).select(*docs.columns)
+    mix = fresh_name(docs, "mix")
+    copies = F.explode(F.sequence(F.lit(1), F.col(f"{mix}.copies")))
+    mixed = mix_sources(docs, **options).where(f"{mix}.copies > 0")
+    return mixed.select(*all_columns(docs), copies.alias(fresh_name(docs, "copy"))).select(*all_columns(docs))

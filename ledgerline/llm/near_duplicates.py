@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from ledgerline.llm.components import connected_components
+from ledgerline.operators.components import connected_components
 from ledgerline.llm.corpus import fresh_name, utf8
 from ledgerline.session import stored
 
@@ -188,10 +188,11 @@ def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     stays, and of fully repeated rows one.
     """
     groups = near_duplicate_groups(docs, id_col, text_col, shingle_words, max_bits)
-    first = F.min(F.struct(F.col(id_col).isNull(), F.col(id_col).alias("kept_id"), F.col("text_hash").alias("kept_hash")))
-    kept = stored(groups.groupBy("root").agg(first.alias("first")).select("first.kept_id", "first.kept_hash"),
+    kept_id, kept_hash = fresh_name(docs, "kept_id"), fresh_name(docs, "kept_hash")
+    first = F.min(F.struct(F.col(id_col).isNull(), F.col(id_col).alias(kept_id), F.col("text_hash").alias(kept_hash)))
+    kept = stored(groups.groupBy("root").agg(first.alias("first")).select(f"first.{kept_id}", f"first.{kept_hash}"),
                   "near_duplicates")
     text_hash = fresh_name(docs, "text_hash")
     hashed = docs.withColumn(text_hash, F.xxhash64(text_col))
-    same = F.col(id_col).eqNullSafe(F.col("kept_id")) & (F.col(text_hash) == F.col("kept_hash"))
+    same = F.col(id_col).eqNullSafe(F.col(kept_id)) & (F.col(text_hash) == F.col(kept_hash))
     return hashed.join(kept, same, "left_semi").dropDuplicates([id_col, text_hash]).drop(text_hash)

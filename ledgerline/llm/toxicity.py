@@ -191,46 +191,64 @@ def best_threshold(scores: np.ndarray, toxic: np.ndarray) -> float:
     return float(min(zip(missed + alarms, np.abs(cuts - 0.5), cuts))[2])
 
 
-def calibrate(model: ToxicityModel, texts: list[bytes], toxic: np.ndarray, languages: list[str],
-              least: int = 30) -> None:
-    """Shift the scores so that one half is the best threshold overall, then find each language's own.
+def calibrate(model: ToxicityModel, texts: list[bytes], toxic: np.ndarray) -> None:
+    """Shift the scores so that one half is the best threshold overall."""
+    scores = np.concatenate([model.scores([text]) for text in texts])
+    overall = np.clip(best_threshold(scores, toxic), 0.01, 0.99)
+    model.bias -= float(np.log(overall / (1 - overall)))
 
-    Languages with fewer than ``least`` toxic or clean texts keep one half:
-    a threshold learnt from a few texts would turn on any odd one.
-    """
-    def scores():
-        return np.concatenate([model.scores([text]) for text in texts])
 
-    overall = np.clip(best_threshold(scores(), toxic), 0.01, 0.99)
-    model.bias -= float(np.log(overall / (1 - overall)))
-    shifted, languages = scores(), np.array(languages, object)
-    for language in sorted({x for x in languages if x is not None}):
-        own = languages == language
-        if min(toxic[own].sum(), (~toxic[own]).sum()) >= least:
-            model.thresholds[language] = best_threshold(shifted[own], toxic[own])
+def language_thresholds(scored: DataFrame, least: int = 30, bins: int = 1000) -> dict[str, float]:
+    """The best threshold of each language, from all rows with ``lang``, ``toxic`` and ``score``.
+
+    Rows are counted by language, label and range of scores. Languages with
+    fewer than ``least`` toxic or clean rows have none: it would turn on any odd one.
+    """
+    toxic = F.col("toxic").cast("long")
+    cells = scored.where("lang IS NOT NULL").groupBy("lang", F.floor(F.col("score") * bins).cast("int").alias("bin")).agg(
+        F.sum(toxic).alias("toxic"), F.sum(1 - toxic).alias("clean"))
+    enough = F.least(F.sum("toxic"), F.sum("clean")) >= least
+    sums = cells.groupBy("lang").agg(F.collect_list(F.struct("bin", "toxic", "clean")).alias("cells"), enough.alias("enough"))
+    thresholds = {}
+    for lang, own in sums.where("enough").select("lang", "cells").collect():
+        counts = np.zeros((bins + 2, 2), np.int64)
+        for cell in own:
+            counts[cell.bin + 1] = cell.toxic, cell.clean
+        errors = np.cumsum(counts[:-1, 0]) + counts[:, 1].sum() - np.cumsum(counts[:-1, 1])
+        cuts = np.arange(bins + 1) / bins
+        thresholds[lang] = float(min(zip(errors, np.abs(cuts - 0.5), cuts))[2])
+    return thresholds
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_texts: int = 6000, id_col: str = "doc_id",
                  text_col: str = "text", lang_col: str = "lang", label_col: str = "toxic") -> ToxicityModel:
-    """Train on at most about ``max_texts`` labelled texts, and calibrate on a quarter of them.
-
-    The sample is taken by a hash of the id. With fewer than two labels of
-    either kind nothing can be learnt and every text gets the same low score.
+    """Train on at most about ``max_texts`` labelled texts, and set thresholds by all the others.
+
+    The sample is taken by a hash of id and text, and repeated rows count once
+    in it, so documents with one id stay within the bound. A quarter of it
+    centres the scores; then every labelled row that the network was not
+    trained on is scored, and each language gets its own threshold. With
+    fewer than two labels of either kind nothing can be learnt and every text
+    gets the same low score.
     """
     known = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
-    known = known.groupBy(id_col).agg(F.max(label_col).alias("label"))
-    share = max_texts / max(known.count(), max_texts)
-    known = known.where(F.pmod(F.xxhash64(F.lit("toxicity"), id_col), F.lit(1_000_000)) < share * 1_000_000)
+    known = known.groupBy(id_col).agg((F.max(label_col) == 1).alias("toxic"))
     rows = docs.select(id_col, F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).join(known, id_col)
-    rows = stored(rows.select(F.xxhash64(id_col, "text").alias("place"), "text", "lang", "label"), "toxicity")
-    rows = sorted(map(tuple, rows.collect()), key=lambda row: row[0])
-    texts = [(row[1] or "").encode() for row in rows]
-    toxic = np.array([row[3] == 1 for row in rows], bool)
-    fitted = np.array([row[0] % 4 != 0 for row in rows], bool)
-    model = train([text for text, own in zip(texts, fitted) if own], toxic[fitted])
-    rest = np.flatnonzero(~fitted)
-    if 0 < toxic[rest].sum() < len(rest):
-        calibrate(model, [texts[i] for i in rest], toxic[rest], [rows[i][2] for i in rest])
+    share = max_texts / max(rows.count(), max_texts)
+    place = F.xxhash64(F.lit("toxicity"), id_col, "text")
+    rows = rows.select("text", "lang", "toxic", place.alias("place"))
+    sampled = F.pmod("place", F.lit(1_000_000)) < share * 1_000_000
+    fitted = sampled & (F.pmod(F.shiftright("place", 32), F.lit(4)) != 0)
+    sample = stored(rows.where(sampled).withColumn("fitted", fitted).distinct(), "toxicity")
+    sample = sorted(map(tuple, sample.select("place", "text", "toxic", "fitted").collect()), key=lambda row: row[0])
+    parts = [[row for row in sample if row[3] == own] for own in (True, False)]
+    (texts, toxic), (rest, marks) = [([(row[1] or "").encode() for row in part], np.array([row[2] for row in part], bool))
+                                     for part in parts]
+    model = train(texts, toxic)
+    if 0 < marks.sum() < len(marks):
+        calibrate(model, rest, marks)
+        scored = rows.where(~fitted).select("lang", "toxic", toxicity_score(model, F.col("text")).alias("score"))
+        model.thresholds = language_thresholds(scored)
     return model
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.corpus import fresh_name
+from ledgerline.llm.corpus import all_columns, fresh_name
 
 
 def validity_intervals(events: DataFrame) -> DataFrame:
@@ -15,12 +15,13 @@ def validity_intervals(events: DataFrame) -> DataFrame:
     ``pattern``, ``change`` (``add`` or ``remove``) and ``changed_at``. An entry
     counts from its addition to the next removal, or for good. Adding what is
     listed and removing what is not change nothing; of an addition and a
-    removal at one time the removal counts last. Rows with a null pattern or
+    removal at one time the removal counts last. Hosts are compared without
+    regard to case, paths with it. Rows with a null pattern or
     time are ignored.
     """
     key = Window.partitionBy("list_name", "effect", "pattern").orderBy("changed_at", "change")
-    known = events.where("pattern IS NOT NULL AND changed_at IS NOT NULL").withColumn("pattern", F.lower(F.rtrim(
-        F.col("pattern"), F.lit("/")))).distinct()
+    known = events.where("pattern IS NOT NULL AND changed_at IS NOT NULL").withColumn("pattern", F.concat(
+        F.lower(F.regexp_extract("pattern", "^[^/]*", 0)), F.regexp_extract("pattern", "^[^/]*(/.*?)?/*$", 1))).distinct()
     turns = known.withColumn("before", F.lag("change").over(key)).where("NOT change <=> before")
     return turns.withColumn("until", F.lead("changed_at").over(key)).where("change = 'add'").select(
         "list_name", "effect", "pattern", F.col("changed_at").alias("since"), "until")
@@ -41,7 +42,7 @@ def _patterns_of(url: Column, depth: int) -> Column:
     labels = F.split(host, r"\.")
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)),
                           lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    path = F.lower(F.regexp_extract(url, r"//[^/?#]*/([^?#]*)", 1))
+    path = F.regexp_extract(url, r"//[^/?#]*/([^?#]*)", 1)
     steps = F.slice(F.split(path, "/"), 1, max(depth, 1))
     prefixes = F.transform(F.sequence(F.lit(1), F.size(steps)),
                            lambda i: F.concat_ws("/", host, F.array_join(F.slice(steps, F.lit(1), i), "/")))
@@ -56,7 +57,8 @@ def listed_at_fetch(captures: DataFrame, events: DataFrame, url_col: str = "url"
     capture meets one row that holds its URL's intervals, and the ones open
     at fetch time count. A pattern is a domain, which covers its subdomains,
     or a host with a path prefix. Allowing outweighs blocking. A null URL or
-    time, and a URL without a host, is on no list.
+    time, and a URL without a host, is on no list. Columns of ``captures`` with
+    these names stay, and the new ones get an underscore.
     """
     intervals = validity_intervals(events)
     depth = intervals.agg(F.max(F.size(F.split("pattern", "/")) - 1)).first()[0] or 0
@@ -69,5 +71,5 @@ def listed_at_fetch(captures: DataFrame, events: DataFrame, url_col: str = "url"
     matched = captures.join(covering, F.col(url_col) == F.col(url), "left")
     effects = F.coalesce(F.transform(active, lambda x: x["effect"]), F.array().cast("array<string>"))
     lists = F.coalesce(F.transform(active, lambda x: x["list_name"]), F.array().cast("array<string>"))
-    return matched.select(*captures.columns, F.array_sort(F.array_distinct(lists)).alias("lists"),
-                          (F.array_contains(effects, "block") & ~F.array_contains(effects, "allow")).alias("blocked"))
+    return matched.select(*all_columns(captures), F.array_sort(F.array_distinct(lists)).alias(fresh_name(captures, "lists")),
+                          (F.array_contains(effects, "block") & ~F.array_contains(effects, "allow")).alias(fresh_name(captures, "blocked")))

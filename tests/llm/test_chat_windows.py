@@ -83,5 +83,13 @@ def test_answers_keep_their_question(spark):
     assert sum(windows[102]) / len(windows[102]) > 1500
 
 
+def test_roles_with_odd_line_ends_read_back(spark):
+    roles = ["user\r", "a\nb", "\u2028x\x85", "", "<turn>&#10;"]
+    rows = [(1, i, role, "hi\r\nyou", "x") for i, role in enumerate(roles)]
+    windows = chat_windows.chat_windows(spark.createDataFrame(rows, SCHEMA))
+    turns = windows.select(chat_windows.new_turns().alias("turns")).first()["turns"]
+    assert [tuple(turn) for turn in turns] == [(role, "hi\r\nyou") for role in roles]
+
+
 def test_no_conversations(spark):
     assert chat_windows.chat_windows(spark.createDataFrame([], SCHEMA)).count() == 0
