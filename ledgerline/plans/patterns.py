@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import datetime as dt
+import sys
 from math import log
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.operators.components import connected_components
 from ledgerline.session import stored
 
+# Functions of this module travel to the executors by value, so the package need not be installed there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 #: Fewest weeks between two changes.
 LEAST_WEEKS = 4
 RUNS = "currency string, first_week date, last_week date, weekly_mean double"
