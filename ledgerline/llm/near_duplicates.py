@@ -20,6 +20,8 @@ MAX_BITS = 4
 HASH_SEED = 42
 #: Groups up to this size are compared pair by pair at once; larger ones member by member.
 SMALL_GROUP = 16
+#: Comparisons that one key's members may take in one task (about a second) before the rest is filed anew.
+COMPARISONS = 1 << 29
 
 
 def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -50,29 +52,37 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     return simhash_all(text)
 
 
-def _segment_keys(max_bits: int, segments: int) -> Column:
-    """Keys under which ``fingerprint`` is filed, so that close fingerprints share one.
+def _edges(bits: int, segments: int) -> list[int]:
+    return [bits * i // segments for i in range(segments + 1)]
 
-    Two fingerprints within ``max_bits`` agree on some segment up to
+
+def _filed(value: Column, bits: int, max_bits: int, segments: int, *within: Column) -> Column:
+    """Keys under which the lowest ``bits`` bits of ``value`` are filed, so that close values share one.
+
+    Two values within ``max_bits`` agree on some segment up to
     ``max_bits // segments`` bits, and the first ``max_bits % segments + 1``
     segments suffice at that distance if the rest are searched at one bit
-    less. A key is a segment's value with up to that many bits flipped.
+    less. A value is filed under each segment as it is, and under the same
+    with up to that many bits flipped. The key's lowest bit is 1 if bits were
+    flipped and the seven above it number the segment; ``within`` are
+    columns that a shared key also has to agree on.
     """
     radius, spare = divmod(max_bits, segments)
-    edges = [64 * i // segments for i in range(segments + 1)]
+    edges = _edges(bits, segments)
     keys = []
     for number, (low, high) in enumerate(zip(edges, edges[1:])):
         reach = radius if number <= spare else radius - 1
-        value = F.shiftrightunsigned("fingerprint", low).bitwiseAND((1 << (high - low)) - 1)
+        part = F.shiftrightunsigned(value, low).bitwiseAND((1 << (high - low)) - 1)
         for size in range(reach + 1):
             for flipped in combinations(range(high - low), size):
-                keys.append(F.struct(F.lit(number).cast("byte").alias("segment"),
-                                     value.bitwiseXOR(F.lit(sum(1 << b for b in flipped))).alias("value")))
-    return F.explode(F.array(*keys))
+                near = part.bitwiseXOR(F.lit(sum(1 << b for b in flipped)))
+                keys.append(F.struct(F.lit(2 * number + (size > 0)).cast("long").alias("kind"), near.alias("value")))
+    return F.explode(F.transform(F.array(*keys), lambda key: F.shiftleft(
+        F.xxhash64(F.shiftright(key.kind, 1), key.value, *within), 8).bitwiseOR(key.kind)))
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Group keys and fingerprints of sorted batches, cut only between groups."""
+    """Keys and fingerprints of sorted batches, cut only between keys that differ in more than the lowest bit."""
     held: list[tuple[np.ndarray, np.ndarray]] = []
 
     def joined():
@@ -83,8 +93,8 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarra
             continue
         keys = batch.column(0).to_numpy()
         prints = batch.column(1).to_numpy().view(np.uint64)
-        if not held or held[-1][0][-1] != keys[-1]:
-            cut = np.searchsorted(keys, keys[-1])
+        if not held or held[-1][0][-1] >> 1 != keys[-1] >> 1:
+            cut = np.searchsorted(keys >> 1, keys[-1] >> 1)
             held.append((keys[:cut], prints[:cut]))
             yield joined()
             held, keys, prints = [], keys[cut:], prints[cut:]
@@ -93,66 +103,100 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarra
         yield joined()
 
 
-def _chain(prints: np.ndarray, max_bits: int) -> Iterator[tuple[np.uint64, np.ndarray]]:
-    """Links that connect a group exactly as all its pairs within ``max_bits`` would.
+def _chain(own: np.ndarray, near: np.ndarray, max_bits: int, comparisons: float) -> tuple[list, np.ndarray]:
+    """Links that connect a group as all its close pairs with a member of ``own`` would, and members left over.
 
-    Walks from member to member and takes each reached one out of the rest,
-    so a dense group costs about one link a member, not one a pair.
+    ``own`` have the key's value themselves, ``near`` with flipped bits; two
+    of ``near`` meet under a key of their own. Walks from member to member
+    and takes each reached one out of the rest, so a dense group costs about
+    one link a member, not one a pair. After ``comparisons`` the walk stops;
+    all links still to be found are then among the members left over.
     """
-    while len(prints):
-        reached, prints = [prints[:1]], prints[1:]
-        while reached and len(prints):
-            near_now = reached.pop()
-            for member in near_now:
-                near = np.bitwise_count(prints ^ member) <= max_bits
-                if near.any():
-                    yield member, prints[near]
-                    reached.append(prints[near])
-                    prints = prints[~near]
-
-
-def _links(keys: np.ndarray, prints: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links within ``max_bits`` inside the groups of equal, adjacent keys."""
-    if not len(keys):
-        return prints, prints
-    starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+    links, own_reached, near_reached = [], own[:0], own[:0]
+    while len(own) + len(own_reached) and comparisons > 0:
+        if len(near_reached) and len(own):
+            member, near_reached, others = near_reached[0], near_reached[1:], near[:0]
+        else:
+            if not len(own_reached):
+                own_reached, own = own[:1], own[1:]
+            member, own_reached, others = own_reached[0], own_reached[1:], near
+        close = np.bitwise_count(own ^ member) <= max_bits
+        comparisons -= len(own) + len(others)
+        if close.any():
+            links.append((member, own[close]))
+            own_reached, own = np.concatenate([own_reached, own[close]]), own[~close]
+        close = np.bitwise_count(others ^ member) <= max_bits
+        if close.any():
+            links.append((member, near[close]))
+            near_reached, near = np.concatenate([near_reached, near[close]]), near[~close]
+    done = not len(own) + len(own_reached)
+    return links, own if done else np.concatenate([own_reached, near_reached, own, near])
+
+
+def _links(keys: np.ndarray, prints: np.ndarray, max_bits: int, comparisons: float) -> Iterator[tuple]:
+    """Links (a, b, no key) inside the groups of adjacent keys, and members left over (a, no b, key)."""
+    groups = keys >> 1
+    starts = np.flatnonzero(np.r_[True, groups[1:] != groups[:-1]])
     sizes = np.diff(np.r_[starts, len(keys)])
-    left, right = [prints[:0]], [prints[:0]]
     for start, size in zip(starts[sizes > SMALL_GROUP], sizes[sizes > SMALL_GROUP]):
-        for member, near in _chain(prints[start:start + size], max_bits):
-            left.append(np.full(len(near), member))
-            right.append(near)
+        members, flipped = prints[start:start + size], keys[start:start + size] & 1 == 1
+        links, rest = _chain(members[~flipped], members[flipped], max_bits, comparisons)
+        if links:
+            yield np.repeat([a for a, _ in links], [len(b) for _, b in links]), np.concatenate([b for _, b in links]), None
+        if len(rest):
+            yield rest, None, np.full(len(rest), keys[start])
     ends = np.repeat(starts + sizes, sizes)
     rows = np.flatnonzero(np.repeat((sizes > 1) & (sizes <= SMALL_GROUP), sizes))
     for step in range(1, SMALL_GROUP):
         rows = rows[rows + step < ends[rows]]
         close = rows[np.bitwise_count(prints[rows] ^ prints[rows + step]) <= max_bits]
-        left.append(prints[close])
-        right.append(prints[close + step])
-    return np.concatenate(left), np.concatenate(right)
+        if len(close):
+            yield prints[close], prints[close + step], None
+
+
+def _compared(filed: DataFrame, max_bits: int, comparisons: float) -> DataFrame:
+    """Compare the fingerprints under each key; rows as ``_links`` gives them."""
+    def column(values, size):
+        return pa.nulls(size, pa.int64()) if values is None else pa.array(values.view(np.int64))
+
+    def compare(batches):
+        for keys, prints in _whole_groups(batches):
+            if len(keys):
+                for found in _links(keys, prints, max_bits, comparisons):
+                    yield pa.RecordBatch.from_arrays([column(c, len(found[0])) for c in found], ["a", "b", "key"])
 
+    grouped = filed.repartition(F.shiftright("key", 1)).sortWithinPartitions("key")
+    return grouped.mapInArrow(compare, "a long, b long, key long")
 
-def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS, segments: int = 3) -> DataFrame:
+
+def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS, segments: int = 3,
+                      comparisons: int = COMPARISONS) -> DataFrame:
     """Links (a, b) that connect distinct fingerprints at up to ``max_bits`` differing bits.
 
     Multi-index hashing: each fingerprint is filed under the small Hamming
     balls around its segments, and only fingerprints that share a key are
     compared, over all 64 bits. The links join the same components as all
-    close pairs would. Fewer segments mean more keys a fingerprint and fewer
-    comparisons; keep ``64 / segments`` above the logarithm to base two of
-    the number of distinct fingerprints.
-    """
-    filed = prints.select("fingerprint", _segment_keys(max_bits, segments).alias("key"))
-    filed = filed.select(F.xxhash64("key").alias("key"), "fingerprint")
+    close pairs would.
 
-    def compare(batches):
-        for keys, values in _whole_groups(batches):
-            a, b = _links(keys, values, max_bits)
-            if len(a):
-                yield pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], ["a", "b"])
-
-    grouped = filed.repartition("key").sortWithinPartitions("key")
-    return grouped.mapInArrow(compare, "a long, b long").distinct()
+    If many fingerprints share a key without being close, the task that
+    compares them stops after ``comparisons``. Those left over are filed
+    again, under that key and the segments of their other bits, which deals
+    them over all tasks; no link is lost.
+    """
+    filed = prints.select(_filed(F.col("fingerprint"), 64, max_bits, segments).alias("key"), "fingerprint")
+    found = stored(_compared(filed, max_bits, comparisons), "near_duplicates")
+    links, rest = found.where("b is not null").select("a", "b"), found.where("b is null")
+    if not rest.isEmpty():
+        # Turned so that the shared segment comes last, the other bits are the lowest ones.
+        turned, segment = F.lit(None).cast("long"), F.shiftright("key", 1).bitwiseAND(127)
+        for number, high in enumerate(_edges(64, segments)[1:]):
+            other = F.shiftrightunsigned("a", high % 64).bitwiseOR(F.shiftleft("a", -high % 64))
+            turned = F.when(segment == number, other).otherwise(turned)
+        rest = rest.select(F.col("a").alias("fingerprint"), "key", turned.alias("turned"))
+        again = _filed(F.col("turned"), 64 - 64 // segments, max_bits, segments, F.col("key"))
+        links = links.union(_compared(rest.select(again.alias("key"), "fingerprint"), max_bits, float("inf"))
+                            .select("a", "b"))
+    return links.distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -80,6 +80,39 @@ def test_links_join_what_all_close_pairs_join(spark):
                 == lowest_reachable(items, lambda x, y: (x ^ y).bit_count() <= bits))
 
 
+def test_many_distant_fingerprints_on_one_key(spark):
+    # Made-up fingerprints that share their lowest 22 bits; a few lie close together.
+    rng = np.random.default_rng(8)
+    prints = {int(p) << 22 | 5 for p in rng.integers(0, 2**42, 3000)}
+    prints |= {p ^ 1 << int(b) ^ 1 << int(c) for p in list(prints)[:200] for b, c in [rng.choice(64, 2, replace=False)]}
+    signed = spark.createDataFrame([(int(np.uint64(p).view(np.int64)),) for p in prints], "fingerprint long")
+    whole = connected_components(near_duplicates.fingerprint_links(signed)).collect()
+    assert len(whole) >= 200
+    for segments in (3, 4):
+        # So few comparisons leave nearly all members of the shared key over.
+        split = near_duplicates.fingerprint_links(signed, segments=segments, comparisons=10_000)
+        assert sorted(connected_components(split).collect()) == sorted(whole)
+
+
+def test_members_left_over_hold_every_missing_link():
+    # Made-up group: loose members and a chain whose neighbours differ by one bit.
+    rng = np.random.default_rng(4)
+    group = np.unique(np.r_[rng.integers(0, 2**63, 150, dtype=np.uint64), np.uint64(2)**np.arange(40, dtype=np.uint64) - 1])
+    own = rng.random(len(group)) < 0.5
+    owned = set(group[own].tolist())
+    close = lambda x, y: (x ^ y).bit_count() <= 4
+    items = list(enumerate(group.tolist()))
+    want = lowest_reachable(items, lambda x, y: close(x, y) and (x in owned or y in owned))
+    for comparisons in (1, 1000, 5000, float("inf")):
+        links, rest = near_duplicates._chain(group[own], group[~own], 4, comparisons)
+        known = {(int(a), b) for a, near in links for b in near.tolist()}
+        assert all(close(*pair) for pair in known)
+        left = set(rest.tolist())
+        assert lowest_reachable(items, lambda x, y: (x, y) in known or (y, x) in known or (
+            {x, y} <= left and close(x, y) and (x in owned or y in owned))) == want
+    assert not left
+
+
 def test_repeated_and_missing_ids(documents, spark):
     docs = documents([(7, "same text here"), (7, "same text here"), (None, "same text here"), (3, "another one"),
                       (3, "something else entirely"), (None, "alone")])
