@@ -22,6 +22,7 @@ from ledgerline.plans import (
     orders,
     patterns,
     quality,
+    recommendations,
     replication,
     sql_views,
     transactions,
@@ -617,6 +618,11 @@ def buyer_spend_segments(spark: SparkSession, root: str) -> DataFrame:
     return modeling.buyer_spend_segments(_orders(spark, root))
 
 
+def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Ten products for each buyer to try next, learned from buyers with similar purchases."""
+    return recommendations.product_recommendations(_orders(spark, root), _items(spark, root))
+
+
 def log_message_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Log entries whose message is unusual: a rare template, or unusually long for its category."""
     return modeling.log_message_anomalies(_logs(spark, root))
