@@ -11,6 +11,9 @@ from ledgerline.session import stored
 #: Ids are numbered within this many hash groups, side by side.
 NUMBERING_GROUPS = 4096
 
+#: This many times the wanted products are looked up by taste, then weighed by popularity.
+WIDER = 20
+
 
 def numbered(values: DataFrame, column: str, number: str) -> DataFrame:
     """Each distinct value of ``column`` with a whole number from 0, without gaps and alike in every run.
@@ -38,7 +41,7 @@ def earlier_purchases(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 def product_recommendations(orders: DataFrame, items: DataFrame, count: int = 10, rank: int = 8,
                             regularisation: float = 1.0, confidence: float = 1.0, rounds: int = 10,
-                            seed: int = 42) -> DataFrame:
+                            popularity: float = 2.0, seed: int = 42) -> DataFrame:
     """The ``count`` best products for each buyer that the buyer has not purchased yet, best first.
 
     Implicit-feedback matrix factorisation gives each buyer and product a
@@ -48,10 +51,13 @@ def product_recommendations(orders: DataFrame, items: DataFrame, count: int = 10
     popularity count as noise: buyers without a taste of their own get what
     most others buy, groups with their own products get those.
 
+    With few orders the factors are noisy, so the interest is multiplied by
+    the product's number of buyers to the power of ``popularity``.
+
     A buyer's own products also rank high, so a buyer of n products needs
-    the best n + ``count``. Buyers are taken in classes by n, each eight
+    a list longer by n. Buyers are taken in classes by n, each eight
     times the one before: most need short lists, and a buyer with thousands
-    of products still gets all ``count``. Equal interest goes by product id.
+    of products still gets all ``count``. Ties go by product id.
     """
     bought = stored(earlier_purchases(orders, items), "recommendations")
     users = stored(numbered(bought, "user_id", "user"), "recommendations")
@@ -65,11 +71,14 @@ def product_recommendations(orders: DataFrame, items: DataFrame, count: int = 10
                 userCol="user", itemCol="product", ratingCol="bought").fit(pairs)
     sizes = stored(pairs.groupBy("user").agg(F.count("*").alias("n")), "recommendations")
     most, low = sizes.agg(F.max("n")).first()[0], 0
-    best = Window.partitionBy("user").orderBy(F.round("rating", 6).desc(), "product_id")
+    buyers = pairs.groupBy("product").agg(F.count("*").alias("buyers"))
+    products = stored(products.join(buyers, "product"), "recommendations")
+    liked = F.round(F.col("rating") * F.pow("buyers", F.lit(popularity)), 6)
+    best = Window.partitionBy("user").orderBy(liked.desc(), "product_id")
     while low < most:
         high = 8 * max(low, 1)
         group = sizes.where((F.col("n") > low) & (F.col("n") <= high)).select("user")
-        listed = model.recommendForUserSubset(group, count + min(high, most)).select(
+        listed = model.recommendForUserSubset(group, WIDER * count + min(high, most)).select(
             "user", F.explode("recommendations").alias("one")).select("user", "one.product", "one.rating")
         fresh = listed.join(pairs, ["user", "product"], "left_anti").join(products, "product")
         ranked = fresh.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count)

@@ -6,6 +6,8 @@ import datetime as dt
 import random
 from collections import defaultdict
 
+import pytest
+
 from ledgerline import jobs
 from ledgerline.plans.recommendations import numbered, product_recommendations
 from ledgerline.schemas import TABLES
@@ -52,8 +54,9 @@ def test_separate_groups_keep_their_taste_and_nothing_is_left_out(spark):
     assert inside >= 0.9 * 10 * len(got)
 
 
-def test_last_months_purchases_are_found_about_as_often_as_by_popularity(spark):
-    con = duck("sf0.1")
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_last_months_purchases_are_found_about_as_often_as_by_popularity(spark, folder):
+    con = duck(folder)
     bought = ("SELECT DISTINCT user_id, product_id FROM order_items JOIN shop_orders USING (order_id) WHERE "
               "payment_status = 'paid' AND order_date {} (SELECT date_trunc('month', max(order_date)) FROM shop_orders)")
     own, users, later = defaultdict(set), defaultdict(int), con.execute(bought.format(">=")).fetchall()
@@ -61,7 +64,7 @@ def test_last_months_purchases_are_found_about_as_often_as_by_popularity(spark):
         own[user].add(product)
         users[product] += 1
     popular = sorted(users, key=lambda p: (-users[p], p))
-    got = listed(jobs.product_recommendations(spark, data_folder("sf0.1")))
+    got = listed(jobs.product_recommendations(spark, data_folder(folder)))
     assert set(got) == set(own)
     fresh = [(user, product) for user, product in later if user in own and product not in own[user]]
     hits = sum(product in got[user] for user, product in fresh)
