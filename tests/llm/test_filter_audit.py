@@ -85,6 +85,18 @@ def test_new_files_are_added_after_a_restart(spark, scratch_dir):
     assert (last.kept, last.removed, last.shapley) == (1, 5, 600)
 
 
+def test_labels_are_not_gathered_on_the_driver(spark, scratch_dir, capsys):
+    docs = spark.createDataFrame([(1, "text", "en")], "doc_id long, text string, part string")
+    docs.write.parquet(f"{scratch_dir}/in")
+    labels = spark.range(2).selectExpr("id AS doc_id", "true AS good", "false AS toxic")
+    stream = spark.readStream.schema(docs.schema).parquet(f"{scratch_dir}/in")
+    query = filter_changes(stream, labels, f"{scratch_dir}/counters", f"{scratch_dir}/checkpoint", 2)
+    run_to_end(query)
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_empty_table(spark, scratch_dir):
     spark.createDataFrame([], DOCUMENTS).write.parquet(f"{scratch_dir}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{scratch_dir}/labels.parquet")
