@@ -191,6 +191,22 @@ def test_unlogged_payments_come_out_while_the_streams_run(spark, scratch_dir):
     assert written == [sorted(rows) for rows in want]
 
 
+def test_waiting_rows_follow_the_days_with_logs(spark, scratch_dir):
+    src = os.path.join(scratch_dir, "in")
+    os.makedirs(src)
+    day = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
+    payments = [(f"t{i}", "u", 1.0, "USD", day.date(), 0) for i in range(200)]
+    logs = [("L", f"t{i}", day + dt.timedelta(hours=h), "c", "") for i in range(200) for h in (0, 5, 9)]
+    for name, rows in (("payment_tx", payments), ("tx_logs", logs)):
+        pq.write_table(spark.createDataFrame(rows, TABLES[name]).toArrow(), f"{src}/{name}.parquet")
+    query = streams.unlogged_payments_stream(
+        table_stream(spark, src, "payment_tx"), table_stream(spark, src, "tx_logs"), f"{scratch_dir}/closing",
+        f"{scratch_dir}/out", f"{scratch_dir}/cp")
+    streams.run_to_end(query)
+    # A payment, a day with logs, and the same day in one block or two.
+    assert sum(state["numRowsTotal"] for state in query.lastProgress["stateOperators"]) <= 4 * 200
+
+
 def _brute_force_windows(rows, lateness):
     counts, m, timeless, dropped = {}, None, 0, 0
     for r in rows:
