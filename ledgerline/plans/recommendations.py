@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.ml.recommendation import ALS
+from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.session import stored
+from ledgerline.session import new_work_dir, stored
 
 #: Ids are numbered within this many hash groups, side by side.
 NUMBERING_GROUPS = 4096
@@ -58,6 +58,10 @@ def product_recommendations(orders: DataFrame, items: DataFrame, count: int = 10
     a list longer by n. Buyers are taken in classes by n, each eight
     times the one before: most need short lists, and a buyer with thousands
     of products still gets all ``count``. Ties go by product id.
+
+    The lists are long, so each buyer's is shuffled once: the factors are read
+    back from files, where those of all products lie together and not in ten
+    parts with a list each, and everything after that stays with the buyer.
     """
     bought = stored(earlier_purchases(orders, items), "recommendations")
     users = stored(numbered(bought, "user_id", "user"), "recommendations")
@@ -69,7 +73,10 @@ def product_recommendations(orders: DataFrame, items: DataFrame, count: int = 10
         return result
     model = ALS(rank=rank, maxIter=rounds, regParam=regularisation, alpha=confidence, implicitPrefs=True, seed=seed,
                 userCol="user", itemCol="product", ratingCol="bought").fit(pairs)
-    sizes = stored(pairs.groupBy("user").agg(F.count("*").alias("n")), "recommendations")
+    path = new_work_dir(orders.sparkSession, "recommendations")
+    model.save(path)
+    model = ALSModel.load(path)
+    sizes = stored(pairs.groupBy("user").agg(F.count("*").alias("n"), F.collect_list("product").alias("own")), "recommendations")
     most, low = sizes.agg(F.max("n")).first()[0], 0
     buyers = pairs.groupBy("product").agg(F.count("*").alias("buyers"))
     products = stored(products.join(buyers, "product"), "recommendations")
@@ -77,10 +84,11 @@ def product_recommendations(orders: DataFrame, items: DataFrame, count: int = 10
     best = Window.partitionBy("user").orderBy(liked.desc(), "product_id")
     while low < most:
         high = 8 * max(low, 1)
-        group = sizes.where((F.col("n") > low) & (F.col("n") <= high)).select("user")
-        listed = model.recommendForUserSubset(group, WIDER * count + min(high, most)).select(
-            "user", F.explode("recommendations").alias("one")).select("user", "one.product", "one.rating")
-        fresh = listed.join(pairs, ["user", "product"], "left_anti").join(products, "product")
+        group = sizes.where((F.col("n") > low) & (F.col("n") <= high)).select("user", "own")
+        listed = model.recommendForUserSubset(group, WIDER * count + min(high, most)).join(group, "user")
+        new = F.filter("recommendations", lambda one: ~F.array_contains("own", one["product"]))
+        fresh = listed.select("user", F.explode(new).alias("one")).select("user", "one.product", "one.rating").join(
+            products, "product")
         ranked = fresh.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count)
         result = result.union(ranked.join(users, "user").select("user_id", "rank", "product_id"))
         low = high

@@ -72,6 +72,12 @@ def test_last_months_purchases_are_found_about_as_often_as_by_popularity(spark,
     assert len(fresh) >= 100 and hits >= 0.9 * plain
 
 
+def test_each_buyers_list_is_gathered_once(spark, capsys):
+    purchases = [(f"u{u}", f"p{(u * k) % 97}") for u in range(60) for k in range(1, 5)]
+    product_recommendations(*shop(spark, purchases)).explain()
+    assert "CartesianProduct" not in capsys.readouterr().out
+
+
 def test_numbers_have_no_gaps(spark):
     values = spark.range(5000).selectExpr("cast(id % 1234 as string) as name")
     assert sorted(r.n for r in numbered(values, "name", "n").collect()) == list(range(1234))
